@@ -113,15 +113,14 @@ class Cdm:
                 key = TABLE_KEYS[name][0]
                 actual_key = next((c for c in columns if c.lower() == key), None)
                 if actual_key is not None and num_partitions > 1:
-                    bounds = spark.read.jdbc(
-                        url,
-                        f'(SELECT MIN("{actual_key}") AS lo, MAX("{actual_key}") AS hi '
-                        f"FROM {qualified}) bounds",
-                        properties=props,
-                    ).first()
+                    # Bounds of the key, computed by the database (aggregate
+                    # push-down) in whatever SQL dialect it speaks.
+                    bounds = (spark.read.option("pushDownAggregate", "true")
+                              .jdbc(url, qualified, properties=props)
+                              .agg(F.min(actual_key), F.max(actual_key)).first())
                     if bounds is not None and bounds[0] is not None and bounds[1] is not None:
                         df = spark.read.jdbc(
-                            url, qualified, column=f'"{actual_key}"', lowerBound=int(bounds[0]),
+                            url, qualified, column=actual_key, lowerBound=int(bounds[0]),
                             upperBound=int(bounds[1]) + 1, numPartitions=num_partitions,
                             properties=props)
                 found[name] = conform(df, name)
