@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.criteria import Criteria
-from cohortlens.operators.cohort import _n_mapped_pairs, hits
+from cohortlens.operators.cohort import hits
 from cohortlens.operators.profiling import record_concepts
 from cohortlens.operators.vocabulary import CriteriaLike
 from cohortlens.sources.cdm import Cdm
@@ -35,8 +35,6 @@ def approx_concept_person_counts(cdm: Cdm, rsd: float = DISTINCT_RSD) -> DataFra
 def approx_cohort_size(cdm: Cdm, criteria: CriteriaLike, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated size of a mapped or-search, without materialising the cohort."""
     crit = Criteria.of(criteria, "mapped", "or")
-    if _n_mapped_pairs(cdm, crit) == 0:
-        return cdm.spark.createDataFrame([(0.0,)], "approx_persons double")
     return hits(cdm, crit).agg(
         F.approx_count_distinct("person_id", rsd).cast("double").alias("approx_persons"))
 

@@ -65,32 +65,36 @@ def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
     else:
         cs = search_concepts_direct(cdm, crit)
     keep = ["vocabularies", "codes"] if by_criterion else []
-    cs = cs.select("domain_id", "concept_id", *keep).distinct()
+    wanted = cs.select("domain_id", F.col("concept_id").alias("_match"), *keep).distinct()
+    # The six narrow scans are unioned first and joined once to the concept
+    # set, so the set is computed and broadcast once for all tables.
     parts = []
     for dom in DOMAINS:
         match_col = dom.concept_column if strategy == "mapped" else dom.source_concept_column
-        wanted = cs.where(F.col("domain_id") == dom.name).select(
-            F.col("concept_id").alias("_match"), *keep)
-        rec = cdm.table(dom.table).select(
+        parts.append(cdm.table(dom.table).select(
+            F.lit(dom.name).alias("domain_id"),
             "person_id",
             F.col(match_col).alias("_match"),
             F.col(dom.concept_column).alias("concept_id"),
             F.col(dom.start_column).alias("start"),
             *list(extra),
-        ).where(F.col("_match").isNotNull())
-        parts.append(rec.join(cdm.small(wanted), "_match").select(
-            F.lit(dom.name).alias("domain_id"), "person_id", "concept_id", "start", *keep,
-            *list(extra)))
-    return _union_all(parts)
+        ).where(F.col("_match").isNotNull()))
+    records = _union_all(parts)
+    return records.join(cdm.small(wanted), ["domain_id", "_match"]).select(
+        "domain_id", "person_id", "concept_id", "start", *keep, *list(extra))
 
 
 def find_patients_side(cdm: Cdm, criteria: Criteria) -> DataFrame:
-    """Distinct persons meeting one side of a cohort definition."""
+    """Distinct persons meeting one side of a cohort definition.
+
+    When no pair maps the concept set is empty, and adaptive execution
+    replaces the join with an empty relation before any record is read.
+    """
+    if criteria.rule == "or":
+        return hits(cdm, criteria).select("person_id").distinct()
     n = _n_mapped_pairs(cdm, criteria)
     if n == 0:
         return _empty(cdm, PERSON_DDL)
-    if criteria.rule == "or":
-        return hits(cdm, criteria).select("person_id").distinct()
     met = (hits(cdm, criteria, by_criterion=True)
            .select("person_id", "vocabularies", "codes").distinct())
     return (met.groupBy("person_id").agg(F.count(F.lit(1)).alias("_met"))
@@ -110,8 +114,7 @@ def find_patients(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None
     result = find_patients_side(cdm, inc)
     if exclude is not None:
         exc = Criteria.of(exclude, strategy, rule)
-        if _n_mapped_pairs(cdm, exc) > 0:
-            result = result.join(find_patients_side(cdm, exc), "person_id", "left_anti")
+        result = result.join(find_patients_side(cdm, exc), "person_id", "left_anti")
     return result
 
 
@@ -140,8 +143,6 @@ def search_outcome(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None
 def concept_counts(cdm: Cdm, criteria: CriteriaLike, strategy: str = "mapped") -> DataFrame:
     """Distinct persons per (table domain, record concept) among the hitting records."""
     crit = Criteria.of(criteria, strategy)
-    if _n_mapped_pairs(cdm, crit) == 0:
-        return _empty(cdm, "domain_id string, concept_id bigint, pt_count bigint")
     return (hits(cdm, crit, strategy).groupBy("domain_id", "concept_id")
             .agg(F.countDistinct("person_id").alias("pt_count")))
 
@@ -161,12 +162,9 @@ def cohort_size_by_domain(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     """Six rows: distinct persons and hitting records per domain table."""
     crit = Criteria.of(criteria, "mapped", "or")
     domains = cdm.spark.createDataFrame([(d.name,) for d in DOMAINS], "domain_id string")
-    if _n_mapped_pairs(cdm, crit) == 0:
-        agg = _empty(cdm, "domain_id string, n_persons bigint, n_records bigint")
-    else:
-        agg = hits(cdm, crit).groupBy("domain_id").agg(
-            F.countDistinct("person_id").alias("n_persons"),
-            F.count(F.lit(1)).alias("n_records"))
+    agg = hits(cdm, crit).groupBy("domain_id").agg(
+        F.countDistinct("person_id").alias("n_persons"),
+        F.count(F.lit(1)).alias("n_records"))
     return F.broadcast(domains).join(agg, "domain_id", "left").select(
         "domain_id",
         F.coalesce("n_persons", F.lit(0)).cast("bigint").alias("n_persons"),
@@ -176,8 +174,6 @@ def cohort_size_by_domain(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
 def cohort_index_date(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     """Per person of a mapped or-search: earliest matching record time and hit count."""
     crit = Criteria.of(criteria, "mapped", "or")
-    if _n_mapped_pairs(cdm, crit) == 0:
-        return _empty(cdm, "person_id bigint, index_datetime timestamp_ntz, n_hits bigint")
     return hits(cdm, crit).groupBy("person_id").agg(
         F.min("start").alias("index_datetime"), F.count(F.lit(1)).alias("n_hits"))
 

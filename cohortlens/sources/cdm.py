@@ -9,7 +9,7 @@ stay on the cluster and every operator builds on them lazily.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +47,27 @@ class Cdm:
     """The tables of one data-model instance as lazy, typed DataFrames."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
-                 expected: Iterable[str] = REQUIRED_TABLES):
+                 expected: Iterable[str] = REQUIRED_TABLES,
+                 loaders: dict[str, Callable[[], DataFrame | None]] | None = None):
         self.spark = spark
         self._tables = dict(tables)
         self.expected = list(expected)
+        # Tables not yet resolved: name -> function returning the DataFrame,
+        # or None when the table is absent.  Resolved on first use.
+        self._loaders = dict(loaders or {})
         self._concept_rows: int | None = None
 
+    def _resolve(self, name: str) -> None:
+        loader = self._loaders.pop(name, None)
+        if loader is not None:
+            df = loader()
+            if df is not None:
+                self._tables[name] = df
+
+    def _resolve_all(self) -> None:
+        for name in list(self._loaders):
+            self._resolve(name)
+
     # ------------------------------------------------------------------ loading
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Cdm":
@@ -62,18 +77,24 @@ class Cdm:
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str,
                      tables: Iterable[str] = REQUIRED_TABLES) -> "Cdm":
-        """Read ``<path>/<table>.parquet`` (or ``<path>/<table>``) for each table."""
-        found: dict[str, DataFrame] = {}
+        """Read ``<path>/<table>.parquet`` (or ``<path>/<table>``) for each table.
+
+        Each table is located and its schema read when it is first used.
+        """
         base = path.rstrip("/")
-        for name in tables:
-            for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-                try:
-                    df = spark.read.parquet(candidate)
-                except AnalysisException:
-                    continue
-                found[name] = conform(df, name)
-                break
-        return cls(spark, found, tables)
+
+        def loader(name: str) -> Callable[[], DataFrame | None]:
+            def load() -> DataFrame | None:
+                for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
+                    try:
+                        return conform(spark.read.parquet(candidate), name)
+                    except AnalysisException:
+                        continue
+                return None
+            return load
+
+        tables = list(tables)
+        return cls(spark, {}, tables, {name: loader(name) for name in tables})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None,
@@ -130,13 +151,16 @@ class Cdm:
     # ----------------------------------------------------------------- access
     @property
     def present(self) -> list[str]:
+        self._resolve_all()
         return [t for t in self.expected if t in self._tables] + [
             t for t in self._tables if t not in self.expected]
 
     def has(self, name: str) -> bool:
+        self._resolve(name)
         return name in self._tables
 
     def table(self, name: str) -> DataFrame:
+        self._resolve(name)
         try:
             return self._tables[name]
         except KeyError:
@@ -144,12 +168,14 @@ class Cdm:
 
     def with_table(self, name: str, df: DataFrame) -> "Cdm":
         """A copy with one table replaced (cast to its declared layout)."""
+        self._resolve_all()
         tables = dict(self._tables)
         tables[name] = conform(df, name)
         return Cdm(self.spark, tables, self.expected)
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register each loaded table as a temporary view, for SQL and later jobs."""
+        self._resolve_all()
         names = []
         for name, df in self._tables.items():
             df.createOrReplaceTempView(prefix + name)
@@ -181,6 +207,7 @@ class Cdm:
         Counting is one Spark job over all present tables.  Absent and empty
         tables raise a warning each.
         """
+        self._resolve_all()
         counted = [
             self._tables[name].agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("table_name"), "n_rows")

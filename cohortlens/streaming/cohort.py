@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators.vocabulary import CriteriaLike, search_concepts_mapped
-from cohortlens.runtime import is_directory, list_children, path_exists
+from cohortlens.runtime import is_directory, lineage_dir, list_children, path_exists
 from cohortlens.schema import DOMAIN_BY_NAME, DOMAINS, TABLE_COLUMNS
 from cohortlens.sources.cdm import Cdm
 
@@ -75,16 +75,22 @@ def cohort_membership_stream(cdm: Cdm, location: str, criteria: CriteriaLike, ou
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each person to ``output_path`` once, when a first matching record arrives."""
     spark = cdm.spark
+    lineage_dir(spark)
     crit = Criteria.of(criteria, "mapped", "or")
-    concepts = search_concepts_mapped(cdm, crit).select("domain_id", "concept_id").distinct()
-    parts = []
-    for dom in DOMAINS:
-        wanted = cdm.small(concepts.where(F.col("domain_id") == dom.name)
-                           .select(F.col("concept_id").alias(dom.concept_column)))
-        s = table_stream(spark, location, dom.table, ["person_id", dom.concept_column],
-                         max_files_per_trigger)
-        parts.append(s.join(wanted, dom.concept_column).select("person_id"))
-    persons = reduce(lambda a, b: a.unionByName(b), parts).dropDuplicates(["person_id"])
+    # The concept set is computed once and kept in the checkpoint folder, so
+    # micro-batches join to stored rows instead of re-deriving the expansion.
+    concepts = (search_concepts_mapped(cdm, crit)
+                .select("domain_id", F.col("concept_id").alias("_match")).distinct().checkpoint())
+    parts = [
+        table_stream(spark, location, dom.table, ["person_id", dom.concept_column],
+                     max_files_per_trigger)
+        .select(F.lit(dom.name).alias("domain_id"), "person_id",
+                F.col(dom.concept_column).alias("_match"))
+        for dom in DOMAINS
+    ]
+    records = reduce(lambda a, b: a.unionByName(b), parts)
+    persons = (records.join(cdm.small(concepts), ["domain_id", "_match"]).select("person_id")
+               .dropDuplicates(["person_id"]))
     writer = (persons.withColumn("found_at", F.current_timestamp())
               .writeStream.format("parquet").outputMode("append")
               .option("path", output_path).option("checkpointLocation", checkpoint_path))
