@@ -80,7 +80,10 @@ def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
             *list(extra),
         ).where(F.col("_match").isNotNull()))
     records = _union_all(parts)
-    return records.join(cdm.small(wanted), ["domain_id", "_match"]).select(
+    # Rows of the set: a domain name, a concept id and, per criterion, its
+    # vocabulary and code.
+    row_bytes = 128 if by_criterion else 48
+    return records.join(cdm.small(wanted, row_bytes), ["domain_id", "_match"]).select(
         "domain_id", "person_id", "concept_id", "start", *keep, *list(extra))
 
 

@@ -19,11 +19,17 @@ from cohortlens.schema import REQUIRED_TABLES, TABLE_COLUMNS, TABLE_KEYS
 
 LOAD_REPORT_DDL = "table_name string, present boolean, n_rows bigint, has_rows boolean"
 
-# The vocabulary does not grow with the number of persons; a dictionary of up
-# to this many concepts is shipped whole to every executor for decoding and
-# concept-set joins.  Above it the joins fall back to shuffles (with AQE skew
-# splitting) instead of broadcasts.
-BROADCAST_MAX_CONCEPTS = 5_000_000
+# The vocabulary does not grow with the number of persons.  Frames bounded by
+# it (dictionaries, expanded concept sets) are shipped whole to every executor
+# for decoding and concept-set joins while the whole concept table, measured
+# on the data, fits this budget.  Above it the joins fall back to shuffles
+# (with adaptive skew splitting) instead of broadcasts.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Per concept row, besides its strings: two ids, two dates and the share of
+# the broadcast hash table's own structure.
+FIXED_BYTES_PER_CONCEPT = 64
+CONCEPT_STRING_COLUMNS = ("concept_name", "domain_id", "vocabulary_id", "concept_class_id",
+                          "standard_concept", "concept_code", "invalid_reason")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -55,7 +61,7 @@ class Cdm:
         # Tables not yet resolved: name -> function returning the DataFrame,
         # or None when the table is absent.  Resolved on first use.
         self._loaders = dict(loaders or {})
-        self._concept_rows: int | None = None
+        self._concept_size: tuple[int, int] | None = None
 
     def _resolve(self, name: str) -> None:
         loader = self._loaders.pop(name, None)
@@ -183,22 +189,37 @@ class Cdm:
         return names
 
     # ------------------------------------------------------------ broadcasting
+    def concept_size(self) -> tuple[int, int]:
+        """(rows, estimated bytes) of the concept table, from one aggregation per Cdm."""
+        if self._concept_size is None:
+            text = sum(F.coalesce(F.length(c), F.lit(0)) for c in CONCEPT_STRING_COLUMNS)
+            row = self.table("concept").agg(F.count(F.lit(1)).alias("n"),
+                                            F.sum(text).alias("chars")).first()
+            n, chars = int(row["n"]), int(row["chars"] or 0)
+            # Strings are held as UTF-8; a character is counted as up to two bytes.
+            self._concept_size = (n, n * FIXED_BYTES_PER_CONCEPT + 2 * chars)
+        return self._concept_size
+
     def concept_rows(self) -> int:
-        """Number of concept rows (one small count, done once per Cdm)."""
-        if self._concept_rows is None:
-            self._concept_rows = self.table("concept").count()
-        return self._concept_rows
+        return self.concept_size()[0]
 
     def vocabulary_broadcastable(self) -> bool:
-        return self.concept_rows() <= BROADCAST_MAX_CONCEPTS
+        return self.concept_size()[1] <= BROADCAST_MAX_BYTES
 
-    def small(self, df: DataFrame) -> DataFrame:
+    def small(self, df: DataFrame, row_bytes: int | None = None) -> DataFrame:
         """Broadcast ``df`` when it is bounded by the vocabulary and that is small.
 
         Use only for frames whose rows are concepts (dictionaries, expanded
-        concept sets), whose size is bounded by the concept table.
+        concept sets), whose size is bounded by the concept table.  When the
+        whole vocabulary is over the budget, a frame of narrow rows (give
+        their width as ``row_bytes``, for instance the concept set of one
+        search) is counted and still broadcast if it fits on its own.
         """
-        return F.broadcast(df) if self.vocabulary_broadcastable() else df
+        if self.vocabulary_broadcastable():
+            return F.broadcast(df)
+        if row_bytes is not None and df.count() * row_bytes <= BROADCAST_MAX_BYTES:
+            return F.broadcast(df)
+        return df
 
     # ----------------------------------------------------------------- report
     def load_report(self, warn: bool = True) -> DataFrame:

@@ -89,7 +89,7 @@ def cohort_membership_stream(cdm: Cdm, location: str, criteria: CriteriaLike, ou
         for dom in DOMAINS
     ]
     records = reduce(lambda a, b: a.unionByName(b), parts)
-    persons = (records.join(cdm.small(concepts), ["domain_id", "_match"]).select("person_id")
+    persons = (records.join(cdm.small(concepts, 48), ["domain_id", "_match"]).select("person_id")
                .dropDuplicates(["person_id"]))
     writer = (persons.withColumn("found_at", F.current_timestamp())
               .writeStream.format("parquet").outputMode("append")
