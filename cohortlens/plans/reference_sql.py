@@ -2,10 +2,11 @@
 
 Plain SQL over the data-model tables (registered as views under their own
 names), written independently of the DataFrame code, with the same
-demonstration criteria.  It states what each run returns, so the DataFrame
-plans can be checked against it in DuckDB.  Runs whose result is approximate
-or left partly open (sketch-based estimates, the de-duplicated condition
-table) have no entry.
+demonstration criteria.  Each constant below states what one run returns and
+is named for what it computes; :func:`reference_sql` maps run names to them,
+so the tests can check every DataFrame plan against it in DuckDB.  Runs whose
+result is approximate or left partly open (sketch-based estimates, the
+de-duplicated condition table) have no entry.
 """
 
 from __future__ import annotations
@@ -239,194 +240,194 @@ rebuilt AS (
   SELECT c, c, 0, 0 FROM (SELECT child AS c FROM edges UNION SELECT parent FROM edges) n)"""
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text."""
-    inc_pairs = S.INCLUDE
-    expand_pairs = S.INCLUDE + S.DIRECT
-    typed_pairs = S.TYPED + S.INCLUDE
-    q: dict[str, str] = {}
-
-    q["ontology"] = ("SELECT concept_id, concept_name, domain_id, vocabulary_id, concept_class_id, "
-                     f"concept_code FROM concept WHERE {VALID}")
-    q["ontology_summary"] = (
-        "SELECT count(*) AS n_concepts, count(DISTINCT domain_id) AS n_domains, "
-        "count(DISTINCT vocabulary_id) AS n_vocabularies, count(DISTINCT concept_class_id) "
-        f"AS n_classes FROM concept WHERE {VALID}")
-    q["data_types"] = (f"SELECT DISTINCT domain_id, vocabulary_id FROM concept WHERE {VALID} "
-                       f"AND domain_id IN {SIX} ORDER BY domain_id, vocabulary_id")
-    q["map_criteria"] = _q("SELECT * FROM t_mapped", ("t_", typed_pairs))
-    q["unmapped_criteria"] = _q(
-        "SELECT vocabularies, codes FROM t_crit c WHERE NOT EXISTS (SELECT 1 FROM t_mapped m "
-        "WHERE m.vocabularies = c.vocabularies AND m.codes = c.codes)", ("t_", typed_pairs))
-    q["expand_synonyms"] = _q(
-        "SELECT DISTINCT concept_id_1, concept_id_2, relationship_id FROM synrel "
-        "WHERE concept_id_1 IN (SELECT concept_id FROM e_mapped)", ("e_", expand_pairs))
-    descendants = ("SELECT DISTINCT a.ancestor_concept_id, a.descendant_concept_id FROM "
-                   "concept_ancestor a WHERE a.ancestor_concept_id IN (SELECT seed FROM e_seeds_all) "
-                   "AND a.descendant_concept_id IN (SELECT concept_id FROM valid)")
-    q["expand_descendants"] = _q(descendants, ("e_", expand_pairs))
-    q["explore_concepts"] = _q(
-        f"SELECT d.descendant_concept_id, d.ancestor_concept_id, v.concept_name, v.domain_id, "
-        f"v.vocabulary_id, v.concept_class_id, v.concept_code FROM ({descendants}) d "
-        f"JOIN valid v ON v.concept_id = d.descendant_concept_id", ("e_", expand_pairs))
-    q["search_concepts_mapped"] = _q(
-        "SELECT DISTINCT vocabularies, codes, criterion_domain, domain_id, concept_id FROM e_search",
-        ("e_", expand_pairs))
-    q["search_concepts_direct"] = _q("SELECT * FROM e_direct", ("e_", expand_pairs))
-    q["code_collisions"] = (
-        f"SELECT concept_code, count(DISTINCT vocabulary_id) AS n_vocabularies, "
-        f"list_sort(list(DISTINCT vocabulary_id)) AS vocabularies FROM concept WHERE {VALID} "
-        f"GROUP BY concept_code HAVING count(DISTINCT vocabulary_id) >= 2")
-
-    q["find_patients_or"] = _q(_side("i_", "mapped", "or"), ("i_", S.INCLUDE))
-    q["find_patients_and"] = _q(_side("a_", "mapped", "and"), ("a_", S.INCLUDE_ALL))
-    q["find_patients_direct"] = _q(_side("d_", "direct", "or"), ("d_", S.DIRECT))
-    q["find_patients_direct_and"] = _q(_side("d_", "direct", "and"), ("d_", S.DIRECT_ALL))
-    q["find_patients_exclude"] = _with(_cohort_ctes(), "SELECT person_id FROM cohort")
-    q["cohort_search_job"] = q["find_patients_exclude"]
-    q["concept_counts"] = _q(
-        f"SELECT domain_id, concept_id, count(DISTINCT person_id) AS pt_count FROM "
-        f"({_hits('i_', 'mapped')}) h GROUP BY domain_id, concept_id", ("i_", inc_pairs))
-    q["search_outcome"] = _with(_cohort_ctes(), (
-        "SELECT (SELECT count(*) FROM inc) AS included, (SELECT count(*) FROM exc) AS excluded, "
-        "(SELECT count(*) FROM inc WHERE person_id IN (SELECT person_id FROM exc)) AS overlap, "
-        "(SELECT count(*) FROM cohort) AS final"))
-    q["mapped_concepts_with_counts"] = _q(
-        f"SELECT v.concept_id, v.concept_name, v.domain_id, v.vocabulary_id, v.concept_class_id, "
-        f"v.concept_code, c.pt_count FROM (SELECT DISTINCT concept_id FROM i_search) s "
-        f"JOIN valid v ON v.concept_id = s.concept_id LEFT JOIN (SELECT concept_id, "
-        f"count(DISTINCT person_id) AS pt_count FROM ({_hits('i_', 'mapped')}) h GROUP BY "
-        f"concept_id) c ON c.concept_id = v.concept_id", ("i_", inc_pairs))
-    q["cohort_size_by_domain"] = _q(
-        f"SELECT d.domain_id, coalesce(h.n_persons, 0) AS n_persons, coalesce(h.n_records, 0) AS "
-        f"n_records FROM (SELECT * FROM (VALUES {', '.join(f'({_lit(d.name)})' for d in DOMAINS)}) "
-        f"t(domain_id)) d LEFT JOIN (SELECT domain_id, count(DISTINCT person_id) AS n_persons, "
-        f"count(*) AS n_records FROM ({_hits('i_', 'mapped')}) x GROUP BY domain_id) h "
-        f"ON h.domain_id = d.domain_id", ("i_", inc_pairs))
-    index = (f"SELECT person_id, min(start) AS index_datetime, count(*) AS n_hits FROM "
-             f"({_hits('i_', 'mapped')}) h GROUP BY person_id")
-    q["cohort_index_date"] = _q(index, ("i_", inc_pairs))
-    q["cohort_incidence_by_year"] = _q(
-        f"SELECT CAST(year(index_datetime) AS INTEGER) AS year, count(*) AS n_persons FROM "
-        f"({index}) i WHERE index_datetime IS NOT NULL GROUP BY 1", ("i_", inc_pairs))
-
-    names = sorted(S.OVERLAP)
-    ov_ctes = list(BASE_CTES)
-    members = []
-    for i, name in enumerate(names):
-        ov_ctes += _vocab_ctes(f"o{i}_", S.OVERLAP[name])
-        members.append(f"SELECT {_lit(name)} AS name, person_id FROM ({_side(f'o{i}_', 'mapped', 'or')}) s{i}")
-    ov_ctes.append("members AS (" + " UNION ALL ".join(members) + ")")
-    ov_ctes.append("names AS (SELECT * FROM (VALUES " + ", ".join(f"({_lit(n)})" for n in names)
-                   + ") t(name))")
-    q["cohort_overlap"] = _with(ov_ctes, (
-        "SELECT a.name AS name_a, b.name AS name_b, "
-        "(SELECT count(*) FROM members m WHERE m.name = a.name) AS n_a, "
-        "(SELECT count(*) FROM members m WHERE m.name = b.name) AS n_b, "
-        "(SELECT count(*) FROM members m1 JOIN members m2 ON m1.person_id = m2.person_id "
-        "WHERE m1.name = a.name AND m2.name = b.name) AS n_both "
-        "FROM names a JOIN names b ON a.name < b.name"))
-    per_domain = " UNION ALL ".join(
-        [f"SELECT person_id, '{d.name}' AS domain_id FROM {d.table}" for d in DOMAINS]
-        + ["SELECT person_id, 'Visit' AS domain_id FROM visit_occurrence"])
-    q["cohort_records_per_domain"] = _with(_cohort_ctes(), (
-        f"SELECT person_id, domain_id, count(*) AS n_records FROM ({per_domain}) r "
-        f"WHERE person_id IN (SELECT person_id FROM cohort) GROUP BY person_id, domain_id"))
-    q["cohort_demographics_summary"] = _with(_cohort_ctes(), _summary(_demographics("cohort")))
-    cte, body = _breakdown(_demographics("cohort"))
-    q["cohort_breakdown"] = _with(_cohort_ctes() + [cte], body)
-
-    q["demographics"] = _with(BASE_CTES, _demographics(None))
-    q["summarize_demographics"] = _with(BASE_CTES, _summary(_demographics(None)))
-    cte, body = _breakdown(_demographics(None))
-    q["demographic_breakdown"] = _with(BASE_CTES + [cte], body)
-    q["encounters"] = _with(BASE_CTES, (
-        "SELECT t.person_id, t.visit_occurrence_id, t.visit_start_datetime, t.visit_end_datetime, "
-        "t.visit_source_value, a.concept_name AS visit_concept, b.concept_name AS "
-        "visit_source_concept, c.concept_name AS admitting_concept, d.concept_name AS "
-        "discharge_concept FROM visit_occurrence t "
-        "LEFT JOIN valid a ON a.concept_id = t.visit_concept_id "
-        "LEFT JOIN valid b ON b.concept_id = t.visit_source_concept_id "
-        "LEFT JOIN valid c ON c.concept_id = t.admitting_source_concept_id "
-        "LEFT JOIN valid d ON d.concept_id = t.discharge_to_concept_id"))
-    for name in CLINICAL:
-        q[name] = _clinical(name)
-    q["death_dedup"] = ("SELECT person_id, min(death_date) AS death_date, count(*) AS n_rows, "
-                        "count(DISTINCT death_date) AS n_dates, count(DISTINCT death_date) > 1 "
-                        "AS conflicting FROM death GROUP BY person_id")
-    y = S.AS_OF_YEAR
-    q["implausible_births"] = " UNION ".join([
-        "SELECT person_id, 'too_old' AS reason FROM person WHERE year_of_birth < 1900",
-        f"SELECT person_id, 'future' FROM person WHERE year_of_birth > {y}",
-        "SELECT person_id, 'year_mismatch' FROM person WHERE birth_datetime IS NOT NULL "
-        "AND year(birth_datetime) <> year_of_birth",
-        "SELECT person_id, 'month_mismatch' FROM person WHERE birth_datetime IS NOT NULL "
-        "AND month_of_birth IS NOT NULL AND month(birth_datetime) <> month_of_birth"])
-
-    q["concept_prevalence"] = (
-        f"SELECT domain_id, concept_id, count(*) AS n_records, count(DISTINCT person_id) AS "
-        f"n_persons FROM ({_records(where='{c} IS NOT NULL')}) r GROUP BY domain_id, concept_id")
-    q["source_concept_prevalence"] = (
-        f"SELECT domain_id, concept_id AS source_concept_id, count(*) AS n_records, "
-        f"count(DISTINCT person_id) AS n_persons FROM ({_records(True, '{c} IS NOT NULL')}) r "
-        f"GROUP BY domain_id, concept_id")
-    q["concept_hierarchy_rollup"] = (
-        f"SELECT a.ancestor_concept_id, count(DISTINCT r.person_id) AS n_persons, count(*) AS "
-        f"n_records FROM ({_records()}) r JOIN (SELECT DISTINCT ancestor_concept_id, "
-        f"descendant_concept_id FROM concept_ancestor) a ON a.descendant_concept_id = r.concept_id "
-        f"GROUP BY a.ancestor_concept_id")
-    q["top_concepts_per_domain"] = (
-        f"SELECT domain_id, CAST(rank AS INTEGER) AS rank, concept_id, concept_name, n_persons FROM "
-        f"(SELECT c.domain_id, c.concept_id, c.n_persons, k.concept_name, row_number() OVER "
-        f"(PARTITION BY c.domain_id ORDER BY c.n_persons DESC, c.concept_id) AS rank FROM "
-        f"(SELECT domain_id, concept_id, count(DISTINCT person_id) AS n_persons FROM "
-        f"({_records(where='{c} IS NOT NULL AND {c} <> 0')}) r GROUP BY domain_id, concept_id) c "
-        f"LEFT JOIN concept k ON k.concept_id = c.concept_id) t WHERE rank <= 10")
-    times = " UNION ALL ".join(
-        ["SELECT person_id, least(visit_start_datetime, visit_end_datetime) AS f, "
-         "greatest(visit_start_datetime, visit_end_datetime) AS l FROM visit_occurrence"]
-        + [f"SELECT person_id, {d.start_column}, {d.start_column} FROM {d.table}" for d in DOMAINS])
-    q["person_record_span"] = (
-        f"SELECT p.person_id, s.first_seen, s.last_seen, coalesce(s.n_rows, 0) AS n_rows FROM "
-        f"person p LEFT JOIN (SELECT person_id, min(f) AS first_seen, max(l) AS last_seen, "
-        f"count(*) AS n_rows FROM ({times}) t GROUP BY person_id) s ON s.person_id = p.person_id")
-    q["visits_by_type_year"] = (
-        "SELECT visit_concept_id, CAST(year(visit_start_datetime) AS INTEGER) AS year, "
-        "count(*) AS n_visits, count(DISTINCT person_id) AS n_persons, "
-        "avg(CASE WHEN visit_end_datetime IS NOT NULL AND visit_end_datetime >= visit_start_datetime "
-        "THEN (epoch_us(visit_end_datetime) - epoch_us(visit_start_datetime)) / 86400000000.0 END) "
-        "AS mean_stay_days FROM visit_occurrence GROUP BY 1, 2")
-    q["measurement_value_stats"] = (
-        "SELECT measurement_concept_id, unit_concept_id, count(*) AS n_rows, "
-        "count(value_as_number) AS n_values, min(value_as_number) AS min_value, "
-        "max(value_as_number) AS max_value, avg(value_as_number) AS mean_value, "
-        "median(value_as_number) AS median_value FROM measurement GROUP BY 1, 2")
-    q["drug_class_users"] = (
-        f"SELECT c.concept_id, c.concept_code, count(DISTINCT d.person_id) AS n_persons, "
-        f"count(*) AS n_exposures FROM drug_exposure d JOIN (SELECT DISTINCT ancestor_concept_id, "
-        f"descendant_concept_id FROM concept_ancestor) a ON a.descendant_concept_id = "
-        f"d.drug_concept_id JOIN concept c ON c.concept_id = a.ancestor_concept_id "
-        f"WHERE c.vocabulary_id = 'ATC' AND (c.invalid_reason IS NULL OR c.invalid_reason = '') "
-        f"GROUP BY c.concept_id, c.concept_code")
-    q["vocabulary_mapping_coverage"] = (
-        f"SELECT c.vocabulary_id, count(*) AS n_codes, count(m.concept_id_1) AS n_mapped, "
-        f"count(CASE WHEN m.n >= 2 THEN 1 END) AS n_multi FROM concept c LEFT JOIN "
-        f"(SELECT r.concept_id_1, count(DISTINCT r.concept_id_2) AS n FROM concept_relationship r "
-        f"JOIN concept t ON t.concept_id = r.concept_id_2 WHERE r.relationship_id = 'Maps to' AND "
-        f"(r.invalid_reason IS NULL OR r.invalid_reason = '') AND (t.invalid_reason IS NULL OR "
-        f"t.invalid_reason = '') AND t.standard_concept = 'S' GROUP BY r.concept_id_1) m "
-        f"ON m.concept_id_1 = c.concept_id WHERE (c.invalid_reason IS NULL OR c.invalid_reason = '') "
-        f"AND c.standard_concept IS NULL GROUP BY c.vocabulary_id")
-    q["relationship_validity_profile"] = (
-        "SELECT relationship_id, count(*) FILTER (WHERE invalid_reason IS NULL) AS n_null, "
-        "count(*) FILTER (WHERE invalid_reason = '') AS n_empty, count(*) FILTER (WHERE "
-        "invalid_reason <> '') AS n_invalid FROM concept_relationship GROUP BY relationship_id")
-    q["concept_depth"] = (
-        "SELECT descendant_concept_id AS concept_id, CAST(max(max_levels_of_separation) AS INTEGER) "
-        "AS depth, count(DISTINCT CASE WHEN ancestor_concept_id <> descendant_concept_id THEN "
-        "ancestor_concept_id END) AS n_ancestors FROM concept_ancestor GROUP BY 1")
-    q["ancestor_closure_rebuild"] = "WITH RECURSIVE " + CLOSURE_SQL + "\nSELECT * FROM rebuilt"
-    q["ancestor_closure_check"] = "WITH RECURSIVE " + CLOSURE_SQL + """,
+_inc_pairs = S.INCLUDE
+_expand_pairs = S.INCLUDE + S.DIRECT
+_typed_pairs = S.TYPED + S.INCLUDE
+
+VALID_CONCEPTS = ("SELECT concept_id, concept_name, domain_id, vocabulary_id, concept_class_id, "
+                 f"concept_code FROM concept WHERE {VALID}")
+CONCEPT_DICTIONARY_PROFILE = (
+    "SELECT count(*) AS n_concepts, count(DISTINCT domain_id) AS n_domains, "
+    "count(DISTINCT vocabulary_id) AS n_vocabularies, count(DISTINCT concept_class_id) "
+    f"AS n_classes FROM concept WHERE {VALID}")
+VOCABULARIES_PER_CLINICAL_DOMAIN = (f"SELECT DISTINCT domain_id, vocabulary_id FROM concept WHERE {VALID} "
+                   f"AND domain_id IN {SIX} ORDER BY domain_id, vocabulary_id")
+TYPED_CRITERIA_MAPPED_TO_CONCEPTS = _q("SELECT * FROM t_mapped", ("t_", _typed_pairs))
+TYPED_CRITERIA_MATCHING_NO_CONCEPT = _q(
+    "SELECT vocabularies, codes FROM t_crit c WHERE NOT EXISTS (SELECT 1 FROM t_mapped m "
+    "WHERE m.vocabularies = c.vocabularies AND m.codes = c.codes)", ("t_", _typed_pairs))
+VALID_SYNONYMS_OF_CRITERIA = _q(
+    "SELECT DISTINCT concept_id_1, concept_id_2, relationship_id FROM synrel "
+    "WHERE concept_id_1 IN (SELECT concept_id FROM e_mapped)", ("e_", _expand_pairs))
+_descendants = ("SELECT DISTINCT a.ancestor_concept_id, a.descendant_concept_id FROM "
+               "concept_ancestor a WHERE a.ancestor_concept_id IN (SELECT seed FROM e_seeds_all) "
+               "AND a.descendant_concept_id IN (SELECT concept_id FROM valid)")
+VALID_DESCENDANTS_OF_SEEDS = _q(_descendants, ("e_", _expand_pairs))
+DESCENDANTS_WITH_ATTRIBUTES = _q(
+    f"SELECT d.descendant_concept_id, d.ancestor_concept_id, v.concept_name, v.domain_id, "
+    f"v.vocabulary_id, v.concept_class_id, v.concept_code FROM ({_descendants}) d "
+    f"JOIN valid v ON v.concept_id = d.descendant_concept_id", ("e_", _expand_pairs))
+SEARCHABLE_STANDARD_CONCEPTS = _q(
+    "SELECT DISTINCT vocabularies, codes, criterion_domain, domain_id, concept_id FROM e_search",
+    ("e_", _expand_pairs))
+RECORDED_CONCEPTS_PER_DOMAIN = _q("SELECT * FROM e_direct", ("e_", _expand_pairs))
+CODES_IN_SEVERAL_VOCABULARIES = (
+    f"SELECT concept_code, count(DISTINCT vocabulary_id) AS n_vocabularies, "
+    f"list_sort(list(DISTINCT vocabulary_id)) AS vocabularies FROM concept WHERE {VALID} "
+    f"GROUP BY concept_code HAVING count(DISTINCT vocabulary_id) >= 2")
+
+PERSONS_WITH_ANY_MAPPED_CRITERION = _q(_side("i_", "mapped", "or"), ("i_", S.INCLUDE))
+PERSONS_MEETING_EVERY_MAPPED_CRITERION = _q(_side("a_", "mapped", "and"), ("a_", S.INCLUDE_ALL))
+PERSONS_WITH_ANY_RECORDED_CODE = _q(_side("d_", "direct", "or"), ("d_", S.DIRECT))
+PERSONS_WITH_EVERY_RECORDED_CODE = _q(_side("d_", "direct", "and"), ("d_", S.DIRECT_ALL))
+PERSONS_INCLUDED_NOT_EXCLUDED = _with(_cohort_ctes(), "SELECT person_id FROM cohort")
+PERSONS_PER_HIT_CONCEPT = _q(
+    f"SELECT domain_id, concept_id, count(DISTINCT person_id) AS pt_count FROM "
+    f"({_hits('i_', 'mapped')}) h GROUP BY domain_id, concept_id", ("i_", _inc_pairs))
+SEARCH_OUTCOME_COUNTS = _with(_cohort_ctes(), (
+    "SELECT (SELECT count(*) FROM inc) AS included, (SELECT count(*) FROM exc) AS excluded, "
+    "(SELECT count(*) FROM inc WHERE person_id IN (SELECT person_id FROM exc)) AS overlap, "
+    "(SELECT count(*) FROM cohort) AS final"))
+SEARCHED_CONCEPTS_WITH_PERSON_COUNTS = _q(
+    f"SELECT v.concept_id, v.concept_name, v.domain_id, v.vocabulary_id, v.concept_class_id, "
+    f"v.concept_code, c.pt_count FROM (SELECT DISTINCT concept_id FROM i_search) s "
+    f"JOIN valid v ON v.concept_id = s.concept_id LEFT JOIN (SELECT concept_id, "
+    f"count(DISTINCT person_id) AS pt_count FROM ({_hits('i_', 'mapped')}) h GROUP BY "
+    f"concept_id) c ON c.concept_id = v.concept_id", ("i_", _inc_pairs))
+PERSONS_AND_HITS_PER_DOMAIN = _q(
+    f"SELECT d.domain_id, coalesce(h.n_persons, 0) AS n_persons, coalesce(h.n_records, 0) AS "
+    f"n_records FROM (SELECT * FROM (VALUES {', '.join(f'({_lit(_d.name)})' for _d in DOMAINS)}) "
+    f"t(domain_id)) d LEFT JOIN (SELECT domain_id, count(DISTINCT person_id) AS n_persons, "
+    f"count(*) AS n_records FROM ({_hits('i_', 'mapped')}) x GROUP BY domain_id) h "
+    f"ON h.domain_id = d.domain_id", ("i_", _inc_pairs))
+_index = (f"SELECT person_id, min(start) AS index_datetime, count(*) AS n_hits FROM "
+         f"({_hits('i_', 'mapped')}) h GROUP BY person_id")
+FIRST_HIT_PER_PERSON = _q(_index, ("i_", _inc_pairs))
+NEW_PERSONS_PER_YEAR = _q(
+    f"SELECT CAST(year(index_datetime) AS INTEGER) AS year, count(*) AS n_persons FROM "
+    f"({_index}) i WHERE index_datetime IS NOT NULL GROUP BY 1", ("i_", _inc_pairs))
+
+_names = sorted(S.OVERLAP)
+_ov_ctes = list(BASE_CTES)
+_members = []
+for _i, _name in enumerate(_names):
+    _ov_ctes += _vocab_ctes(f"o{_i}_", S.OVERLAP[_name])
+    _members.append(f"SELECT {_lit(_name)} AS name, person_id FROM ({_side(f'o{_i}_', 'mapped', 'or')}) s{_i}")
+_ov_ctes.append("members AS (" + " UNION ALL ".join(_members) + ")")
+_ov_ctes.append("names AS (SELECT * FROM (VALUES " + ", ".join(f"({_lit(n)})" for n in _names)
+               + ") t(name))")
+PAIRWISE_COHORT_OVERLAP = _with(_ov_ctes, (
+    "SELECT a.name AS name_a, b.name AS name_b, "
+    "(SELECT count(*) FROM members m WHERE m.name = a.name) AS n_a, "
+    "(SELECT count(*) FROM members m WHERE m.name = b.name) AS n_b, "
+    "(SELECT count(*) FROM members m1 JOIN members m2 ON m1.person_id = m2.person_id "
+    "WHERE m1.name = a.name AND m2.name = b.name) AS n_both "
+    "FROM names a JOIN names b ON a.name < b.name"))
+_per_domain = " UNION ALL ".join(
+    [f"SELECT person_id, '{_d.name}' AS domain_id FROM {_d.table}" for _d in DOMAINS]
+    + ["SELECT person_id, 'Visit' AS domain_id FROM visit_occurrence"])
+COHORT_ROWS_PER_PERSON_AND_DOMAIN = _with(_cohort_ctes(), (
+    f"SELECT person_id, domain_id, count(*) AS n_records FROM ({_per_domain}) r "
+    f"WHERE person_id IN (SELECT person_id FROM cohort) GROUP BY person_id, domain_id"))
+COHORT_AGE_SUMMARY = _with(_cohort_ctes(), _summary(_demographics("cohort")))
+_cte, _body = _breakdown(_demographics("cohort"))
+COHORT_DEMOGRAPHIC_PROPORTIONS = _with(_cohort_ctes() + [_cte], _body)
+
+PERSON_DEMOGRAPHICS = _with(BASE_CTES, _demographics(None))
+AGE_SUMMARY = _with(BASE_CTES, _summary(_demographics(None)))
+_cte, _body = _breakdown(_demographics(None))
+DEMOGRAPHIC_PROPORTIONS = _with(BASE_CTES + [_cte], _body)
+DECODED_VISITS = _with(BASE_CTES, (
+    "SELECT t.person_id, t.visit_occurrence_id, t.visit_start_datetime, t.visit_end_datetime, "
+    "t.visit_source_value, a.concept_name AS visit_concept, b.concept_name AS "
+    "visit_source_concept, c.concept_name AS admitting_concept, d.concept_name AS "
+    "discharge_concept FROM visit_occurrence t "
+    "LEFT JOIN valid a ON a.concept_id = t.visit_concept_id "
+    "LEFT JOIN valid b ON b.concept_id = t.visit_source_concept_id "
+    "LEFT JOIN valid c ON c.concept_id = t.admitting_source_concept_id "
+    "LEFT JOIN valid d ON d.concept_id = t.discharge_to_concept_id"))
+DECODED_OBSERVATIONS = _clinical("observations")
+DECODED_CONDITIONS = _clinical("conditions")
+DECODED_PROCEDURES = _clinical("procedures")
+DECODED_DRUG_EXPOSURES = _clinical("medications")
+DECODED_MEASUREMENTS = _clinical("measurements")
+DECODED_DEVICES = _clinical("devices")
+EARLIEST_DEATH_PER_PERSON = ("SELECT person_id, min(death_date) AS death_date, count(*) AS n_rows, "
+                    "count(DISTINCT death_date) AS n_dates, count(DISTINCT death_date) > 1 "
+                    "AS conflicting FROM death GROUP BY person_id")
+_y = S.AS_OF_YEAR
+IMPLAUSIBLE_BIRTH_REASONS = " UNION ".join([
+    "SELECT person_id, 'too_old' AS reason FROM person WHERE year_of_birth < 1900",
+    f"SELECT person_id, 'future' FROM person WHERE year_of_birth > {_y}",
+    "SELECT person_id, 'year_mismatch' FROM person WHERE birth_datetime IS NOT NULL "
+    "AND year(birth_datetime) <> year_of_birth",
+    "SELECT person_id, 'month_mismatch' FROM person WHERE birth_datetime IS NOT NULL "
+    "AND month_of_birth IS NOT NULL AND month(birth_datetime) <> month_of_birth"])
+
+RECORDS_AND_PERSONS_PER_CONCEPT = (
+    f"SELECT domain_id, concept_id, count(*) AS n_records, count(DISTINCT person_id) AS "
+    f"n_persons FROM ({_records(where='{c} IS NOT NULL')}) r GROUP BY domain_id, concept_id")
+RECORDS_AND_PERSONS_PER_SOURCE_CONCEPT = (
+    f"SELECT domain_id, concept_id AS source_concept_id, count(*) AS n_records, "
+    f"count(DISTINCT person_id) AS n_persons FROM ({_records(True, '{c} IS NOT NULL')}) r "
+    f"GROUP BY domain_id, concept_id")
+PERSONS_AND_RECORDS_PER_ANCESTOR = (
+    f"SELECT a.ancestor_concept_id, count(DISTINCT r.person_id) AS n_persons, count(*) AS "
+    f"n_records FROM ({_records()}) r JOIN (SELECT DISTINCT ancestor_concept_id, "
+    f"descendant_concept_id FROM concept_ancestor) a ON a.descendant_concept_id = r.concept_id "
+    f"GROUP BY a.ancestor_concept_id")
+TOP_TEN_CONCEPTS_PER_DOMAIN = (
+    f"SELECT domain_id, CAST(rank AS INTEGER) AS rank, concept_id, concept_name, n_persons FROM "
+    f"(SELECT c.domain_id, c.concept_id, c.n_persons, k.concept_name, row_number() OVER "
+    f"(PARTITION BY c.domain_id ORDER BY c.n_persons DESC, c.concept_id) AS rank FROM "
+    f"(SELECT domain_id, concept_id, count(DISTINCT person_id) AS n_persons FROM "
+    f"({_records(where='{c} IS NOT NULL AND {c} <> 0')}) r GROUP BY domain_id, concept_id) c "
+    f"LEFT JOIN concept k ON k.concept_id = c.concept_id) t WHERE rank <= 10")
+_times = " UNION ALL ".join(
+    ["SELECT person_id, least(visit_start_datetime, visit_end_datetime) AS f, "
+     "greatest(visit_start_datetime, visit_end_datetime) AS l FROM visit_occurrence"]
+    + [f"SELECT person_id, {_d.start_column}, {_d.start_column} FROM {_d.table}" for _d in DOMAINS])
+FIRST_AND_LAST_SEEN_PER_PERSON = (
+    f"SELECT p.person_id, s.first_seen, s.last_seen, coalesce(s.n_rows, 0) AS n_rows FROM "
+    f"person p LEFT JOIN (SELECT person_id, min(f) AS first_seen, max(l) AS last_seen, "
+    f"count(*) AS n_rows FROM ({_times}) t GROUP BY person_id) s ON s.person_id = p.person_id")
+VISITS_PER_TYPE_AND_YEAR = (
+    "SELECT visit_concept_id, CAST(year(visit_start_datetime) AS INTEGER) AS year, "
+    "count(*) AS n_visits, count(DISTINCT person_id) AS n_persons, "
+    "avg(CASE WHEN visit_end_datetime IS NOT NULL AND visit_end_datetime >= visit_start_datetime "
+    "THEN (epoch_us(visit_end_datetime) - epoch_us(visit_start_datetime)) / 86400000000.0 END) "
+    "AS mean_stay_days FROM visit_occurrence GROUP BY 1, 2")
+LAB_VALUE_DISTRIBUTION = (
+    "SELECT measurement_concept_id, unit_concept_id, count(*) AS n_rows, "
+    "count(value_as_number) AS n_values, min(value_as_number) AS min_value, "
+    "max(value_as_number) AS max_value, avg(value_as_number) AS mean_value, "
+    "median(value_as_number) AS median_value FROM measurement GROUP BY 1, 2")
+PERSONS_PER_DRUG_CLASS = (
+    f"SELECT c.concept_id, c.concept_code, count(DISTINCT d.person_id) AS n_persons, "
+    f"count(*) AS n_exposures FROM drug_exposure d JOIN (SELECT DISTINCT ancestor_concept_id, "
+    f"descendant_concept_id FROM concept_ancestor) a ON a.descendant_concept_id = "
+    f"d.drug_concept_id JOIN concept c ON c.concept_id = a.ancestor_concept_id "
+    f"WHERE c.vocabulary_id = 'ATC' AND (c.invalid_reason IS NULL OR c.invalid_reason = '') "
+    f"GROUP BY c.concept_id, c.concept_code")
+STANDARD_MAPPING_COVERAGE = (
+    f"SELECT c.vocabulary_id, count(*) AS n_codes, count(m.concept_id_1) AS n_mapped, "
+    f"count(CASE WHEN m.n >= 2 THEN 1 END) AS n_multi FROM concept c LEFT JOIN "
+    f"(SELECT r.concept_id_1, count(DISTINCT r.concept_id_2) AS n FROM concept_relationship r "
+    f"JOIN concept t ON t.concept_id = r.concept_id_2 WHERE r.relationship_id = 'Maps to' AND "
+    f"(r.invalid_reason IS NULL OR r.invalid_reason = '') AND (t.invalid_reason IS NULL OR "
+    f"t.invalid_reason = '') AND t.standard_concept = 'S' GROUP BY r.concept_id_1) m "
+    f"ON m.concept_id_1 = c.concept_id WHERE (c.invalid_reason IS NULL OR c.invalid_reason = '') "
+    f"AND c.standard_concept IS NULL GROUP BY c.vocabulary_id")
+RELATIONSHIP_VALIDITY_COUNTS = (
+    "SELECT relationship_id, count(*) FILTER (WHERE invalid_reason IS NULL) AS n_null, "
+    "count(*) FILTER (WHERE invalid_reason = '') AS n_empty, count(*) FILTER (WHERE "
+    "invalid_reason <> '') AS n_invalid FROM concept_relationship GROUP BY relationship_id")
+DEPTH_PER_CONCEPT = (
+    "SELECT descendant_concept_id AS concept_id, CAST(max(max_levels_of_separation) AS INTEGER) "
+    "AS depth, count(DISTINCT CASE WHEN ancestor_concept_id <> descendant_concept_id THEN "
+    "ancestor_concept_id END) AS n_ancestors FROM concept_ancestor GROUP BY 1")
+REBUILT_ANCESTOR_CLOSURE = "WITH RECURSIVE " + CLOSURE_SQL + "\nSELECT * FROM rebuilt"
+CLOSURE_DIFFERENCES = "WITH RECURSIVE " + CLOSURE_SQL + """,
 stored AS (SELECT ancestor_concept_id, descendant_concept_id, min(min_levels_of_separation) AS smin,
            max(max_levels_of_separation) AS smax FROM concept_ancestor GROUP BY 1, 2)
 SELECT coalesce(s.ancestor_concept_id, r.ancestor_concept_id) AS ancestor_concept_id,
@@ -441,93 +442,163 @@ WHERE s.ancestor_concept_id IS NULL OR r.ancestor_concept_id IS NULL
    OR s.smin IS DISTINCT FROM r.min_levels_of_separation
    OR s.smax IS DISTINCT FROM r.max_levels_of_separation"""
 
-    q["load_cdm"] = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, true AS present, count(*) AS n_rows, count(*) > 0 AS has_rows "
-        f"FROM {t}" for t in REQUIRED_TABLES)
-    q["load_cdm_from_database"] = q["load_cdm"]
-    vparts = []
-    for t in REQUIRED_TABLES:
-        keys = TABLE_KEYS[t]
-        cols = ", ".join(c for c, _ in TABLE_COLUMNS[t])
-        nn = " AND ".join(f"{k} IS NOT NULL" for k in keys)
-        vparts.append(
-            f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
-            f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {t} WHERE {nn}) k) "
-            f"AS n_distinct_key, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM "
-            f"(SELECT DISTINCT {cols} FROM {t}) d) AS n_repeated_rows")
-    q["validate_cdm"] = " UNION ALL ".join(vparts)
-    q["orphan_person_records"] = " UNION ALL ".join(
-        f"SELECT '{t}' AS table_name, count(*) AS n_orphan_rows, count(DISTINCT person_id) AS "
-        f"n_orphan_persons FROM {t} WHERE person_id NOT IN (SELECT person_id FROM person)"
-        for t in ["death", "visit_occurrence"] + [d.table for d in DOMAINS])
-    rparts = []
-    for d in DOMAINS:
-        date = (f"coalesce(CAST({d.start_column} AS DATE), {d.date_fallback})" if d.date_fallback
-                else f"CAST({d.start_column} AS DATE)")
-        rparts.append(f"SELECT '{d.table}' AS table_name, {d.record_id} AS record_id, {date} AS "
-                      f"record_date, person_id FROM {d.table}")
-    q["records_after_death"] = (
-        f"SELECT DISTINCT r.table_name, r.record_id, r.record_date, r.person_id, x.death_date FROM "
-        f"({' UNION ALL '.join(rparts)}) r JOIN (SELECT person_id, min(death_date) AS death_date "
-        f"FROM death GROUP BY 1) x ON x.person_id = r.person_id WHERE r.record_date > x.death_date")
-    q["visit_date_inversions"] = (
-        "SELECT DISTINCT visit_occurrence_id, visit_start_datetime, visit_end_datetime, person_id, "
-        "(epoch_us(visit_start_datetime) - epoch_us(visit_end_datetime)) / 3600000000.0 AS "
-        "gap_hours FROM visit_occurrence WHERE visit_end_datetime IS NOT NULL AND "
-        "visit_end_datetime < visit_start_datetime")
-    dparts = []
-    for table, id_col in [(d.table, d.record_id) for d in DOMAINS] + [
-            ("visit_occurrence", "visit_occurrence_id")]:
-        cols = ", ".join(c for c, _ in TABLE_COLUMNS[table])
-        dparts.append(
-            f"SELECT '{table}' AS table_name, {id_col} AS record_id, count(*) AS n_rows, "
-            f"(SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} x WHERE x.{id_col} = "
-            f"t.{id_col}) v) AS n_versions FROM {table} t GROUP BY {id_col} HAVING count(*) >= 2")
-    q["duplicate_record_ids"] = " UNION ALL ".join(dparts)
-    uparts = " UNION ALL ".join(
-        f"SELECT '{d.name}' AS domain_id, {d.source_value_column} AS source_value, person_id FROM "
-        f"{d.table} WHERE {d.concept_column} IS NULL OR {d.concept_column} = 0" for d in DOMAINS)
-    q["unmapped_source_values"] = (
-        f"SELECT domain_id, source_value, count(*) AS n_records, count(DISTINCT person_id) AS "
-        f"n_persons FROM ({uparts}) u GROUP BY domain_id, source_value")
-    nz = _records(where="{c} IS NOT NULL AND {c} <> 0")
-    q["invalid_concept_references"] = (
-        f"SELECT r.domain_id, r.concept_id, CASE WHEN c.concept_id IS NULL THEN 'absent' ELSE "
-        f"'deprecated' END AS reason, count(*) AS n_records, count(DISTINCT r.person_id) AS "
-        f"n_persons FROM ({nz}) r LEFT JOIN concept c ON c.concept_id = r.concept_id WHERE "
-        f"c.concept_id IS NULL OR NOT (c.invalid_reason IS NULL OR c.invalid_reason = '') "
-        f"GROUP BY 1, 2, 3")
-    q["cross_domain_records"] = (
-        f"SELECT r.domain_id AS table_domain, c.domain_id AS concept_domain, count(*) AS n_records, "
-        f"count(DISTINCT r.person_id) AS n_persons FROM ({nz}) r JOIN concept c ON c.concept_id = "
-        f"r.concept_id WHERE (c.invalid_reason IS NULL OR c.invalid_reason = '') AND "
-        f"position(r.domain_id IN c.domain_id) = 0 GROUP BY 1, 2")
-    q["dangling_visit_references"] = " UNION ALL ".join(
-        f"SELECT '{d.table}' AS table_name, "
-        f"count(*) FILTER (WHERE t.visit_occurrence_id IS NOT NULL AND t.visit_occurrence_id NOT IN "
-        f"(SELECT visit_occurrence_id FROM visit_occurrence)) AS n_missing, "
-        f"count(*) FILTER (WHERE t.visit_occurrence_id IN (SELECT visit_occurrence_id FROM "
-        f"visit_occurrence) AND NOT EXISTS (SELECT 1 FROM visit_occurrence v WHERE "
-        f"v.visit_occurrence_id = t.visit_occurrence_id AND v.person_id = t.person_id)) AS "
-        f"n_other_person, count(*) FILTER (WHERE t.visit_occurrence_id IS NULL) AS n_null_visit "
-        f"FROM {d.table} t" for d in DOMAINS)
-
-    # Streams, over all rows once every file has arrived, equal these batch results.
-    q["streaming_cohort_membership"] = q["find_patients_or"]
-    q["streaming_concept_counts"] = (
-        "SELECT measurement_concept_id, count(*) AS n_records, count(DISTINCT person_id) AS "
-        "n_persons FROM measurement WHERE measurement_concept_id IS NOT NULL GROUP BY 1")
-    q["streaming_first_diagnosis"] = (
-        "SELECT person_id, condition_concept_id, min(condition_start_datetime) AS first_start, "
-        "count(*) AS n_records FROM condition_occurrence WHERE condition_concept_id IS NOT NULL "
-        "AND condition_start_datetime IS NOT NULL GROUP BY 1, 2")
-    extract_ctes = _cohort_ctes()
-    counts = [f"SELECT 'demographics' AS dataset, (SELECT count(*) FROM person WHERE person_id IN "
-              f"(SELECT person_id FROM cohort)) AS n_rows",
-              "SELECT 'encounters', (SELECT count(*) FROM visit_occurrence WHERE person_id IN "
-              "(SELECT person_id FROM cohort))"]
-    for name, (_, table, _, _) in CLINICAL.items():
-        counts.append(f"SELECT '{name}', (SELECT count(*) FROM {table} WHERE person_id IN "
-                      f"(SELECT person_id FROM cohort))")
-    q["cohort_extract_job"] = _with(extract_ctes, " UNION ALL ".join(counts))
-    return q
+ROWS_PER_REQUIRED_TABLE = " UNION ALL ".join(
+    f"SELECT '{_t}' AS table_name, true AS present, count(*) AS n_rows, count(*) > 0 AS has_rows "
+    f"FROM {_t}" for _t in REQUIRED_TABLES)
+_vparts = []
+for _t in REQUIRED_TABLES:
+    _keys = TABLE_KEYS[_t]
+    _cols = ", ".join(c for c, _ in TABLE_COLUMNS[_t])
+    _nn = " AND ".join(f"{k} IS NOT NULL" for k in _keys)
+    _vparts.append(
+        f"SELECT '{_t}' AS table_name, (SELECT count(*) FROM {_t}) AS n_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(_keys)} FROM {_t} WHERE {_nn}) k) "
+        f"AS n_distinct_key, (SELECT count(*) FROM {_t}) - (SELECT count(*) FROM "
+        f"(SELECT DISTINCT {_cols} FROM {_t}) d) AS n_repeated_rows")
+KEY_AND_REPEAT_COUNTS = " UNION ALL ".join(_vparts)
+ROWS_WITHOUT_PERSON = " UNION ALL ".join(
+    f"SELECT '{_t}' AS table_name, count(*) AS n_orphan_rows, count(DISTINCT person_id) AS "
+    f"n_orphan_persons FROM {_t} WHERE person_id NOT IN (SELECT person_id FROM person)"
+    for _t in ["death", "visit_occurrence"] + [_d.table for _d in DOMAINS])
+_rparts = []
+for _d in DOMAINS:
+    _date = (f"coalesce(CAST({_d.start_column} AS DATE), {_d.date_fallback})" if _d.date_fallback
+            else f"CAST({_d.start_column} AS DATE)")
+    _rparts.append(f"SELECT '{_d.table}' AS table_name, {_d.record_id} AS record_id, {_date} AS "
+                  f"record_date, person_id FROM {_d.table}")
+RECORDS_DATED_AFTER_DEATH = (
+    f"SELECT DISTINCT r.table_name, r.record_id, r.record_date, r.person_id, x.death_date FROM "
+    f"({' UNION ALL '.join(_rparts)}) r JOIN (SELECT person_id, min(death_date) AS death_date "
+    f"FROM death GROUP BY 1) x ON x.person_id = r.person_id WHERE r.record_date > x.death_date")
+VISITS_ENDING_BEFORE_START = (
+    "SELECT DISTINCT visit_occurrence_id, visit_start_datetime, visit_end_datetime, person_id, "
+    "(epoch_us(visit_start_datetime) - epoch_us(visit_end_datetime)) / 3600000000.0 AS "
+    "gap_hours FROM visit_occurrence WHERE visit_end_datetime IS NOT NULL AND "
+    "visit_end_datetime < visit_start_datetime")
+_dparts = []
+for _table, _id_col in [(_d.table, _d.record_id) for _d in DOMAINS] + [
+        ("visit_occurrence", "visit_occurrence_id")]:
+    _cols = ", ".join(c for c, _ in TABLE_COLUMNS[_table])
+    _dparts.append(
+        f"SELECT '{_table}' AS table_name, {_id_col} AS record_id, count(*) AS n_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {_cols} FROM {_table} x WHERE x.{_id_col} = "
+        f"t.{_id_col}) v) AS n_versions FROM {_table} t GROUP BY {_id_col} HAVING count(*) >= 2")
+REPEATED_RECORD_IDS = " UNION ALL ".join(_dparts)
+_uparts = " UNION ALL ".join(
+    f"SELECT '{_d.name}' AS domain_id, {_d.source_value_column} AS source_value, person_id FROM "
+    f"{_d.table} WHERE {_d.concept_column} IS NULL OR {_d.concept_column} = 0" for _d in DOMAINS)
+UNMAPPED_SOURCE_VALUES = (
+    f"SELECT domain_id, source_value, count(*) AS n_records, count(DISTINCT person_id) AS "
+    f"n_persons FROM ({_uparts}) u GROUP BY domain_id, source_value")
+_nz = _records(where="{c} IS NOT NULL AND {c} <> 0")
+RECORDS_WITH_INVALID_CONCEPT = (
+    f"SELECT r.domain_id, r.concept_id, CASE WHEN c.concept_id IS NULL THEN 'absent' ELSE "
+    f"'deprecated' END AS reason, count(*) AS n_records, count(DISTINCT r.person_id) AS "
+    f"n_persons FROM ({_nz}) r LEFT JOIN concept c ON c.concept_id = r.concept_id WHERE "
+    f"c.concept_id IS NULL OR NOT (c.invalid_reason IS NULL OR c.invalid_reason = '') "
+    f"GROUP BY 1, 2, 3")
+RECORDS_OUTSIDE_CONCEPT_DOMAIN = (
+    f"SELECT r.domain_id AS table_domain, c.domain_id AS concept_domain, count(*) AS n_records, "
+    f"count(DISTINCT r.person_id) AS n_persons FROM ({_nz}) r JOIN concept c ON c.concept_id = "
+    f"r.concept_id WHERE (c.invalid_reason IS NULL OR c.invalid_reason = '') AND "
+    f"position(r.domain_id IN c.domain_id) = 0 GROUP BY 1, 2")
+DANGLING_VISIT_REFERENCE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{_d.table}' AS table_name, "
+    f"count(*) FILTER (WHERE t.visit_occurrence_id IS NOT NULL AND t.visit_occurrence_id NOT IN "
+    f"(SELECT visit_occurrence_id FROM visit_occurrence)) AS n_missing, "
+    f"count(*) FILTER (WHERE t.visit_occurrence_id IN (SELECT visit_occurrence_id FROM "
+    f"visit_occurrence) AND NOT EXISTS (SELECT 1 FROM visit_occurrence v WHERE "
+    f"v.visit_occurrence_id = t.visit_occurrence_id AND v.person_id = t.person_id)) AS "
+    f"n_other_person, count(*) FILTER (WHERE t.visit_occurrence_id IS NULL) AS n_null_visit "
+    f"FROM {_d.table} t" for _d in DOMAINS)
+
+# Streams, over all rows once every file has arrived, equal these batch results.
+RECORDS_AND_PERSONS_PER_LAB = (
+    "SELECT measurement_concept_id, count(*) AS n_records, count(DISTINCT person_id) AS "
+    "n_persons FROM measurement WHERE measurement_concept_id IS NOT NULL GROUP BY 1")
+FIRST_START_PER_PERSON_AND_CONDITION = (
+    "SELECT person_id, condition_concept_id, min(condition_start_datetime) AS first_start, "
+    "count(*) AS n_records FROM condition_occurrence WHERE condition_concept_id IS NOT NULL "
+    "AND condition_start_datetime IS NOT NULL GROUP BY 1, 2")
+_extract_ctes = _cohort_ctes()
+_counts = [f"SELECT 'demographics' AS dataset, (SELECT count(*) FROM person WHERE person_id IN "
+          f"(SELECT person_id FROM cohort)) AS n_rows",
+          "SELECT 'encounters', (SELECT count(*) FROM visit_occurrence WHERE person_id IN "
+          "(SELECT person_id FROM cohort))"]
+for _name, (_, _table, _, _) in CLINICAL.items():
+    _counts.append(f"SELECT '{_name}', (SELECT count(*) FROM {_table} WHERE person_id IN "
+                  f"(SELECT person_id FROM cohort))")
+COHORT_ROWS_PER_DATASET = _with(_extract_ctes, " UNION ALL ".join(_counts))
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> SQL text."""
+    return {
+        "ontology": VALID_CONCEPTS,
+        "ontology_summary": CONCEPT_DICTIONARY_PROFILE,
+        "data_types": VOCABULARIES_PER_CLINICAL_DOMAIN,
+        "map_criteria": TYPED_CRITERIA_MAPPED_TO_CONCEPTS,
+        "unmapped_criteria": TYPED_CRITERIA_MATCHING_NO_CONCEPT,
+        "expand_synonyms": VALID_SYNONYMS_OF_CRITERIA,
+        "expand_descendants": VALID_DESCENDANTS_OF_SEEDS,
+        "explore_concepts": DESCENDANTS_WITH_ATTRIBUTES,
+        "search_concepts_mapped": SEARCHABLE_STANDARD_CONCEPTS,
+        "search_concepts_direct": RECORDED_CONCEPTS_PER_DOMAIN,
+        "code_collisions": CODES_IN_SEVERAL_VOCABULARIES,
+        "find_patients_or": PERSONS_WITH_ANY_MAPPED_CRITERION,
+        "find_patients_and": PERSONS_MEETING_EVERY_MAPPED_CRITERION,
+        "find_patients_direct": PERSONS_WITH_ANY_RECORDED_CODE,
+        "find_patients_direct_and": PERSONS_WITH_EVERY_RECORDED_CODE,
+        "find_patients_exclude": PERSONS_INCLUDED_NOT_EXCLUDED,
+        "concept_counts": PERSONS_PER_HIT_CONCEPT,
+        "search_outcome": SEARCH_OUTCOME_COUNTS,
+        "mapped_concepts_with_counts": SEARCHED_CONCEPTS_WITH_PERSON_COUNTS,
+        "cohort_size_by_domain": PERSONS_AND_HITS_PER_DOMAIN,
+        "cohort_index_date": FIRST_HIT_PER_PERSON,
+        "cohort_incidence_by_year": NEW_PERSONS_PER_YEAR,
+        "cohort_overlap": PAIRWISE_COHORT_OVERLAP,
+        "cohort_records_per_domain": COHORT_ROWS_PER_PERSON_AND_DOMAIN,
+        "cohort_demographics_summary": COHORT_AGE_SUMMARY,
+        "cohort_breakdown": COHORT_DEMOGRAPHIC_PROPORTIONS,
+        "demographics": PERSON_DEMOGRAPHICS,
+        "summarize_demographics": AGE_SUMMARY,
+        "demographic_breakdown": DEMOGRAPHIC_PROPORTIONS,
+        "encounters": DECODED_VISITS,
+        "death_dedup": EARLIEST_DEATH_PER_PERSON,
+        "implausible_births": IMPLAUSIBLE_BIRTH_REASONS,
+        "concept_prevalence": RECORDS_AND_PERSONS_PER_CONCEPT,
+        "source_concept_prevalence": RECORDS_AND_PERSONS_PER_SOURCE_CONCEPT,
+        "concept_hierarchy_rollup": PERSONS_AND_RECORDS_PER_ANCESTOR,
+        "top_concepts_per_domain": TOP_TEN_CONCEPTS_PER_DOMAIN,
+        "person_record_span": FIRST_AND_LAST_SEEN_PER_PERSON,
+        "visits_by_type_year": VISITS_PER_TYPE_AND_YEAR,
+        "measurement_value_stats": LAB_VALUE_DISTRIBUTION,
+        "drug_class_users": PERSONS_PER_DRUG_CLASS,
+        "vocabulary_mapping_coverage": STANDARD_MAPPING_COVERAGE,
+        "relationship_validity_profile": RELATIONSHIP_VALIDITY_COUNTS,
+        "concept_depth": DEPTH_PER_CONCEPT,
+        "ancestor_closure_rebuild": REBUILT_ANCESTOR_CLOSURE,
+        "ancestor_closure_check": CLOSURE_DIFFERENCES,
+        "load_cdm": ROWS_PER_REQUIRED_TABLE,
+        "validate_cdm": KEY_AND_REPEAT_COUNTS,
+        "orphan_person_records": ROWS_WITHOUT_PERSON,
+        "records_after_death": RECORDS_DATED_AFTER_DEATH,
+        "visit_date_inversions": VISITS_ENDING_BEFORE_START,
+        "duplicate_record_ids": REPEATED_RECORD_IDS,
+        "unmapped_source_values": UNMAPPED_SOURCE_VALUES,
+        "invalid_concept_references": RECORDS_WITH_INVALID_CONCEPT,
+        "cross_domain_records": RECORDS_OUTSIDE_CONCEPT_DOMAIN,
+        "dangling_visit_references": DANGLING_VISIT_REFERENCE_COUNTS,
+        "streaming_concept_counts": RECORDS_AND_PERSONS_PER_LAB,
+        "streaming_first_diagnosis": FIRST_START_PER_PERSON_AND_CONDITION,
+        "cohort_extract_job": COHORT_ROWS_PER_DATASET,
+        "observations": DECODED_OBSERVATIONS,
+        "conditions": DECODED_CONDITIONS,
+        "procedures": DECODED_PROCEDURES,
+        "medications": DECODED_DRUG_EXPOSURES,
+        "measurements": DECODED_MEASUREMENTS,
+        "devices": DECODED_DEVICES,
+        "cohort_search_job": PERSONS_INCLUDED_NOT_EXCLUDED,
+        "load_cdm_from_database": ROWS_PER_REQUIRED_TABLE,
+        "streaming_cohort_membership": PERSONS_WITH_ANY_MAPPED_CRITERION,
+    }
