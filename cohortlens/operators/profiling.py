@@ -63,10 +63,10 @@ def concept_hierarchy_rollup(cdm: Cdm) -> DataFrame:
                   .groupBy("concept_id", "person_id").agg(F.count(F.lit(1)).alias("_n")))
     closure = cdm.table("concept_ancestor").select(
         "ancestor_concept_id", F.col("descendant_concept_id").alias("concept_id")).distinct()
-    # The closure can be many times the size of the vocabulary, so the join
-    # strategy is left to adaptive execution (broadcast when it is small,
-    # otherwise a shuffle join with skewed partitions split).
-    joined = per_person.join(closure, "concept_id")
+    # The closure can be many times the size of the vocabulary: it is counted
+    # and broadcast only if it fits; otherwise the join is shuffled, and
+    # adaptive execution splits the partitions of hot concepts.
+    joined = per_person.join(cdm.small_if_counted(closure, 16), "concept_id")
     return joined.groupBy("ancestor_concept_id").agg(
         F.countDistinct("person_id").alias("n_persons"),
         F.sum("_n").cast("bigint").alias("n_records"))

@@ -216,7 +216,12 @@ def cross_domain_records(cdm: Cdm) -> DataFrame:
 
 
 def dangling_visit_references(cdm: Cdm) -> DataFrame:
-    """Per record table: rows pointing to a missing visit or another person's visit."""
+    """Per record table: rows pointing to a missing visit or another person's visit.
+
+    Rows without a visit are counted directly and never enter the joins: a
+    shuffled join sends every null key to one task, and about a tenth of the
+    rows carry none.
+    """
     visits = cdm.table("visit_occurrence").select(
         F.col("visit_occurrence_id").alias("_vid"), F.col("person_id").alias("_vpid"))
     visit_ids = visits.select("_vid").distinct()
@@ -224,23 +229,28 @@ def dangling_visit_references(cdm: Cdm) -> DataFrame:
     parts = []
     for dom in DOMAINS:
         rec = cdm.table(dom.table).select("person_id", "visit_occurrence_id")
+        vid = F.col("visit_occurrence_id")
         # Pre-aggregate per (person, visit) so repeats and busy persons become
         # one row each before the joins to visits.
-        per_pair = rec.groupBy("person_id", "visit_occurrence_id").agg(
+        per_pair = rec.where(vid.isNotNull()).groupBy("person_id", "visit_occurrence_id").agg(
             F.count(F.lit(1)).alias("_n"))
-        with_id = per_pair.join(visit_ids, F.col("visit_occurrence_id") == F.col("_vid"), "left")
+        with_id = per_pair.join(visit_ids, vid == F.col("_vid"), "left")
         with_pair = with_id.join(
             visit_pairs.withColumnRenamed("_vid", "_pvid"),
-            (F.col("visit_occurrence_id") == F.col("_pvid")) & (F.col("person_id") == F.col("_vpid")),
-            "left")
-        vid = F.col("visit_occurrence_id")
-        n = F.col("_n")
-        parts.append(with_pair.agg(
-            F.sum(F.when(vid.isNotNull() & F.col("_vid").isNull(), n).otherwise(0))
-            .cast("bigint").alias("n_missing"),
-            F.sum(F.when(vid.isNotNull() & F.col("_vid").isNotNull() & F.col("_pvid").isNull(), n)
-                  .otherwise(0)).cast("bigint").alias("n_other_person"),
-            F.sum(F.when(vid.isNull(), n).otherwise(0)).cast("bigint").alias("n_null_visit"))
-            .select(F.lit(dom.table).alias("table_name"), "n_missing", "n_other_person",
-                    "n_null_visit"))
+            (vid == F.col("_pvid")) & (F.col("person_id") == F.col("_vpid")),
+            "left").select("_vid", "_pvid", "_n", F.lit(False).alias("_no_visit"))
+        no_visit = rec.where(vid.isNull()).select(
+            F.lit(None).cast("bigint").alias("_vid"), F.lit(None).cast("bigint").alias("_pvid"),
+            F.lit(1).cast("bigint").alias("_n"), F.lit(True).alias("_no_visit"))
+        rows = with_pair.unionByName(no_visit)
+        n, none = F.col("_n"), F.col("_no_visit")
+        counted = rows.agg(
+            F.sum(F.when(~none & F.col("_vid").isNull(), n)).alias("n_missing"),
+            F.sum(F.when(~none & F.col("_vid").isNotNull() & F.col("_pvid").isNull(), n))
+            .alias("n_other_person"),
+            F.sum(F.when(none, n)).alias("n_null_visit"))
+        parts.append(counted.select(
+            F.lit(dom.table).alias("table_name"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("n_missing", "n_other_person", "n_null_visit")]))
     return _union_all(parts)

@@ -221,6 +221,14 @@ class Cdm:
             return F.broadcast(df)
         return df
 
+    def small_if_counted(self, df: DataFrame, row_bytes: int) -> DataFrame:
+        """Broadcast ``df`` only if its counted rows of ``row_bytes`` fit the budget.
+
+        For frames derived from the vocabulary that can be many times its size
+        (the ancestor closure); otherwise the join is shuffled.
+        """
+        return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_MAX_BYTES else df
+
     # ----------------------------------------------------------------- report
     def load_report(self, warn: bool = True) -> DataFrame:
         """One row per expected table: present, n_rows (all rows), has_rows.
