@@ -599,6 +599,5 @@ def reference_sql() -> dict[str, str]:
         "measurements": DECODED_MEASUREMENTS,
         "devices": DECODED_DEVICES,
         "cohort_search_job": PERSONS_INCLUDED_NOT_EXCLUDED,
-        "load_cdm_from_database": ROWS_PER_REQUIRED_TABLE,
         "streaming_cohort_membership": PERSONS_WITH_ANY_MAPPED_CRITERION,
     }

@@ -11,9 +11,7 @@ from cohortlens.plans.reference_sql import reference_sql
 from conftest import duck_over, normalise
 
 SQL = reference_sql()
-# Runs whose reference lives beside them but which need more than the tables
-# (a database to stage into) are checked elsewhere.
-NAMES = sorted(n for n in SQL if hasattr(standard, n))
+NAMES = sorted(SQL)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -38,4 +36,4 @@ def test_run_equals_reference_sql(spark, folder, duck, name):
 
 
 def test_every_reference_names_a_run():
-    assert set(SQL) - set(NAMES) == {"load_cdm_from_database"}
+    assert all(hasattr(standard, n) for n in SQL)
