@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.criteria import Criteria
+from cohortlens.operators.people import earliest_death
+from cohortlens.operators.profiling import record_spans
 from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontology,
                                              search_concepts_direct, search_concepts_mapped)
 from cohortlens.schema import DOMAINS, Domain
@@ -188,6 +190,26 @@ def cohort_incidence_by_year(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
         F.count(F.lit(1)).alias("n_persons"))
 
 
+def cohort_follow_up(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
+    """Per person of a mapped or-search: index time, end of follow-up and its length.
+
+    The end of follow-up is the earlier of the day the person is last seen (in
+    visits or any record) and the earliest death date; follow_up_days counts
+    days from the index day to that end, null without an index time.  The
+    three inputs are aggregates by person_id, so they join on a shared
+    partitioning.
+    """
+    index = cohort_index_date(cdm, criteria).select("person_id", "index_datetime")
+    spans = record_spans(cdm).select("person_id", "last_seen")
+    out = (index.join(spans, "person_id", "left")
+           .join(earliest_death(cdm), "person_id", "left"))
+    end = F.least(F.to_date("last_seen"), F.col("death_date"))
+    return out.select(
+        "person_id", "index_datetime", "last_seen", "death_date",
+        end.alias("follow_up_end"),
+        F.datediff(end, F.to_date("index_datetime")).cast("int").alias("follow_up_days"))
+
+
 def cohort_overlap(cdm: Cdm, cohorts: dict[str, CriteriaLike]) -> DataFrame:
     """Pairwise overlap of named mapped or-cohorts.
 

@@ -101,8 +101,8 @@ PERSON_TIMES = [
 ]
 
 
-def person_record_span(cdm: Cdm) -> DataFrame:
-    """Per person: first and last time seen in visits or records, and row count."""
+def record_spans(cdm: Cdm) -> DataFrame:
+    """Per person_id found in visits or records: first and last time seen, and row count."""
     parts = []
     for table, cols in PERSON_TIMES:
         t = [F.col(c) for c in cols]
@@ -110,9 +110,14 @@ def person_record_span(cdm: Cdm) -> DataFrame:
         last = t[0] if len(t) == 1 else F.greatest(*t)
         parts.append(cdm.table(table).select("person_id", first.alias("_first"),
                                              last.alias("_last")))
-    spans = _union_all(parts).groupBy("person_id").agg(
+    return _union_all(parts).groupBy("person_id").agg(
         F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
         F.count(F.lit(1)).alias("n_rows"))
+
+
+def person_record_span(cdm: Cdm) -> DataFrame:
+    """Per person: first and last time seen in visits or records, and row count."""
+    spans = record_spans(cdm)
     people = cdm.table("person").select("person_id")
     return people.join(spans, "person_id", "left").select(
         "person_id", "first_seen", "last_seen",

@@ -306,6 +306,21 @@ FIRST_HIT_PER_PERSON = _q(_index, ("i_", _inc_pairs))
 NEW_PERSONS_PER_YEAR = _q(
     f"SELECT CAST(year(index_datetime) AS INTEGER) AS year, count(*) AS n_persons FROM "
     f"({_index}) i WHERE index_datetime IS NOT NULL GROUP BY 1", ("i_", _inc_pairs))
+_all_times = " UNION ALL ".join(
+    ["SELECT person_id, greatest(visit_start_datetime, visit_end_datetime) AS l "
+     "FROM visit_occurrence"]
+    + [f"SELECT person_id, {_d.start_column} FROM {_d.table}" for _d in DOMAINS])
+FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH = _q(
+    f"SELECT i.person_id, i.index_datetime, s.last_seen, dd.death_date, "
+    f"coalesce(least(CAST(s.last_seen AS DATE), dd.death_date), CAST(s.last_seen AS DATE), "
+    f"dd.death_date) AS follow_up_end, "
+    f"CAST(coalesce(least(CAST(s.last_seen AS DATE), dd.death_date), CAST(s.last_seen AS DATE), "
+    f"dd.death_date) - CAST(i.index_datetime AS DATE) AS INTEGER) AS follow_up_days "
+    f"FROM ({_index}) i "
+    f"LEFT JOIN (SELECT person_id, max(l) AS last_seen FROM ({_all_times}) t GROUP BY person_id) s "
+    f"ON s.person_id = i.person_id "
+    f"LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY person_id) dd "
+    f"ON dd.person_id = i.person_id", ("i_", _inc_pairs))
 
 _names = sorted(S.OVERLAP)
 _ov_ctes = list(BASE_CTES)
@@ -556,6 +571,7 @@ def reference_sql() -> dict[str, str]:
         "cohort_size_by_domain": PERSONS_AND_HITS_PER_DOMAIN,
         "cohort_index_date": FIRST_HIT_PER_PERSON,
         "cohort_incidence_by_year": NEW_PERSONS_PER_YEAR,
+        "cohort_follow_up": FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH,
         "cohort_overlap": PAIRWISE_COHORT_OVERLAP,
         "cohort_records_per_domain": COHORT_ROWS_PER_PERSON_AND_DOMAIN,
         "cohort_demographics_summary": COHORT_AGE_SUMMARY,

@@ -151,6 +151,10 @@ def cohort_incidence_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_incidence_by_year(_cdm(spark, folder), INCLUDE)
 
 
+def cohort_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort.cohort_follow_up(_cdm(spark, folder), INCLUDE)
+
+
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_overlap(_cdm(spark, folder), OVERLAP)
 
