@@ -10,6 +10,8 @@ from cohortlens.operators.records import PersonsLike, persons_frame, restrict
 from cohortlens.sources.cdm import Cdm
 
 UNKNOWN = "Unknown"
+# Broadcast size of one (person_id, death_date) row, hash-table share included.
+DEATH_ROW_BYTES = 32
 BREAKDOWN_VARIABLES = ["Status", "Gender", "Race", "Ethnicity"]
 
 
@@ -48,7 +50,8 @@ def demographics(cdm: Cdm, persons: PersonsLike = None, as_of_year: int | None =
         out = out.join(cdm.small(dictionary), F.col(col) == F.col(key), "left").drop(key)
         out = out.withColumn(label, F.when(F.col(col).isNull() | (F.col(col) == 0), F.lit(UNKNOWN))
                              .otherwise(F.coalesce(F.col(f"_{label}"), F.lit(UNKNOWN))))
-    out = out.join(earliest_death(cdm), "person_id", "left")
+    # One date per deceased person: broadcast when its counted size fits.
+    out = out.join(cdm.small_if_counted(earliest_death(cdm), DEATH_ROW_BYTES), "person_id", "left")
     out = out.withColumn("Status", F.when(F.col("death_date").isNull(), F.lit("Alive"))
                          .otherwise(F.lit("Deceased")))
     return out.select("person_id", "birth_datetime", "year_of_birth", "age", "Gender", "Race",

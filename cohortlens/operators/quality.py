@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import is_valid, record_date
-from cohortlens.operators.people import earliest_death
+from cohortlens.operators.people import DEATH_ROW_BYTES, earliest_death
 from cohortlens.runtime import committed_runs, new_run_path
 from cohortlens.schema import DOMAINS, REQUIRED_TABLES, TABLE_KEYS
 from cohortlens.sources.cdm import Cdm
@@ -60,9 +60,19 @@ def validate_cdm(cdm: Cdm, fail_on_duplicate_concepts: bool = True) -> DataFrame
 PERSON_TABLES = ["death", "visit_occurrence"] + [d.table for d in DOMAINS]
 
 
-def orphan_rows(cdm: Cdm, table: str) -> DataFrame:
+# Broadcast size of one person id, hash-table share included.
+PERSON_ID_BYTES = 24
+
+
+def known_persons(cdm: Cdm) -> DataFrame:
+    """The person ids of the person table, broadcast when their counted size fits."""
+    return cdm.small_if_counted(cdm.table("person").select("person_id"), PERSON_ID_BYTES)
+
+
+def orphan_rows(cdm: Cdm, table: str, persons: DataFrame | None = None) -> DataFrame:
     """Rows of ``table`` whose person_id matches no person, unchanged."""
-    return cdm.table(table).join(cdm.table("person").select("person_id"), "person_id", "left_anti")
+    persons = persons if persons is not None else known_persons(cdm)
+    return cdm.table(table).join(persons, "person_id", "left_anti")
 
 
 def orphan_person_records(cdm: Cdm, quarantine_path: str | None = None) -> DataFrame:
@@ -73,8 +83,9 @@ def orphan_person_records(cdm: Cdm, quarantine_path: str | None = None) -> DataF
     not exist yet.
     """
     parts = []
+    persons = known_persons(cdm)
     for table in PERSON_TABLES:
-        orphans = orphan_rows(cdm, table)
+        orphans = orphan_rows(cdm, table, persons)
         if quarantine_path:
             orphans.write.mode("errorifexists").parquet(f"{quarantine_path.rstrip('/')}/{table}")
         parts.append(orphans.agg(
@@ -95,10 +106,11 @@ def records_after_death(cdm: Cdm) -> DataFrame:
             record_date(dom.start_column, dom.date_fallback).alias("record_date"),
             "person_id")
         parts.append(rec)
-    # Deaths are few (one row per deceased person) and keyed by person; the
-    # join is on person_id, with the records filtered to those with a date.
+    # Deaths are few (one row per deceased person): broadcast when their
+    # counted size fits, so the record tables are not shuffled; otherwise a
+    # join on person_id with the records filtered to those with a date.
     recs = _union_all(parts).where(F.col("record_date").isNotNull())
-    joined = recs.join(deaths, "person_id")
+    joined = recs.join(cdm.small_if_counted(deaths, DEATH_ROW_BYTES), "person_id")
     return (joined.where(F.col("record_date") > F.col("death_date"))
             .select("table_name", "record_id", "record_date", "person_id", "death_date")
             .dropDuplicates(["table_name", "record_id", "record_date"]))

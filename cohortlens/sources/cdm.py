@@ -224,8 +224,11 @@ class Cdm:
     def small_if_counted(self, df: DataFrame, row_bytes: int) -> DataFrame:
         """Broadcast ``df`` only if its counted rows of ``row_bytes`` fit the budget.
 
-        For frames derived from the vocabulary that can be many times its size
-        (the ancestor closure); otherwise the join is shuffled.
+        For frames with no size bound known in advance: those derived from the
+        vocabulary that can be many times its size (the ancestor closure), and
+        per-person frames that grow with the data but are much smaller than the
+        record tables (one death date per deceased person, the person ids).
+        Otherwise the join is shuffled.
         """
         return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_MAX_BYTES else df
 
