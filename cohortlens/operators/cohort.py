@@ -21,7 +21,7 @@ from cohortlens.functions.criteria import Criteria
 from cohortlens.operators.people import earliest_death
 from cohortlens.operators.profiling import record_spans
 from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontology,
-                                             search_concepts_direct, search_concepts_mapped)
+                                             search_concept_rows, search_concepts_direct)
 from cohortlens.schema import DOMAINS, Domain
 from cohortlens.sources.cdm import Cdm
 
@@ -61,7 +61,7 @@ def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
     crit = Criteria.of(criteria, strategy or "mapped")
     strategy = strategy or crit.strategy
     if strategy == "mapped":
-        cs = search_concepts_mapped(cdm, crit)
+        cs = search_concept_rows(cdm, crit)
         if by_criterion:
             cs = cs.where(F.col("criterion_domain") == F.col("domain_id"))
     else:
@@ -155,7 +155,7 @@ def concept_counts(cdm: Cdm, criteria: CriteriaLike, strategy: str = "mapped") -
 def mapped_concepts_with_counts(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     """Every concept of the mapped search set with its attributes and person count."""
     crit = Criteria.of(criteria, "mapped")
-    concepts = search_concepts_mapped(cdm, crit).select("concept_id").distinct()
+    concepts = search_concept_rows(cdm, crit).select("concept_id").distinct()
     attrs = concepts.join(cdm.small(ontology(cdm)), "concept_id")
     counts = concept_counts(cdm, crit, "mapped")
     return attrs.join(counts.drop("domain_id"), "concept_id", "left").select(

@@ -68,7 +68,18 @@ def data_types(cdm: Cdm) -> DataFrame:
 
 
 def criteria_frame(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
-    return Criteria.of(criteria).to_frame(cdm.spark)
+    """The criteria pairs as a small frame, made once per pair list and Cdm.
+
+    Every use of the same pairs in a plan then reads the same relation, so
+    Spark shares the exchanges (broadcasts) built on it instead of repeating
+    them.
+    """
+    pairs = Criteria.of(criteria).pairs
+    key = ("criteria", pairs)
+    frame = cdm.memo.get(key)
+    if frame is None:
+        frame = cdm.memo[key] = Criteria.of(criteria).to_frame(cdm.spark)
+    return frame
 
 
 def map_criteria(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
@@ -113,7 +124,8 @@ def _seeds(cdm: Cdm, criteria: CriteriaLike, valid_targets: bool) -> DataFrame:
     if valid_targets:
         syn = syn.join(ontology(cdm).select(F.col("concept_id").alias("seed")), "seed", "left_semi")
     via = F.broadcast(mapped.withColumnRenamed("seed", "concept_id_1")).join(syn, "concept_id_1")
-    return mapped.unionByName(via.drop("concept_id_1")).distinct()
+    # Repeats are left in: every user de-duplicates once, at its end.
+    return mapped.unionByName(via.drop("concept_id_1"))
 
 
 def expand_descendants(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
@@ -152,23 +164,32 @@ def standard_vocabulary_filter(domain_col: str = "domain_id",
     return reduce(lambda a, b: a | b, per_domain)
 
 
-def search_concepts_mapped(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
-    """Searchable standard concepts per criterion, through synonyms and descendants.
+def search_concept_rows(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
+    """The rows of :func:`search_concepts_mapped`, with repeats.
 
-    Rows: (vocabularies, codes, criterion_domain, domain_id, concept_id), one per
-    criterion, mapped-concept domain and reached concept.  ``domain_id`` is the
-    reached concept's own domain, which decides the table it is searched in.
+    For callers that keep only some of the columns and de-duplicate those
+    once themselves.
     """
     seeds = _seeds(cdm, criteria, valid_targets=True)
     anc = cdm.table("concept_ancestor").select(
         F.col("ancestor_concept_id").alias("seed"), F.col("descendant_concept_id").alias("concept_id"))
     below = anc.join(cdm.small(seeds), "seed").drop("seed")
-    reached = seeds.withColumnRenamed("seed", "concept_id").unionByName(below).distinct()
+    reached = seeds.withColumnRenamed("seed", "concept_id").unionByName(below)
     attrs = ontology(cdm).where(standard_vocabulary_filter()).select("concept_id", "domain_id")
     return reached.join(cdm.small(attrs), "concept_id").select(
         "vocabularies", "codes", "criterion_domain", "domain_id", "concept_id")
 
 
+def search_concepts_mapped(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
+    """Searchable standard concepts per criterion, through synonyms and descendants.
+
+    Rows: (vocabularies, codes, criterion_domain, domain_id, concept_id), one per
+    criterion, mapped-concept domain and reached concept.  ``domain_id`` is the
+    reached concept's own domain, which decides the table it is searched in.
+    """
+    return search_concept_rows(cdm, criteria).distinct()
+
+
 def search_concepts_direct(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     """Mapped criteria concepts of the six domains, each routed to its own domain."""
     return (map_criteria(cdm, criteria)

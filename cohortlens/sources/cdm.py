@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.schema import REQUIRED_TABLES, TABLE_COLUMNS, TABLE_KEYS
+from cohortlens.schema import REQUIRED_TABLES, TABLE_COLUMNS, TABLE_KEYS, ddl
 
 LOAD_REPORT_DDL = "table_name string, present boolean, n_rows bigint, has_rows boolean"
 
@@ -62,6 +62,8 @@ class Cdm:
         # or None when the table is absent.  Resolved on first use.
         self._loaders = dict(loaders or {})
         self._concept_size: tuple[int, int] | None = None
+        # Small frames built once per Cdm (criteria pairs), keyed by their content.
+        self.memo: dict = {}
 
     def _resolve(self, name: str) -> None:
         loader = self._loaders.pop(name, None)
@@ -82,18 +84,24 @@ class Cdm:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str,
-                     tables: Iterable[str] = REQUIRED_TABLES) -> "Cdm":
+                     tables: Iterable[str] = REQUIRED_TABLES, infer_schema: bool = False) -> "Cdm":
         """Read ``<path>/<table>.parquet`` (or ``<path>/<table>``) for each table.
 
-        Each table is located and its schema read when it is first used.
+        Each table is located when it is first used.  By default it is read
+        with its declared schema, which spares the footer-reading job Spark
+        runs to infer a schema; columns are matched without regard to case,
+        absent ones read as nulls, and narrower numeric types in the files are
+        widened on read.  ``infer_schema`` reads the files' own schema instead
+        and casts it, for files holding other types.
         """
         base = path.rstrip("/")
 
         def loader(name: str) -> Callable[[], DataFrame | None]:
             def load() -> DataFrame | None:
+                reader = spark.read if infer_schema else spark.read.schema(ddl(name))
                 for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
                     try:
-                        return conform(spark.read.parquet(candidate), name)
+                        return conform(reader.parquet(candidate), name)
                     except AnalysisException:
                         continue
                 return None

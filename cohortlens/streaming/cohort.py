@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions.criteria import Criteria
-from cohortlens.operators.vocabulary import CriteriaLike, search_concepts_mapped
+from cohortlens.operators.vocabulary import CriteriaLike, search_concept_rows
 from cohortlens.runtime import is_directory, lineage_dir, list_children, path_exists
 from cohortlens.schema import DOMAIN_BY_NAME, DOMAINS, TABLE_COLUMNS
 from cohortlens.sources.cdm import Cdm
@@ -79,7 +79,7 @@ def cohort_membership_stream(cdm: Cdm, location: str, criteria: CriteriaLike, ou
     crit = Criteria.of(criteria, "mapped", "or")
     # The concept set is computed once and kept in the checkpoint folder, so
     # micro-batches join to stored rows instead of re-deriving the expansion.
-    concepts = (search_concepts_mapped(cdm, crit)
+    concepts = (search_concept_rows(cdm, crit)
                 .select("domain_id", F.col("concept_id").alias("_match")).distinct().checkpoint())
     parts = [
         table_stream(spark, location, dom.table, ["person_id", dom.concept_column],
