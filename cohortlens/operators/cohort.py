@@ -36,11 +36,10 @@ def _empty(cdm: Cdm, ddl: str) -> DataFrame:
     return cdm.spark.createDataFrame([], ddl)
 
 
-def _n_mapped_pairs(cdm: Cdm, criteria: Criteria) -> int:
-    """Distinct criteria pairs that map to a valid concept (a tiny count)."""
-    if not criteria.pairs:
-        return 0
-    return map_criteria(cdm, criteria).select("vocabularies", "codes").distinct().count()
+def _n_mapped_pairs(cdm: Cdm, criteria: Criteria) -> DataFrame:
+    """One row, ``_n``: the distinct criteria pairs that map to a valid concept."""
+    return (map_criteria(cdm, criteria).select("vocabularies", "codes").distinct()
+            .agg(F.count(F.lit(1)).alias("_n")))
 
 
 def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
@@ -97,13 +96,16 @@ def find_patients_side(cdm: Cdm, criteria: Criteria) -> DataFrame:
     """
     if criteria.rule == "or":
         return hits(cdm, criteria).select("person_id").distinct()
-    n = _n_mapped_pairs(cdm, criteria)
-    if n == 0:
+    if not criteria.pairs:
         return _empty(cdm, PERSON_DDL)
     met = (hits(cdm, criteria, by_criterion=True)
-           .select("person_id", "vocabularies", "codes").distinct())
-    return (met.groupBy("person_id").agg(F.count(F.lit(1)).alias("_met"))
-            .where(F.col("_met") == F.lit(n)).select("person_id"))
+           .select("person_id", "vocabularies", "codes").distinct()
+           .groupBy("person_id").agg(F.count(F.lit(1)).alias("_met")))
+    # A person meets every pair when the count of pairs met equals the count
+    # of mapped pairs, a one-row frame joined on that equality.  When no pair
+    # maps, no person has met one, so the result is empty.
+    n = F.broadcast(_n_mapped_pairs(cdm, criteria))
+    return met.join(n, met["_met"] == n["_n"]).select("person_id")
 
 
 def find_patients(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None = None,
