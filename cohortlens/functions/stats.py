@@ -5,8 +5,9 @@ aggregation buffer, which is unbounded for a group holding a large share of
 the rows (one lab test can hold a tenth of all measurements).  The exact
 median here first brackets the middle ranks with ``percentile_approx`` (a
 mergeable sketch, combined map-side), then ranks only the values inside the
-bracket.  The bracket holds about ``10 / accuracy`` of a group's values, so
-the final per-group sort stays small while the answer stays exact.
+bracket.  The bracket holds about ``10 / accuracy`` of a group's values, and
+values repeated inside it are counted once per distinct value, so the final
+per-group sort stays small while the answer stays exact.
 """
 
 from __future__ import annotations
@@ -54,17 +55,28 @@ def exact_median(df: DataFrame, keys: list[str], value: str,
 
     below = joined.groupBy(*keys).agg(
         F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"))
-    cands = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    # Values inside the bracket are counted per distinct value first
+    # (combined map-side), so a value repeated across a large share of the
+    # group is one row; ranks are then running totals of those counts.
+    cands = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+             .groupBy(*keys, "_v", "_n").agg(F.count(F.lit(1)).alias("_c")))
     c = cands.alias("c")
     bl = below.alias("bl")
     cands = c.join(bl, _null_safe_on(c, bl, keys)).select(
-        *[F.col(f"c.{k}").alias(k) for k in keys], "_v", "_n", "_below")
+        *[F.col(f"c.{k}").alias(k) for k in keys], "_v", "_n", "_c", "_below")
     order = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-    ranked = cands.withColumn("_rank", F.row_number().over(order) + F.col("_below"))
+    upto = F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = cands.withColumn("_last", upto + F.col("_below"))
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
-    medians = ranked.where((F.col("_rank") == k1) | (F.col("_rank") == k2)).groupBy(*keys).agg(
-        F.avg("_v").alias(name))
+    first = F.col("_last") - F.col("_c") + 1
+
+    def covers(k: Column) -> Column:
+        return (first <= k) & (k <= F.col("_last"))
+
+    medians = ranked.groupBy(*keys).agg(
+        ((F.max(F.when(covers(k1), F.col("_v"))) + F.max(F.when(covers(k2), F.col("_v")))) / 2)
+        .alias(name))
 
     s = stats.alias("s")
     m = medians.alias("m")

@@ -33,6 +33,8 @@ def test_exact_median_equals_brute_force_with_a_hot_group(spark):
     rows += [("odd", 3.0), ("odd", -1.0), ("odd", 8.0)]
     rows += [("nulls", None), ("nulls", None)]                               # no value: null median
     rows += [(None, 5.0), (None, 7.0)]                                       # a null key is a group
+    rows += [("tie", 9_999_999.0)] * 5_000 + [("tie", 1.0), ("tie", 2.0)]     # median inside a tie
+    rows += [("split", 1.0)] * 3 + [("split", 2.0)] * 3                      # middle pair differs
     df = spark.createDataFrame(rows, "k string, v double")
     # A coarse sketch makes the bracket wide, so the ranking step does real work.
     got = {r.k: r.median for r in exact_median(df, ["k"], "v", accuracy=50).collect()}
