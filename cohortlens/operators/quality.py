@@ -87,7 +87,10 @@ def orphan_person_records(cdm: Cdm, quarantine_path: str | None = None) -> DataF
     for table in PERSON_TABLES:
         orphans = orphan_rows(cdm, table, persons)
         if quarantine_path:
-            orphans.write.mode("errorifexists").parquet(f"{quarantine_path.rstrip('/')}/{table}")
+            target = f"{quarantine_path.rstrip('/')}/{table}"
+            orphans.write.mode("errorifexists").parquet(target)
+            # Counted from the written table, so the anti-join runs once.
+            orphans = cdm.spark.read.parquet(target)
         parts.append(orphans.agg(
             F.count(F.lit(1)).alias("n_orphan_rows"),
             F.countDistinct("person_id").alias("n_orphan_persons"))
