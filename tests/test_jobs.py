@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import records, vocabulary
 from cohortlens.plans import jobs
-from tiny import tiny_cdm
+from cohortlens.sources.cdm import Cdm
+from tiny import CONDITIONS, tiny_cdm
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,15 @@ def test_extraction_resumes_after_a_stop(cdm, spark, tmp_path, monkeypatch):
                       "procedures": 0, "medications": 2, "measurements": 1, "devices": 0}
     empty = jobs.extracted(spark, out, "procedures")
     assert empty.columns == records.procedures(cdm, persons).columns
+
+
+def test_tables_from_the_catalog(cdm, spark):
+    cdm.register_views()
+    again = Cdm.from_catalog(spark)
+    assert again.present == cdm.present
+    for name in cdm.present:
+        assert again.table(name).schema == cdm.table(name).schema
+        assert again.table(name).count() == cdm.table(name).count()
+    report = {r.table_name: (r.present, r.n_rows) for r in again.load_report(warn=False).collect()}
+    assert report["device_exposure"] == (True, 0)
+    assert report["condition_occurrence"] == (True, len(CONDITIONS))
