@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators.people import earliest_death
-from cohortlens.operators.profiling import record_spans
+from cohortlens.operators.profiling import record_concepts, record_spans
 from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontology,
                                              search_concept_rows, search_concepts_direct)
 from cohortlens.schema import DOMAINS, Domain
@@ -212,6 +212,35 @@ def cohort_follow_up(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
         F.datediff(end, F.to_date("index_datetime")).cast("int").alias("follow_up_days"))
 
 
+def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
+    """Standard concepts recorded for a cohort, against the whole population.
+
+    Per (table domain, standard concept other than 0) that at least one
+    cohort person has: distinct cohort persons and distinct persons overall
+    with a record of it, each as a share of its population (the cohort's
+    distinct persons; the person table's distinct persons), and the ratio of
+    the two shares (enrichment).  Records are reduced to distinct (domain,
+    concept, person) rows before anything else, so a hot concept or a busy
+    person costs one row per pair; the denominators are scalar subqueries.
+    """
+    members = persons.select("person_id").distinct()
+    c = F.col("concept_id")
+    pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0))
+             .select("domain_id", "concept_id", "person_id").distinct())
+    flagged = pairs.join(members.withColumn("_in", F.lit(1)), "person_id", "left")
+    counts = flagged.groupBy("domain_id", "concept_id").agg(
+        F.count(F.col("_in")).alias("n_cohort_persons"),
+        F.count(F.lit(1)).alias("n_persons")).where(F.col("n_cohort_persons") > 0)
+    cohort_size = members.agg(F.count(F.lit(1))).scalar()
+    population = cdm.table("person").agg(F.countDistinct("person_id")).scalar()
+    share_in = F.col("n_cohort_persons") / cohort_size
+    share_all = F.col("n_persons") / population
+    return counts.select(
+        "domain_id", "concept_id", "n_cohort_persons", "n_persons",
+        share_in.alias("cohort_proportion"), share_all.alias("population_proportion"),
+        (share_in / share_all).alias("enrichment"))
+
+
 def cohort_overlap(cdm: Cdm, cohorts: dict[str, CriteriaLike]) -> DataFrame:
     """Pairwise overlap of named mapped or-cohorts.
 

@@ -322,6 +322,18 @@ FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH = _q(
     f"LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY person_id) dd "
     f"ON dd.person_id = i.person_id", ("i_", _inc_pairs))
 
+_concept_pairs = _records(where="{c} IS NOT NULL AND {c} <> 0")
+COHORT_CONCEPTS_AGAINST_POPULATION = _with(_cohort_ctes(), (
+    f"SELECT domain_id, concept_id, n_cohort_persons, n_persons, "
+    f"n_cohort_persons / (SELECT count(DISTINCT person_id) FROM cohort) AS cohort_proportion, "
+    f"n_persons / (SELECT count(DISTINCT person_id) FROM person) AS population_proportion, "
+    f"(n_cohort_persons / (SELECT count(DISTINCT person_id) FROM cohort)) / "
+    f"(n_persons / (SELECT count(DISTINCT person_id) FROM person)) AS enrichment "
+    f"FROM (SELECT domain_id, concept_id, count(DISTINCT CASE WHEN person_id IN "
+    f"(SELECT person_id FROM cohort) THEN person_id END) AS n_cohort_persons, "
+    f"count(DISTINCT person_id) AS n_persons FROM ({_concept_pairs}) r "
+    f"GROUP BY domain_id, concept_id) c WHERE n_cohort_persons > 0"))
+
 _names = sorted(S.OVERLAP)
 _ov_ctes = list(BASE_CTES)
 _members = []
@@ -572,6 +584,7 @@ def reference_sql() -> dict[str, str]:
         "cohort_index_date": FIRST_HIT_PER_PERSON,
         "cohort_incidence_by_year": NEW_PERSONS_PER_YEAR,
         "cohort_follow_up": FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH,
+        "cohort_characterization": COHORT_CONCEPTS_AGAINST_POPULATION,
         "cohort_overlap": PAIRWISE_COHORT_OVERLAP,
         "cohort_records_per_domain": COHORT_ROWS_PER_PERSON_AND_DOMAIN,
         "cohort_demographics_summary": COHORT_AGE_SUMMARY,

@@ -155,6 +155,11 @@ def cohort_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_follow_up(_cdm(spark, folder), INCLUDE)
 
 
+def cohort_characterization(spark: SparkSession, folder: str) -> DataFrame:
+    cdm = _cdm(spark, folder)
+    return cohort.cohort_characterization(cdm, _cohort(cdm))
+
+
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_overlap(_cdm(spark, folder), OVERLAP)
 
