@@ -22,6 +22,7 @@ from cohortlens.operators.people import earliest_death
 from cohortlens.operators.profiling import record_concepts, record_spans
 from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontology,
                                              search_concept_rows, search_concepts_direct)
+from cohortlens.runtime import lineage_dir
 from cohortlens.schema import DOMAINS, Domain
 from cohortlens.sources.cdm import Cdm
 
@@ -222,8 +223,12 @@ def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
     the two shares (enrichment).  Records are reduced to distinct (domain,
     concept, person) rows before anything else, so a hot concept or a busy
     person costs one row per pair; the denominators are scalar subqueries.
+    The cohort's person ids are written once to the shared checkpoint folder
+    (this runs the cohort search), so the join and the cohort size read them
+    instead of searching twice.
     """
-    members = persons.select("person_id").distinct()
+    lineage_dir(cdm.spark)
+    members = persons.select("person_id").distinct().checkpoint()
     c = F.col("concept_id")
     pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0))
              .select("domain_id", "concept_id", "person_id").distinct())
