@@ -84,3 +84,22 @@ def test_tables_from_the_catalog(cdm, spark):
     report = {r.table_name: (r.present, r.n_rows) for r in again.load_report(warn=False).collect()}
     assert report["device_exposure"] == (True, 0)
     assert report["condition_occurrence"] == (True, len(CONDITIONS))
+
+
+def test_declared_schema_widens_and_matches_names(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up rows, stored with narrower types and upper-case names.
+    pq.write_table(pa.table({
+        "PERSON_ID": pa.array([1, 2], pa.int32()),
+        "Gender_Concept_Id": pa.array([10, 0], pa.int32()),
+        "year_of_birth": pa.array([1950, 1960], pa.int16()),
+        "person_source_value": ["a", "b"],
+    }), str(tmp_path / "person.parquet"))
+    got = Cdm.from_parquet(spark, str(tmp_path), ["person"]).table("person")
+    inferred = Cdm.from_parquet(spark, str(tmp_path), ["person"], infer_schema=True).table("person")
+    assert got.schema == inferred.schema
+    rows = sorted(got.select("person_id", "gender_concept_id", "year_of_birth",
+                             "race_concept_id").collect())
+    assert [tuple(r) for r in rows] == [(1, 10, 1950, None), (2, 0, 1960, None)]
