@@ -1,12 +1,14 @@
 """Cohort search: persons meeting inclusion and not exclusion criteria.
 
-Plan shape, whatever the criteria: the expanded concept set (bounded by the
-vocabulary) is broadcast to a scan of each record table that reads only
-``person_id`` and the concept columns, so the record tables are never
-shuffled by concept (one lab concept can hold a tenth of all rows).  The only
-shuffle is on ``person_id``, after map-side de-duplication: one for an
-*or* search, one for an *and* search (relational division by counting the
-distinct criteria a person meets), and one for the exclusion anti-join.
+Plan shape, whatever the criteria: the expanded concept sets of all sides of
+a definition (inclusion, exclusion, or several cohorts; bounded by the
+vocabulary) are tagged by side and broadcast together to one scan of each
+record table that reads only ``person_id`` and the concept columns, so the
+record tables are read once and never shuffled by concept (one lab concept
+can hold a tenth of all rows).  The only shuffle is one aggregation by
+``person_id``, combined map-side, that decides every side for every person:
+a hit for an *or* side, the count of distinct criteria met for an *and*
+side (relational division against the count of mapped pairs).
 """
 
 from __future__ import annotations
@@ -43,70 +45,139 @@ def _n_mapped_pairs(cdm: Cdm, criteria: Criteria) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")))
 
 
-def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
-         by_criterion: bool = False, extra: Iterable[str] = ()) -> DataFrame:
-    """Record rows that hit the criteria, across the six record tables.
+def _side_concepts(cdm: Cdm, side: int, crit: Criteria) -> DataFrame:
+    """What one side looks for: (_side, domain_id, _kind, _match, vocabularies, codes).
 
-    Columns: domain_id (of the table), person_id, concept_id (the record's
-    ``<p>_concept_id``), start (the record's start time), plus
-    (vocabularies, codes) when ``by_criterion``.  A record hits under
-    'mapped' when its ``<p>_concept_id`` is in the expanded set of the table's
-    domain (cross-domain reach included), and under 'direct' when its
-    ``<p>_source_concept_id`` is a mapped criteria concept of the table's
-    domain.  With ``by_criterion`` each mapped hit is counted only in the
-    table of the criterion's own domain, as the *and* rule requires.  Rows are
-    repeated as they occur (one per record and criterion when
-    ``by_criterion``).
+    ``_kind`` says which record column is matched ('mapped': the standard
+    concept, 'direct': the recorded source concept).  For an *and* side
+    each row keeps its criterion, and a mapped criterion reaches only the
+    table of its own domain; for an *or* side the criterion is null.
     """
-    crit = Criteria.of(criteria, strategy or "mapped")
-    strategy = strategy or crit.strategy
-    if strategy == "mapped":
+    if crit.strategy == "mapped":
         cs = search_concept_rows(cdm, crit)
-        if by_criterion:
+        if crit.rule == "and":
             cs = cs.where(F.col("criterion_domain") == F.col("domain_id"))
     else:
         cs = search_concepts_direct(cdm, crit)
-    keep = ["vocabularies", "codes"] if by_criterion else []
-    wanted = cs.select("domain_id", F.col("concept_id").alias("_match"), *keep).distinct()
-    # The six narrow scans are unioned first and joined once to the concept
-    # set, so the set is computed and broadcast once for all tables.
+    if crit.rule == "and":
+        keep = [F.col("vocabularies"), F.col("codes")]
+    else:
+        keep = [F.lit(None).cast("string").alias("vocabularies"),
+                F.lit(None).cast("string").alias("codes")]
+    return cs.select(F.lit(side).alias("_side"), "domain_id", F.lit(crit.strategy).alias("_kind"),
+                     F.col("concept_id").alias("_match"), *keep)
+
+
+def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> DataFrame:
+    """Record rows hitting any of several criteria sides, in one scan of each record table.
+
+    Columns: _side (position in ``sides``), domain_id (of the table),
+    person_id, concept_id (the record's ``<p>_concept_id``), start (the
+    record's start time), vocabularies and codes (the criterion met, for an
+    *and* side; null otherwise), plus ``extra`` record columns.  A record
+    hits a mapped side when its ``<p>_concept_id`` is in the side's expanded
+    set for the table's domain (cross-domain reach included), and a direct
+    side when its ``<p>_source_concept_id`` is a mapped criteria concept of
+    the table's domain.  Rows repeat as records do, once per side and
+    criterion met.
+
+    The concept sets of all sides (bounded by the vocabulary) are unioned and
+    broadcast once; the six narrow scans are unioned and joined once to them,
+    so however many sides there are, each record table is read once and never
+    shuffled by concept.
+    """
+    extra = list(extra)
+    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)]).distinct()
+    kinds = sorted({c.strategy for c in sides})
     parts = []
     for dom in DOMAINS:
-        match_col = dom.concept_column if strategy == "mapped" else dom.source_concept_column
+        column = {"mapped": dom.concept_column, "direct": dom.source_concept_column}
         parts.append(cdm.table(dom.table).select(
-            F.lit(dom.name).alias("domain_id"),
-            "person_id",
-            F.col(match_col).alias("_match"),
+            F.lit(dom.name).alias("domain_id"), "person_id",
             F.col(dom.concept_column).alias("concept_id"),
-            F.col(dom.start_column).alias("start"),
-            *list(extra),
-        ).where(F.col("_match").isNotNull()))
+            F.col(dom.start_column).alias("start"), *extra,
+            *[F.col(column[k]).alias(f"_m_{k}") for k in kinds]))
     records = _union_all(parts)
-    # Rows of the set: a domain name, a concept id and, per criterion, its
-    # vocabulary and code.
-    row_bytes = 128 if by_criterion else 48
-    return records.join(cdm.small(wanted, row_bytes), ["domain_id", "_match"]).select(
+    base = ["domain_id", "person_id", "concept_id", "start", *extra]
+    if len(kinds) == 1:
+        records = records.select(*base, F.lit(kinds[0]).alias("_kind"),
+                                 F.col(f"_m_{kinds[0]}").alias("_match"))
+    else:
+        # Both strategies in play: each record is offered once per strategy.
+        pairs = F.array(*[F.struct(F.lit(k).alias("_kind"), F.col(f"_m_{k}").alias("_match"))
+                          for k in kinds])
+        records = records.select(*base, F.explode(pairs).alias("_km")).select(
+            *base, "_km._kind", "_km._match")
+    records = records.where(F.col("_match").isNotNull())
+    # A set row: a side, a domain name, a kind, a concept id and a criterion.
+    return records.join(cdm.small(wanted, 128), ["domain_id", "_kind", "_match"]).select(
+        "_side", "domain_id", "person_id", "concept_id", "start", "vocabularies", "codes", *extra)
+
+
+def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
+         by_criterion: bool = False, extra: Iterable[str] = ()) -> DataFrame:
+    """Record rows that hit the criteria, across the six record tables.
+
+    Columns: domain_id (of the table), person_id, concept_id (the record's
+    ``<p>_concept_id``), start (the record's start time), plus
+    (vocabularies, codes) when ``by_criterion``, where each mapped hit counts
+    only in the table of the criterion's own domain, as the *and* rule
+    requires.  See :func:`side_hits` for the matching rules.
+    """
+    crit = Criteria.of(criteria, strategy or "mapped")
+    side = Criteria(crit.pairs, strategy or crit.strategy, "and" if by_criterion else "or")
+    keep = ["vocabularies", "codes"] if by_criterion else []
+    return side_hits(cdm, [side], extra).select(
         "domain_id", "person_id", "concept_id", "start", *keep, *list(extra))
 
 
+def membership(cdm: Cdm, sides: list[Criteria]) -> DataFrame:
+    """Per person with a hit on any side: whether the person meets each side.
+
+    Columns: person_id, then one boolean ``met_<i>`` per side.  An *or* side
+    is met by one hit; an *and* side when the distinct criteria met equal the
+    distinct mapped pairs of the side (never when none maps).  All sides come
+    from one pass over the records and one aggregation by person_id, combined
+    map-side, so a person with a huge share of the records costs one partial
+    row per task.
+    """
+    h = side_hits(cdm, sides)
+    aggs = []
+    for i, crit in enumerate(sides):
+        on_side = F.col("_side") == F.lit(i)
+        if crit.rule == "or":
+            aggs.append(F.bool_or(on_side).alias(f"_hit{i}"))
+        else:
+            aggs.append(F.count_distinct(F.when(on_side, F.struct("vocabularies", "codes")))
+                        .alias(f"_hit{i}"))
+    per = h.groupBy("person_id").agg(*aggs)
+    met = []
+    for i, crit in enumerate(sides):
+        if crit.rule == "or":
+            met.append(F.col(f"_hit{i}").alias(f"met_{i}"))
+        else:
+            n = _n_mapped_pairs(cdm, crit).scalar()
+            met.append(((n > 0) & (F.col(f"_hit{i}") == n)).alias(f"met_{i}"))
+    return per.select("person_id", *met)
+
+
 def find_patients_side(cdm: Cdm, criteria: Criteria) -> DataFrame:
     """Distinct persons meeting one side of a cohort definition.
 
     When no pair maps the concept set is empty, and adaptive execution
     replaces the join with an empty relation before any record is read.
     """
-    if criteria.rule == "or":
-        return hits(cdm, criteria).select("person_id").distinct()
     if not criteria.pairs:
         return _empty(cdm, PERSON_DDL)
-    met = (hits(cdm, criteria, by_criterion=True)
-           .select("person_id", "vocabularies", "codes").distinct()
-           .groupBy("person_id").agg(F.count(F.lit(1)).alias("_met")))
-    # A person meets every pair when the count of pairs met equals the count
-    # of mapped pairs, a one-row frame joined on that equality.  When no pair
-    # maps, no person has met one, so the result is empty.
-    n = F.broadcast(_n_mapped_pairs(cdm, criteria))
-    return met.join(n, met["_met"] == n["_n"]).select("person_id")
+    return membership(cdm, [criteria]).where("met_0").select("person_id")
+
+
+def _sides(include: CriteriaLike, exclude: CriteriaLike | None, strategy: str,
+           rule: str) -> list[Criteria]:
+    sides = [Criteria.of(include, strategy, rule)]
+    if exclude is not None:
+        sides.append(Criteria.of(exclude, strategy, rule))
+    return sides
 
 
 def find_patients(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None = None,
@@ -117,32 +188,26 @@ def find_patients(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None
     pairs use ``strategy`` and ``rule``).  Pairs that name no valid concept
     are ignored; when no inclusion pair maps, nothing is searched and the
     result is empty; when no exclusion pair maps, exclusion removes no one.
+    Both sides are decided in one pass over the records (:func:`membership`).
     """
-    inc = Criteria.of(include, strategy, rule)
-    result = find_patients_side(cdm, inc)
-    if exclude is not None:
-        exc = Criteria.of(exclude, strategy, rule)
-        result = result.join(find_patients_side(cdm, exc), "person_id", "left_anti")
-    return result
+    sides = _sides(include, exclude, strategy, rule)
+    if not sides[0].pairs:
+        return _empty(cdm, PERSON_DDL)
+    keep = F.col("met_0")
+    if len(sides) > 1:
+        keep = keep & ~F.col("met_1")
+    return membership(cdm, sides).where(keep).select("person_id")
 
 
 def search_outcome(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None = None,
                    strategy: str = "mapped", rule: str = "or") -> DataFrame:
-    """One row: included, excluded, overlap and final person counts."""
-    inc = find_patients_side(cdm, Criteria.of(include, strategy, rule)).withColumn("_a", F.lit(1))
-    if exclude is not None:
-        exc = find_patients_side(cdm, Criteria.of(exclude, strategy, rule))
-    else:
-        exc = _empty(cdm, PERSON_DDL)
-    exc = exc.withColumn("_b", F.lit(1))
-    both = inc.join(exc, "person_id", "full_outer")
-    a = F.coalesce(F.col("_a"), F.lit(0))
-    b = F.coalesce(F.col("_b"), F.lit(0))
-    out = both.agg(
-        F.sum(a).cast("bigint").alias("included"),
-        F.sum(b).cast("bigint").alias("excluded"),
-        F.sum(a * b).cast("bigint").alias("overlap"),
-    )
+    """One row: included, excluded, overlap and final person counts, from one pass."""
+    sides = _sides(include, exclude, strategy, rule)
+    m = membership(cdm, sides)
+    a = F.col("met_0").cast("bigint")
+    b = F.col("met_1").cast("bigint") if len(sides) > 1 else F.lit(0).cast("bigint")
+    out = m.agg(F.sum(a).alias("included"), F.sum(b).alias("excluded"),
+                F.sum(a * b).alias("overlap"))
     out = out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                        for c in ["included", "excluded", "overlap"]])
     return out.withColumn("final", F.col("included") - F.col("overlap"))
@@ -249,22 +314,23 @@ def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
 def cohort_overlap(cdm: Cdm, cohorts: dict[str, CriteriaLike]) -> DataFrame:
     """Pairwise overlap of named mapped or-cohorts.
 
-    One shuffle on person_id builds a membership bit mask per person; the
-    masks are then counted (at most 2^k distinct masks for k cohorts), and
-    pair sizes are read off the mask counts, so no per-person pairs are made.
+    One pass over the records decides every cohort for every person
+    (:func:`membership`); each person's cohorts become a bit mask, the masks
+    are counted (at most 2^k distinct masks for k cohorts), and pair sizes are
+    read off the mask counts, so no per-person pairs are made.
     """
     names = sorted(cohorts)
     if len(names) < 2:
         raise ValueError("cohort_overlap needs two or more named criteria sets")
     if len(names) > 62:
         raise ValueError("cohort_overlap supports up to 62 cohorts")
-    members = _union_all([
-        find_patients_side(cdm, Criteria.of(cohorts[name], "mapped", "or"))
-        .select("person_id", F.lit(1 << i).cast("bigint").alias("_bit"))
-        for i, name in enumerate(names)
-    ])
-    masks = (members.groupBy("person_id").agg(F.bit_or("_bit").alias("_mask"))
-             .groupBy("_mask").agg(F.count(F.lit(1)).alias("_n")))
+    sides = [Criteria.of(cohorts[name], "mapped", "or") for name in names]
+    m = membership(cdm, sides)
+    bits = reduce(lambda x, y: x + y, [
+        F.when(F.col(f"met_{i}"), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+        for i in range(len(names))])
+    masks = m.select(bits.alias("_mask")).where(F.col("_mask") != 0).groupBy("_mask").agg(
+        F.count(F.lit(1)).alias("_n"))
     pairs = [(a, b, 1 << i, 1 << j) for i, a in enumerate(names) for j, b in enumerate(names)
              if i < j]
     pair_col = F.array(*[

@@ -109,38 +109,27 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
     spark.createDataFrame([(json.dumps(query),)], "query string").coalesce(1).write.mode(
         "errorifexists").text(f"{folder}/query.json")
 
-    inc_persons = cohort.find_patients_side(cdm, include).persist(StorageLevel.MEMORY_AND_DISK)
-    sides = [("inclusion", include, inc_persons)]
-    exc_persons = None
-    if exclude is not None:
-        exc_persons = cohort.find_patients_side(cdm, exclude).persist(StorageLevel.MEMORY_AND_DISK)
-        sides.append(("exclusion", exclude, exc_persons))
+    # Both sides are decided in one pass over the records and kept for the
+    # five outputs below (recomputed from the records if a block is lost).
+    sides = [include] + ([exclude] if exclude is not None else [])
+    members = cohort.membership(cdm, sides).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for side, crit, _ in sides:
+        for side, crit in zip(["inclusion", "exclusion"], sides):
             vocabulary.map_criteria(cdm, crit).write.options(**TSV).mode("errorifexists").csv(
                 f"{folder}/{side}_criteria_mapped")
             searched_concepts_with_counts(cdm, crit).write.options(**TSV).mode(
                 "errorifexists").csv(f"{folder}/{side}_concepts")
-        if exc_persons is None:
-            final = inc_persons
-            exc_for_counts = spark.createDataFrame([], "person_id bigint")
-        else:
-            final = inc_persons.join(exc_persons, "person_id", "left_anti")
-            exc_for_counts = exc_persons
-        a = inc_persons.withColumn("_a", F.lit(1))
-        b = exc_for_counts.withColumn("_b", F.lit(1))
-        both = a.join(b, "person_id", "full_outer")
-        ia, ib = F.coalesce("_a", F.lit(0)), F.coalesce("_b", F.lit(0))
-        outcome = both.agg(F.coalesce(F.sum(ia), F.lit(0)).cast("bigint").alias("included"),
-                           F.coalesce(F.sum(ib), F.lit(0)).cast("bigint").alias("excluded"),
-                           F.coalesce(F.sum(ia * ib), F.lit(0)).cast("bigint").alias("overlap"))
+        a = F.col("met_0").cast("bigint")
+        b = F.col("met_1").cast("bigint") if exclude is not None else F.lit(0).cast("bigint")
+        outcome = members.agg(F.coalesce(F.sum(a), F.lit(0)).cast("bigint").alias("included"),
+                              F.coalesce(F.sum(b), F.lit(0)).cast("bigint").alias("excluded"),
+                              F.coalesce(F.sum(a * b), F.lit(0)).cast("bigint").alias("overlap"))
         outcome = outcome.withColumn("final", F.col("included") - F.col("overlap"))
         outcome.write.options(**TSV).mode("errorifexists").csv(f"{folder}/outcome")
+        final = members.where((a == 1) & (b == 0)).select("person_id")
         final.write.options(**TSV).mode("errorifexists").csv(f"{folder}/patient_list")
     finally:
-        inc_persons.unpersist()
-        if exc_persons is not None:
-            exc_persons.unpersist()
+        members.unpersist()
     saved = spark.read.options(**TSV).schema("person_id bigint").csv(f"{folder}/patient_list")
     return folder, saved
 

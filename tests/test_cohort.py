@@ -112,3 +112,23 @@ def test_vocabulary_steps(cdm):
     unmapped = sorted(tuple(r) for r in vocabulary.unmapped_criteria(
         cdm, [C1, ("ICD10CM", "OLD"), ("icd10cm", "C1"), ("SNOMED", "S17")]).collect())
     assert unmapped == [("ICD10CM", "OLD"), ("SNOMED", "S17"), ("icd10cm", "C1")]
+
+
+def test_sides_with_different_rules_in_one_pass(cdm):
+    c1_all = Criteria((C1,), "mapped", "and")          # 100, 101, 107
+    atc_all = Criteria((ATC,), "mapped", "and")        # 100, 106 (the branded drug is a Drug)
+    nothing_all = Criteria((("ATC", "NOPE"),), "mapped", "and")
+    assert persons(cohort.find_patients(cdm, c1_all, atc_all)) == [101, 107]
+    assert persons(cohort.find_patients(cdm, Criteria((C1, LAB), "mapped", "and"), [ATC])) == []
+    # An 'and' exclusion that maps nothing removes no one.
+    assert persons(cohort.find_patients(cdm, [C1], nothing_all)) == [100, 101, 104, 107]
+    row = cohort.search_outcome(cdm, c1_all, atc_all).first().asDict()
+    assert row == {"included": 3, "excluded": 2, "overlap": 1, "final": 2}
+    row = cohort.search_outcome(cdm, [C1]).first().asDict()
+    assert row == {"included": 4, "excluded": 0, "overlap": 0, "final": 4}
+
+
+def test_overlap_with_a_cohort_that_maps_nothing(cdm):
+    rows = {(r.name_a, r.name_b): (r.n_a, r.n_b, r.n_both) for r in
+            cohort.cohort_overlap(cdm, {"c": [C1], "z": [("ATC", "NOPE")]}).collect()}
+    assert rows == {("c", "z"): (4, 0, 0)}
