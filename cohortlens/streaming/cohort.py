@@ -123,17 +123,60 @@ def _batch_writer(output_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _committed(spark: SparkSession, base: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of committed folders ``<prefix><batch id>-<id>`` under ``base``."""
+    found = []
+    for name in list_children(spark, base):
+        if name.startswith(prefix) and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            found.append((int(name[len(prefix):len(prefix) + 12]), f"{base}/{name}"))
+    return sorted(found)
+
+
+def _latest_rows(spark: SparkSession, output_path: str,
+                 keys: list[str]) -> tuple[DataFrame, int] | None:
+    """Per key the latest row (with its ``_batch``), and the last batch id read.
+
+    Reads the newest committed snapshot, if any, and only the batches
+    written after it.
+    """
+    base = output_path.rstrip("/")
+    snaps = _committed(spark, base, "snap-b")
+    upto = snaps[-1][0] if snaps else -1
+    runs = [(b, p) for b, p in _committed(spark, base, "run-b") if b > upto]
+    paths = ([snaps[-1][1]] if snaps else []) + [p for _, p in runs]
+    if not paths:
+        return None
+    last = max([upto] + [b for b, _ in runs])
+    df = spark.read.parquet(*paths)
+    values = [c for c in df.columns if c not in keys and c != "_batch"]
+    latest = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "_v._batch"), last
+
+
 def latest_updates(spark: SparkSession, output_path: str, keys: list[str], ddl: str) -> DataFrame:
     """Per key, the values written by the latest batch under ``output_path``."""
-    base = output_path.rstrip("/")
-    runs = [f"{base}/{n}" for n in list_children(spark, base)
-            if n.startswith("run-b") and path_exists(spark, f"{base}/{n}/_SUCCESS")]
-    if not runs:
+    found = _latest_rows(spark, output_path, keys)
+    if found is None:
         return spark.createDataFrame([], ddl)
-    df = spark.read.parquet(*runs)
-    values = [c for c in df.columns if c not in keys and c != "_batch"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return found[0].drop("_batch")
+
+
+def compact_updates(spark: SparkSession, output_path: str, keys: list[str]) -> str | None:
+    """Write the current row per key as a snapshot; later reads start from it.
+
+    A long-running stream leaves one folder per micro-batch; after compaction
+    readers read the snapshot and only the batches written after it.  Older
+    folders are left in place.  Returns the snapshot folder (None when
+    nothing has been written yet).
+    """
+    found = _latest_rows(spark, output_path, keys)
+    if found is None:
+        return None
+    rows, last = found
+    target = f"{output_path.rstrip('/')}/snap-b{last:012d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def _update_stream(df: DataFrame, output_path: str, checkpoint_path: str, available_now: bool,
@@ -173,6 +216,13 @@ def concept_counts_stream(spark: SparkSession, location: str, output_path: str,
     return queries
 
 
+def compact_concept_counts(spark: SparkSession, output_path: str) -> None:
+    """Snapshot the running lab counts (see :func:`compact_updates`)."""
+    base = output_path.rstrip("/")
+    for part in ("records", "persons"):
+        compact_updates(spark, f"{base}/{part}", ["measurement_concept_id"])
+
+
 def current_concept_counts(spark: SparkSession, output_path: str) -> DataFrame:
     base = output_path.rstrip("/")
     rec = latest_updates(spark, f"{base}/records", ["measurement_concept_id"],
@@ -202,6 +252,11 @@ def first_diagnosis_stream(spark: SparkSession, location: str, output_path: str,
     return _run(_update_stream(agg, output_path, checkpoint_path, available_now, interval), wait)
 
 
+def compact_first_diagnosis(spark: SparkSession, output_path: str) -> str | None:
+    """Snapshot the first diagnoses (see :func:`compact_updates`)."""
+    return compact_updates(spark, output_path, ["person_id", "condition_concept_id"])
+
+
 def current_first_diagnosis(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_updates(
         spark, output_path, ["person_id", "condition_concept_id"],

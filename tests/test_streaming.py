@@ -30,6 +30,8 @@ def test_counts_resume_without_double_counting(spark, data_dir, tmp_path):
     ck = str(tmp_path / "checkpoint")
     _arrive(spark, source, "measurement", arrived, 0)
     streams.concept_counts_stream(spark, arrived, out, ck, max_files_per_trigger=1)
+    # A snapshot between runs: later reads start from it and the batches after it.
+    streams.compact_concept_counts(spark, out)
     _arrive(spark, source, "measurement", arrived, 1)
     streams.concept_counts_stream(spark, arrived, out, ck, max_files_per_trigger=2)
     # A run with nothing new changes nothing.
@@ -51,6 +53,10 @@ def test_first_diagnosis_takes_late_older_rows(spark, data_dir, tmp_path):
     streams.first_diagnosis_stream(spark, arrived, out, ck)
     _arrive(spark, source, "condition_occurrence", arrived, 0)
     streams.first_diagnosis_stream(spark, arrived, out, ck)
+    # Compacting after the last batch changes nothing that is read.
+    before = _rows(streams.current_first_diagnosis(spark, out))
+    assert streams.compact_first_diagnosis(spark, out) is not None
+    assert _rows(streams.current_first_diagnosis(spark, out)) == before
 
     c = spark.read.parquet(os.path.join(source, "condition_occurrence.parquet"))
     want = (c.where(F.col("condition_concept_id").isNotNull()
