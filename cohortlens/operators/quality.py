@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import is_valid, record_date
 from cohortlens.operators.people import DEATH_ROW_BYTES, earliest_death
-from cohortlens.runtime import committed_runs, new_run_path
+from cohortlens.runtime import committed_runs, lineage_dir, new_run_path
 from cohortlens.schema import DOMAINS, REQUIRED_TABLES, TABLE_KEYS
 from cohortlens.sources.cdm import Cdm
 
@@ -22,39 +22,76 @@ class DuplicateConceptError(ValueError):
     """The concept table holds a concept_id twice; decoding would multiply rows."""
 
 
+# Broadcast size of one repeated key value (an id or a row hash), hash-table share included.
+KEY_BYTES = 24
+
+
+def rows_with_repeated_key(cdm: Cdm, df: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` value is on two or more rows (null counts as a value).
+
+    The repeated values are found from the key column alone, a narrow
+    aggregation combined map-side, and written to the shared checkpoint
+    folder.  When they fit the broadcast budget the rows are filtered
+    map-side and whole rows never move; otherwise the filter is a join on the
+    key, which leaves the rows partitioned by it for any grouping that
+    follows.
+    """
+    lineage_dir(cdm.spark)
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+                .select(F.col(key).alias("_key")).checkpoint())
+    side = cdm.small_if_counted(repeated, KEY_BYTES)
+    return df.join(side, df[key].eqNullSafe(side["_key"]), "left_semi")
+
+
+# Tables up to this many rows count distinct whole rows in one aggregation;
+# larger ones find repeated rows through a row hash first.
+DIRECT_DISTINCT_ROWS = 10_000_000
+
+
 def validate_cdm(cdm: Cdm, fail_on_duplicate_concepts: bool = True) -> DataFrame:
     """Per present table: rows, distinct non-null keys and exact repeated rows.
 
-    The report is computed in one job (one aggregate per table, unioned) and
+    Rows and distinct keys of all tables come from one job.  Repeated rows
+    of a small table are counted by a distinct over whole rows; a large table
+    avoids moving whole rows where possible: a 64-bit hash of each row is
+    aggregated first, a row whose hash no other row shares has no copy, and
+    only the rows sharing a hash are compared whole (see
+    :func:`rows_with_repeated_key`), so the count stays exact.  The report is
     returned as a small DataFrame.  A concept_id held twice raises
     :class:`DuplicateConceptError`.
     """
-    parts = []
-    for name in REQUIRED_TABLES:
-        if not cdm.has(name):
-            continue
+    present = [name for name in REQUIRED_TABLES if cdm.has(name)]
+    if not present:
+        return cdm.spark.createDataFrame([], VALIDATION_DDL)
+    # countDistinct over the key columns skips rows with a null key; over a
+    # struct of all columns it counts whole rows with nulls equal.
+    sizes = {r["table_name"]: (r["n_rows"], r["n_distinct_key"]) for r in _union_all([
+        cdm.table(name).agg(F.count(F.lit(1)).alias("n_rows"),
+                            F.countDistinct(*[F.col(k) for k in TABLE_KEYS[name]])
+                            .alias("n_distinct_key"))
+        .select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_key")
+        for name in present]).collect()}
+    repeated = []
+    for name in present:
         df = cdm.table(name)
-        keys = TABLE_KEYS[name]
-        # countDistinct over the key columns skips rows with a null key; over
-        # a struct of all columns it counts whole rows with nulls equal.
-        row = df.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct(*[F.col(k) for k in keys]).alias("n_distinct_key"),
-            F.countDistinct(F.struct(*[F.col(c) for c in df.columns])).alias("_n_distinct_rows"),
-        ).select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_key",
-                 (F.col("n_rows") - F.col("_n_distinct_rows")).alias("n_repeated_rows"))
-        parts.append(row)
-    rows = _union_all(parts).collect() if parts else []
-    report = cdm.spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "table_name string, n_rows bigint, n_distinct_key bigint, n_repeated_rows bigint")
-    if fail_on_duplicate_concepts:
-        for r in rows:
-            if r["table_name"] == "concept" and r["n_distinct_key"] != r["n_rows"]:
-                raise DuplicateConceptError(
-                    f"concept holds {r['n_rows']} rows but {r['n_distinct_key']} distinct "
-                    "concept_id values; decoding joins would multiply rows")
-    return report
+        whole = [F.col(c) for c in df.columns]
+        if sizes[name][0] > DIRECT_DISTINCT_ROWS:
+            df = rows_with_repeated_key(cdm, df.withColumn("_hash", F.xxhash64(*whole)), "_hash")
+        repeated.append(df.agg((F.count(F.lit(1)) - F.countDistinct(F.struct(*whole)))
+                               .alias("n_repeated_rows")).select(F.lit(name).alias("table_name"),
+                                                                 "n_repeated_rows"))
+    copies = {r["table_name"]: r["n_repeated_rows"] for r in _union_all(repeated).collect()}
+    rows = [(name, sizes[name][0], sizes[name][1], copies[name]) for name in present]
+    if fail_on_duplicate_concepts and "concept" in sizes:
+        n_rows, n_keys = sizes["concept"]
+        if n_keys != n_rows:
+            raise DuplicateConceptError(
+                f"concept holds {n_rows} rows but {n_keys} distinct concept_id values; "
+                "decoding joins would multiply rows")
+    return cdm.spark.createDataFrame(rows, VALIDATION_DDL)
+
+
+VALIDATION_DDL = "table_name string, n_rows bigint, n_distinct_key bigint, n_repeated_rows bigint"
 
 
 PERSON_TABLES = ["death", "visit_occurrence"] + [d.table for d in DOMAINS]
@@ -132,21 +169,22 @@ def visit_date_inversions(cdm: Cdm) -> DataFrame:
 
 
 def duplicate_record_ids(cdm: Cdm) -> DataFrame:
-    """Record ids on two or more rows, with the number of distinct versions."""
+    """Record ids on two or more rows, with the number of distinct versions.
+
+    Only the rows of repeated ids are grouped by whole row (see
+    :func:`rows_with_repeated_key`); exact copies collapse map-side.
+    """
     tables = [(d.table, d.record_id) for d in DOMAINS] + [("visit_occurrence",
                                                             "visit_occurrence_id")]
     parts = []
     for table, id_col in tables:
-        df = cdm.table(table)
-        # Versions are told apart by the whole row; rows are grouped first by
-        # (id, whole row) so exact copies collapse map-side.
+        df = rows_with_repeated_key(cdm, cdm.table(table), id_col)
         per_version = df.groupBy(F.col(id_col).alias("record_id"), *[F.col(c) for c in df.columns
                                                                       if c != id_col]).agg(
             F.count(F.lit(1)).alias("_n"))
         parts.append(per_version.groupBy("record_id").agg(
             F.sum("_n").cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"))
-            .where(F.col("n_rows") >= 2)
             .select(F.lit(table).alias("table_name"), "record_id", "n_rows", "n_versions"))
     return _union_all(parts)
 

@@ -121,3 +121,19 @@ def test_results_are_the_same_without_broadcasts(spark, data_dir, monkeypatch):
     c = Cdm.from_parquet(spark, folder)
     assert not c.vocabulary_broadcastable()
     assert run() == with_broadcast
+
+
+def test_repeated_rows_found_through_hashes_equal_direct_counts(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "odd")
+
+    def run():
+        c = Cdm.from_parquet(spark, folder)
+        return (sorted(map(tuple, quality.validate_cdm(c).collect())),
+                sorted(map(tuple, quality.duplicate_record_ids(c).collect())))
+
+    direct = run()
+    monkeypatch.setattr(quality, "DIRECT_DISTINCT_ROWS", 0)
+    assert run() == direct
+    # Repeated keys too many to broadcast: the rows are filtered by a join.
+    monkeypatch.setattr(cdm_module, "BROADCAST_MAX_BYTES", 0)
+    assert run() == direct
