@@ -189,22 +189,37 @@ def duplicate_record_ids(cdm: Cdm) -> DataFrame:
     return _union_all(parts)
 
 
+def _keep_one_row(df: DataFrame, key: str) -> DataFrame:
+    """One whole row per ``key``: the greatest by its column values (deterministic)."""
+    others = [c for c in df.columns if c != key]
+    picked = df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in others])).alias("_row"))
+    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
 def condition_dedup(cdm: Cdm, output_path: str | None = None) -> DataFrame:
     """One row per condition_occurrence_id: exact copies merged, one whole row kept.
 
     Where the rows of an id differ, the row kept is the greatest by its
-    column values, so the choice is deterministic.  With ``output_path`` the
-    result is written as a new run folder under it, which replaces earlier
-    runs as the current table (see :func:`current_table`); earlier runs are
-    left in place, never deleted.
+    column values, so the choice is deterministic.  Ids on one row pass
+    through untouched: the repeated ids are found from the id column alone,
+    and when they fit the broadcast budget only their rows are grouped, so
+    the table is not shuffled; otherwise every row is grouped by id.  With
+    ``output_path`` the result is written as a new run folder under it,
+    which replaces earlier runs as the current table (see
+    :func:`current_table`); earlier runs are left in place, never deleted.
     """
+    key = "condition_occurrence_id"
     df = cdm.table("condition_occurrence")
-    cols = df.columns
-    others = [c for c in cols if c != "condition_occurrence_id"]
-    picked = df.groupBy("condition_occurrence_id").agg(
-        F.max(F.struct(*[F.col(c) for c in others])).alias("_row"))
-    out = picked.select("condition_occurrence_id", *[F.col(f"_row.{c}").alias(c) for c in others])
-    out = out.select(*cols)
+    lineage_dir(cdm.spark)
+    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+                .select(F.col(key).alias("_key")).checkpoint())
+    if cdm.counted_fits(repeated, KEY_BYTES):
+        side = F.broadcast(repeated)
+        on = df[key].eqNullSafe(side["_key"])
+        single = df.join(side, on, "left_anti")
+        out = single.unionByName(_keep_one_row(df.join(side, on, "left_semi"), key))
+    else:
+        out = _keep_one_row(df, key)
     if output_path:
         target = new_run_path(output_path)
         out.write.mode("errorifexists").parquet(target)

@@ -238,7 +238,11 @@ class Cdm:
         record tables (one death date per deceased person, the person ids).
         Otherwise the join is shuffled.
         """
-        return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_MAX_BYTES else df
+        return F.broadcast(df) if self.counted_fits(df, row_bytes) else df
+
+    def counted_fits(self, df: DataFrame, row_bytes: int) -> bool:
+        """Whether ``df``, counted, fits the broadcast budget at ``row_bytes`` per row."""
+        return df.count() * row_bytes <= BROADCAST_MAX_BYTES
 
     # ----------------------------------------------------------------- report
     def load_report(self, warn: bool = True) -> DataFrame:

@@ -137,3 +137,10 @@ def test_repeated_rows_found_through_hashes_equal_direct_counts(spark, data_dir,
     # Repeated keys too many to broadcast: the rows are filtered by a join.
     monkeypatch.setattr(cdm_module, "BROADCAST_MAX_BYTES", 0)
     assert run() == direct
+
+
+def test_condition_dedup_is_the_same_without_broadcasts(odd, monkeypatch):
+    split = sorted(map(tuple, quality.condition_dedup(odd).collect()), key=str)
+    monkeypatch.setattr(cdm_module, "BROADCAST_MAX_BYTES", 0)
+    grouped = sorted(map(tuple, quality.condition_dedup(odd).collect()), key=str)
+    assert split == grouped
