@@ -26,7 +26,7 @@ from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontolog
                                              search_concept_rows, search_concepts_direct)
 from cohortlens.runtime import lineage_dir
 from cohortlens.schema import DOMAINS, Domain
-from cohortlens.sources.cdm import Cdm
+from cohortlens.sources.cdm import PERSON_ID_BYTES, Cdm
 
 PERSON_DDL = "person_id bigint"
 
@@ -292,8 +292,7 @@ def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
     (this runs the cohort search), so the join and the cohort size read them
     instead of searching twice.
     """
-    lineage_dir(cdm.spark)
-    members = persons.select("person_id").distinct().checkpoint()
+    members = _cohort_ids(cdm, persons)
     c = F.col("concept_id")
     pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0))
              .select("domain_id", "concept_id", "person_id").distinct())
@@ -352,19 +351,30 @@ def cohort_overlap(cdm: Cdm, cohorts: dict[str, CriteriaLike]) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_a", "n_b", "n_both"]])
 
 
+def _cohort_ids(cdm: Cdm, persons: DataFrame) -> DataFrame:
+    """The cohort's distinct person ids, written once to the shared checkpoint folder."""
+    lineage_dir(cdm.spark)
+    return persons.select("person_id").distinct().checkpoint()
+
+
 def cohort_records_per_domain(cdm: Cdm, persons: DataFrame) -> DataFrame:
-    """Per cohort person and domain (six record tables and visits): row counts."""
+    """Per cohort person and domain (six record tables and visits): row counts.
+
+    The cohort's ids are written once and, when their counted size fits,
+    broadcast to the scans, so only the cohort's records are counted and the
+    tables are not shuffled to find them; otherwise the filter is a join on
+    person_id, which leaves the rows partitioned for the count.  Counting is
+    combined map-side, so a person with a huge share of the records costs
+    one partial row per task.
+    """
     sources: list[tuple[str, str]] = [(d.name, d.table) for d in DOMAINS]
     sources.append(("Visit", "visit_occurrence"))
+    members = cdm.small_if_counted(_cohort_ids(cdm, persons), PERSON_ID_BYTES)
     rows = _union_all([
         cdm.table(table).select("person_id", F.lit(name).alias("domain_id"))
         for name, table in sources
-    ])
-    counts = rows.groupBy("person_id", "domain_id").agg(F.count(F.lit(1)).alias("n_records"))
-    # Counting first combines a person's rows map-side, so a person with a
-    # huge share of the records costs one partial row per task; the cohort
-    # filter then runs on the small per-person counts.
-    return counts.join(persons.select("person_id"), "person_id", "left_semi")
+    ]).join(members, "person_id", "left_semi")
+    return rows.groupBy("person_id", "domain_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def domain_of(name: str) -> Domain:

@@ -11,7 +11,7 @@ from cohortlens.functions.columns import is_valid, record_date
 from cohortlens.operators.people import DEATH_ROW_BYTES, earliest_death
 from cohortlens.runtime import committed_runs, lineage_dir, new_run_path
 from cohortlens.schema import DOMAINS, REQUIRED_TABLES, TABLE_KEYS
-from cohortlens.sources.cdm import Cdm
+from cohortlens.sources.cdm import PERSON_ID_BYTES, Cdm
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -97,8 +97,6 @@ VALIDATION_DDL = "table_name string, n_rows bigint, n_distinct_key bigint, n_rep
 PERSON_TABLES = ["death", "visit_occurrence"] + [d.table for d in DOMAINS]
 
 
-# Broadcast size of one person id, hash-table share included.
-PERSON_ID_BYTES = 24
 
 
 def known_persons(cdm: Cdm) -> DataFrame:
