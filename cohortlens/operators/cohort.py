@@ -68,7 +68,8 @@ def _side_concepts(cdm: Cdm, side: int, crit: Criteria) -> DataFrame:
                      F.col("concept_id").alias("_match"), *keep)
 
 
-def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> DataFrame:
+def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
+              repeats_ok: bool = False) -> DataFrame:
     """Record rows hitting any of several criteria sides, in one scan of each record table.
 
     Columns: _side (position in ``sides``), domain_id (of the table),
@@ -79,7 +80,9 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> Dat
     set for the table's domain (cross-domain reach included), and a direct
     side when its ``<p>_source_concept_id`` is a mapped criteria concept of
     the table's domain.  Rows repeat as records do, once per side and
-    criterion met.
+    criterion met.  With ``repeats_ok`` a record may appear more than once
+    per side and criterion (for callers that only test or count distinct
+    values), which spares de-duplicating the concept sets.
 
     The concept sets of all sides (bounded by the vocabulary) are unioned and
     broadcast once; the six narrow scans are unioned and joined once to them,
@@ -87,7 +90,9 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> Dat
     shuffled by concept.
     """
     extra = list(extra)
-    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)]).distinct()
+    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)])
+    if not repeats_ok:
+        wanted = wanted.distinct()
     kinds = sorted({c.strategy for c in sides})
     parts = []
     for dom in DOMAINS:
@@ -141,7 +146,9 @@ def membership(cdm: Cdm, sides: list[Criteria]) -> DataFrame:
     map-side, so a person with a huge share of the records costs one partial
     row per task.
     """
-    h = side_hits(cdm, sides)
+    # Membership only asks whether a side is hit and which criteria are met,
+    # so repeated hits change nothing.
+    h = side_hits(cdm, sides, repeats_ok=True)
     aggs = []
     for i, crit in enumerate(sides):
         on_side = F.col("_side") == F.lit(i)
