@@ -74,8 +74,10 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
 
     Columns: _side (position in ``sides``), domain_id (of the table),
     person_id, concept_id (the record's ``<p>_concept_id``), start (the
-    record's start time), vocabularies and codes (the criterion met, for an
-    *and* side; null otherwise), plus ``extra`` record columns.  A record
+    record's start time), matched_concept_id (the searched concept the
+    record matched: its standard concept for a mapped side, its source
+    concept for a direct side), vocabularies and codes (the criterion met,
+    for an *and* side; null otherwise), plus ``extra`` record columns.  A record
     hits a mapped side when its ``<p>_concept_id`` is in the side's expanded
     set for the table's domain (cross-domain reach included), and a direct
     side when its ``<p>_source_concept_id`` is a mapped criteria concept of
@@ -116,7 +118,8 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
     records = records.where(F.col("_match").isNotNull())
     # A set row: a side, a domain name, a kind, a concept id and a criterion.
     return records.join(cdm.small(wanted, 128), ["domain_id", "_kind", "_match"]).select(
-        "_side", "domain_id", "person_id", "concept_id", "start", "vocabularies", "codes", *extra)
+        "_side", "domain_id", "person_id", "concept_id", "start",
+        F.col("_match").alias("matched_concept_id"), "vocabularies", "codes", *extra)
 
 
 def hits(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None,
@@ -148,7 +151,15 @@ def membership(cdm: Cdm, sides: list[Criteria]) -> DataFrame:
     """
     # Membership only asks whether a side is hit and which criteria are met,
     # so repeated hits change nothing.
-    h = side_hits(cdm, sides, repeats_ok=True)
+    return membership_of(cdm, side_hits(cdm, sides, repeats_ok=True), sides)
+
+
+def membership_of(cdm: Cdm, h: DataFrame, sides: list[Criteria]) -> DataFrame:
+    """:func:`membership` from hits already made by :func:`side_hits`.
+
+    ``sides`` must be the first sides of the list the hits were made for;
+    hits of further sides are ignored.
+    """
     aggs = []
     for i, crit in enumerate(sides):
         on_side = F.col("_side") == F.lit(i)

@@ -53,30 +53,34 @@ def _result_folder(spark: SparkSession, out_dir: str, name: str | None) -> str:
     return f"{base}/{stamp}"
 
 
+def searched_concepts(cdm: Cdm, criteria: Criteria) -> DataFrame:
+    """The concepts a search looks for, with their dictionary attributes."""
+    if criteria.strategy == "mapped":
+        concepts = vocabulary.search_concept_rows(cdm, criteria).select("concept_id").distinct()
+    else:
+        concepts = vocabulary.search_concepts_direct(cdm, criteria).select("concept_id").distinct()
+    return concepts.join(cdm.small(vocabulary.ontology(cdm)), "concept_id").select(
+        "concept_id", "concept_name", "domain_id", "vocabulary_id", "concept_class_id",
+        "concept_code")
+
+
+def _with_person_counts(concepts: DataFrame, hits: DataFrame) -> DataFrame:
+    """``concepts`` with pt_count: distinct persons among ``hits`` per matched concept."""
+    counts = hits.groupBy(F.col("matched_concept_id").alias("concept_id")).agg(
+        F.countDistinct("person_id").alias("pt_count"))
+    return concepts.join(counts, "concept_id", "left")
+
+
 def searched_concepts_with_counts(cdm: Cdm, criteria: Criteria) -> DataFrame:
     """The concepts a search looked for, with attributes and persons found with each.
 
     Mapped searches count records by their standard concept, direct searches
-    by their recorded source concept; pt_count is null when none is found.
+    by their recorded source concept, each in the table of the concept's
+    domain, whatever the rule; pt_count is null when none is found.
     """
-    if criteria.strategy == "mapped":
-        return cohort.mapped_concepts_with_counts(cdm, criteria)
-    concepts = vocabulary.search_concepts_direct(cdm, criteria).select("concept_id").distinct()
-    attrs = concepts.join(cdm.small(vocabulary.ontology(cdm)), "concept_id")
-    found = []
-    for dom in DOMAINS:
-        found.append(cdm.table(dom.table).select(
-            F.col(dom.source_concept_column).alias("concept_id"), "person_id",
-            F.lit(dom.name).alias("_table_domain")))
-    hits = found[0]
-    for part in found[1:]:
-        hits = hits.unionByName(part)
-    hits = hits.join(cdm.small(attrs.select("concept_id", F.col("domain_id").alias("_table_domain"))),
-                     ["concept_id", "_table_domain"], "left_semi")
-    counts = hits.groupBy("concept_id").agg(F.countDistinct("person_id").alias("pt_count"))
-    return attrs.join(counts, "concept_id", "left").select(
-        "concept_id", "concept_name", "domain_id", "vocabulary_id", "concept_class_id",
-        "concept_code", "pt_count")
+    as_any = Criteria(criteria.pairs, criteria.strategy, "or")
+    return _with_person_counts(searched_concepts(cdm, criteria),
+                               cohort.side_hits(cdm, [as_any], repeats_ok=True))
 
 
 def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: str,
@@ -109,16 +113,22 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
     spark.createDataFrame([(json.dumps(query),)], "query string").coalesce(1).write.mode(
         "errorifexists").text(f"{folder}/query.json")
 
-    # Both sides are decided in one pass over the records and kept for the
-    # five outputs below (recomputed from the records if a block is lost).
+    # One pass over the records serves everything below: the sides as given
+    # decide membership, and each side taken as an 'or' search gives the
+    # persons per searched concept.  The hits (the matching records only)
+    # are kept, and recomputed from the records if a block is lost.
     sides = [include] + ([exclude] if exclude is not None else [])
-    members = cohort.membership(cdm, sides).persist(StorageLevel.MEMORY_AND_DISK)
+    as_any = [Criteria(c.pairs, c.strategy, "or") for c in sides]
+    hits = cohort.side_hits(cdm, sides + as_any, repeats_ok=True).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    members = cohort.membership_of(cdm, hits, sides)
     try:
-        for side, crit in zip(["inclusion", "exclusion"], sides):
+        for i, (side, crit) in enumerate(zip(["inclusion", "exclusion"], sides)):
             vocabulary.map_criteria(cdm, crit).write.options(**TSV).mode("errorifexists").csv(
                 f"{folder}/{side}_criteria_mapped")
-            searched_concepts_with_counts(cdm, crit).write.options(**TSV).mode(
-                "errorifexists").csv(f"{folder}/{side}_concepts")
+            found = hits.where(F.col("_side") == len(sides) + i)
+            _with_person_counts(searched_concepts(cdm, crit), found).write.options(
+                **TSV).mode("errorifexists").csv(f"{folder}/{side}_concepts")
         a = F.col("met_0").cast("bigint")
         b = F.col("met_1").cast("bigint") if exclude is not None else F.lit(0).cast("bigint")
         outcome = members.agg(F.coalesce(F.sum(a), F.lit(0)).cast("bigint").alias("included"),
@@ -129,7 +139,7 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
         final = members.where((a == 1) & (b == 0)).select("person_id")
         final.write.options(**TSV).mode("errorifexists").csv(f"{folder}/patient_list")
     finally:
-        members.unpersist()
+        hits.unpersist()
     saved = spark.read.options(**TSV).schema("person_id bigint").csv(f"{folder}/patient_list")
     return folder, saved
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import records, vocabulary
+from cohortlens.operators import cohort, records, vocabulary
 from cohortlens.plans import jobs
 from cohortlens.sources.cdm import Cdm
 from tiny import CONDITIONS, tiny_cdm
@@ -43,6 +43,11 @@ def test_search_job_names_folders_and_never_overwrites(cdm, spark, tmp_path):
     outcome = spark.read.options(sep="\t", header=True).csv(f"{folder}/outcome").first()
     assert (int(outcome.included), int(outcome.excluded), int(outcome.overlap),
             int(outcome.final)) == (4, 2, 1, 3)
+    saved = spark.read.options(sep="\t", header=True).csv(f"{folder}/inclusion_concepts")
+    got = sorted((int(r.concept_id), int(r.pt_count) if r.pt_count else None) for r in saved.collect())
+    want = sorted((r.concept_id, r.pt_count)
+                  for r in cohort.mapped_concepts_with_counts(cdm, [("ICD10CM", "C1")]).collect())
+    assert got == want
     second, _ = jobs.cohort_search_job(cdm, out, "ICD10CM", "C1", name="demo")
     assert second != folder and os.path.basename(second) != "demo"
     third, _ = jobs.cohort_search_job(cdm, out, "ICD10CM", "C1")
