@@ -168,7 +168,7 @@ def membership_of(cdm: Cdm, h: DataFrame, sides: list[Criteria]) -> DataFrame:
         else:
             aggs.append(F.count_distinct(F.when(on_side, F.struct("vocabularies", "codes")))
                         .alias(f"_hit{i}"))
-    per = h.groupBy("person_id").agg(*aggs)
+    per = h.where(F.col("_side") < F.lit(len(sides))).groupBy("person_id").agg(*aggs)
     met = []
     for i, crit in enumerate(sides):
         if crit.rule == "or":
