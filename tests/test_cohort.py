@@ -132,3 +132,28 @@ def test_overlap_with_a_cohort_that_maps_nothing(cdm):
     rows = {(r.name_a, r.name_b): (r.n_a, r.n_b, r.n_both) for r in
             cohort.cohort_overlap(cdm, {"c": [C1], "z": [("ATC", "NOPE")]}).collect()}
     assert rows == {("c", "z"): (4, 0, 0)}
+
+
+def test_follow_up_ends_at_death_or_last_record(cdm):
+    rows = {r.person_id: (str(r.follow_up_end), r.follow_up_days)
+            for r in cohort.cohort_follow_up(cdm, [C1]).collect()}
+    # 100: index 2018-01-01, last record 2021, earliest of two death dates 2019-05-01.
+    # 101: index and last record on 2019-01-01 (its visit ends before it starts).
+    # 104: a single observation.  107: index 2014-01-01, last record 2015-01-01.
+    assert rows == {100: ("2019-05-01", 485), 101: ("2019-01-01", 0), 104: ("2018-01-01", 0),
+                    107: ("2015-01-01", 365)}
+
+
+def test_characterization_against_the_population(cdm):
+    # Cohort: 100, 101, 104, 107 of the 8 persons.  Concept 5 is held by 102 only,
+    # outside the cohort, so it has no row.
+    rows = {(r.domain_id, r.concept_id): (r.n_cohort_persons, r.n_persons, r.cohort_proportion,
+                                          r.population_proportion, r.enrichment)
+            for r in cohort.cohort_characterization(cdm, cohort.find_patients(cdm, [C1])).collect()}
+    assert rows == {
+        ("Condition", 2): (3, 3, 0.75, 0.375, 2.0),
+        ("Condition", 3): (1, 1, 0.25, 0.125, 2.0),
+        ("Observation", 4): (2, 2, 0.5, 0.25, 2.0),
+        ("Measurement", 12): (1, 2, 0.25, 0.25, 1.0),
+        ("Drug", 9): (1, 2, 0.25, 0.25, 1.0),
+    }
