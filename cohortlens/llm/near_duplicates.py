@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -28,8 +29,9 @@ from cohortlens.llm.tables import broadcast_if_small, documents_of, stored
 FIRST_BAND, BAND_GROWTH = 6, 1.5
 # Assumed chance that a shingle of a document also occurs in an unrelated one.
 SHARED = 0.01
-# Turns in which documents are compared with one other of their segment before all others are.
-TURNS = 3
+# Turns in which documents are compared with one other of their segment before all others are, and how many
+# members of a segment are compared pair by pair.
+TURNS, FEW = 3, 8
 
 
 def differences(a: int, b: int, percent: int) -> int:
@@ -137,6 +139,52 @@ def _linked(percent: int) -> Column:
     return 100 * both >= percent * (F.size("x.shingles") + F.size("y.shingles") - both)
 
 
+def _pairs_in_small_segments(members: DataFrame) -> DataFrame:
+    """All pairs, not in one component yet, of members of the segments that few share."""
+    small = members.where(F.col("shared_by") <= FEW)
+    return small.alias("o").join(small.alias("m"), "key").where(
+        "o.component <> m.component and o.node < m.node").select(F.col("o.node").alias("a"), F.col("m.node").alias("b"))
+
+
+def _pairs_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of the segments that many share, without comparing all with all.
+
+    In such a segment texts are mostly edited copies of one.  Each member is written
+    as its edits: the shingles in which it differs from the segment's leader.  Two
+    members differ in a + b - 2c shingles when they have a and b edits and c in
+    common.  So either a + b is small or they share edits, and then one of the first
+    b + 1 - c edits, rarest first, of the member with fewer is among the other's.
+    """
+    crowd = stored(members.where(F.col("shared_by") > FEW)
+                   .select(F.col("node").alias("member"), "component", F.col("lead.node").alias("lead"),
+                           F.col("lead.component").alias("lead_component")).distinct(), "crowds")
+    edits = F.concat(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
+    crowd = stored(crowd.join(sets.alias("x"), F.col("member") == F.col("x.node"))
+                   .select("member", "component", "lead", "lead_component", F.struct("x.shingles").alias("x"))
+                   .join(sets.alias("y"), F.col("lead") == F.col("y.node"))
+                   .select("member", "component", "lead", "lead_component", F.size("x.shingles").alias("size"),
+                           edits.alias("edits")).withColumn("n", F.size("edits")), "crowd-edits")
+    kept = ["member", "component", "lead", "size", "n"]
+    single = crowd.select(*kept, F.explode("edits").alias("edit"))
+    often = single.groupBy("lead", "edit").agg(F.count("*").alias("often"))
+    rarest = W.partitionBy("lead", "member").orderBy("often", "edit")
+    ranked = stored(single.join(often, ["lead", "edit"]).where("often > 1").withColumn(
+        "nth", F.row_number().over(rarest) + F.col("n") - F.count("*").over(W.partitionBy("lead", "member")) - 1), "edits")
+    more, fewer = ranked.alias("x"), ranked.alias("y")
+    allowed = F.floor((100 - percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    common = F.ceil((F.col("x.n") + F.col("y.n") - allowed) / 2)
+    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.lead") == F.col("y.lead"))
+    by_size = F.struct("y.n", "y.member") < F.struct("x.n", "x.member")
+    shared = more.join(fewer, (F.col("x.edit") == F.col("y.edit")) & apart & by_size & (common > 0)
+                       & (F.col("y.nth") <= F.col("y.n") - common))
+    # Few edits in all: one of the two is just beyond the leader's reach, the other hardly edited.
+    reach = F.floor((100 - percent) * (F.col("size") + 100 * F.col("size") / percent) / (100 + percent))
+    outside = crowd.where((F.col("component") != F.col("lead_component")) & (F.col("n") <= reach)).select(*kept).alias("x")
+    close = outside.join(crowd.select(*kept).alias("y"), apart & (common <= 0))
+    pair = [F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")]
+    return shared.select(*pair).union(close.select(*pair)).distinct()
+
+
 def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -170,27 +218,29 @@ def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) ->
                 .select("a", "b", F.struct("x.shingles").alias("x"))
                 .join(sets.alias("y"), F.col("b") == F.col("y.node")).where(_linked(percent)).select("a", "b"))
 
+    # Texts that others were copied from share the most segments; they lead where many must be compared.
+    shared_by = members.groupBy("key").agg(F.count("*").alias("shared_by")).withColumnRenamed("key", "of")
+    central = stored(members.join(broadcast_if_small(stored(shared_by, "segment-sizes")), F.col("key") == F.col("of"))
+                     .groupBy("node").agg(F.sum("shared_by").alias("rank")), "central")
+
     links = stored(links_among(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))),
                    "links")
     names = connected_components(links)
     for turn in range(1, TURNS + 1):
         # Segments whose members are not in one component yet.
-        named = members.join(broadcast_if_small(names), "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"))
+        named = members.join(broadcast_if_small(names), "node", "left").join(broadcast_if_small(central), "node").select(
+            "key", "node", F.coalesce("component", "node").alias("component"), "rank")
+        first = F.xxhash64("node", F.lit(turn)) if 1 < turn < TURNS else -F.col("rank")
         mixed_keys = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn)))
-                                               .alias("lead")).where("low < high"))
+                                               F.min_by(F.struct("node", "component"), F.struct(first, "node"))
+                                               .alias("lead"), F.count("*").alias("shared_by")).where("low < high"))
         open_members = stored(named.join(mixed_keys.withColumnRenamed("key", "open"), F.col("key") == F.col("open"))
-                              .select("key", "node", "component", "lead"), "open-members")
+                              .select("key", "node", "component", "lead", "shared_by"), "open-members")
         if turn < TURNS:
             pairs = open_members.where("component <> lead.component").select(
                 F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b"))
         else:
-            # What is left is compared in full: outsiders of each segment's leading component with all others.
-            outside = open_members.where("component <> lead.component").alias("o")
-            pairs = outside.join(open_members.alias("m"), "key").where(
-                "o.component <> m.component and (m.component = m.lead.component or o.node < m.node)").select(
-                F.least("o.node", "m.node").alias("a"), F.greatest("o.node", "m.node").alias("b"))
+            pairs = _pairs_in_small_segments(open_members).union(_pairs_by_edits(open_members, sets, percent))
         more = stored(links_among(pairs), "links")
         if more.limit(1).count():
             links = links.union(more)
