@@ -21,12 +21,22 @@ RULES = ("or", "and")
 CRITERIA_DDL = "vocabularies string, codes string"
 
 
+def _groups(text: str) -> list[str]:
+    """The comma-separated items of a text; a comma that ends it adds none."""
+    items = [item.strip() for item in text.split(",")]
+    return items[:-1] if len(items) > 1 and not items[-1] else items
+
+
 def criteria_from_text(vocabularies: str, codes: str) -> list[tuple[str, str]]:
-    """Unpack the typed form into trimmed, de-duplicated (vocabulary, code) pairs."""
-    vocab_groups = [v.strip() for v in vocabularies.split(",")]
-    code_groups = [c for c in codes.split(",")]
-    if len(vocab_groups) == 1 and len(code_groups) > 1:
+    """Unpack the typed form into trimmed, de-duplicated (vocabulary, code) pairs.
+
+    A text with a single item serves every item of the other.
+    """
+    vocab_groups, code_groups = _groups(vocabularies), _groups(codes)
+    if len(vocab_groups) == 1:
         vocab_groups = vocab_groups * len(code_groups)
+    elif len(code_groups) == 1:
+        code_groups = code_groups * len(vocab_groups)
     if len(vocab_groups) != len(code_groups):
         raise ValueError(
             f"{len(vocab_groups)} vocabulary groups but {len(code_groups)} code groups: "

@@ -1,6 +1,6 @@
 """Approximate profiles for very large data: sketches instead of exact counts.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx``
+``hll_sketch_agg`` (HyperLogLog) and ``percentile_approx``
 (mergeable quantile summaries) are partial aggregates: each task combines its
 rows into a small sketch before the shuffle, so a hot key costs one sketch
 per task, and no distinct set is ever materialised.
@@ -17,26 +17,26 @@ from cohortlens.operators.profiling import record_concepts
 from cohortlens.operators.vocabulary import CriteriaLike
 from cohortlens.sources.cdm import Cdm
 
-# Relative standard deviation of the distinct-count sketches; 1% keeps every
-# estimate well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: 16,384 keep every estimate well inside a 5% error bound, and counts
+# of a few persons exact.
+DISTINCT_BUCKETS = 14
 # Accuracy of the quantile sketches: the rank error is at most 1/accuracy of
 # the row count.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_concept_person_counts(cdm: Cdm, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_concept_person_counts(cdm: Cdm, buckets: int = DISTINCT_BUCKETS) -> DataFrame:
     """Estimated distinct persons per (domain, standard concept) with records."""
     return (record_concepts(cdm).where(F.col("concept_id").isNotNull())
             .groupBy("domain_id", "concept_id")
-            .agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("approx_n_persons")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", buckets)).cast("double").alias("approx_n_persons")))
 
 
-def approx_cohort_size(cdm: Cdm, criteria: CriteriaLike, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_cohort_size(cdm: Cdm, criteria: CriteriaLike, buckets: int = DISTINCT_BUCKETS) -> DataFrame:
     """Estimated size of a mapped or-search, without materialising the cohort."""
     crit = Criteria.of(criteria, "mapped", "or")
     return hits(cdm, crit).agg(
-        F.approx_count_distinct("person_id", rsd).cast("double").alias("approx_persons"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", buckets)).cast("double").alias("approx_persons"))
 
 
 def approx_age_quartiles(cdm: Cdm, as_of_year: int,

@@ -68,8 +68,7 @@ def _side_concepts(cdm: Cdm, side: int, crit: Criteria) -> DataFrame:
                      F.col("concept_id").alias("_match"), *keep)
 
 
-def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
-              repeats_ok: bool = False) -> DataFrame:
+def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> DataFrame:
     """Record rows hitting any of several criteria sides, in one scan of each record table.
 
     Columns: _side (position in ``sides``), domain_id (of the table),
@@ -82,9 +81,7 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
     set for the table's domain (cross-domain reach included), and a direct
     side when its ``<p>_source_concept_id`` is a mapped criteria concept of
     the table's domain.  Rows repeat as records do, once per side and
-    criterion met.  With ``repeats_ok`` a record may appear more than once
-    per side and criterion (for callers that only test or count distinct
-    values), which spares de-duplicating the concept sets.
+    criterion met.
 
     The concept sets of all sides (bounded by the vocabulary) are unioned and
     broadcast once; the six narrow scans are unioned and joined once to them,
@@ -92,9 +89,8 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = (),
     shuffled by concept.
     """
     extra = list(extra)
-    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)])
-    if not repeats_ok:
-        wanted = wanted.distinct()
+    # The set is small and the records are many: a repeated row here would repeat every record it matches.
+    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)]).distinct()
     kinds = sorted({c.strategy for c in sides})
     parts = []
     for dom in DOMAINS:
@@ -149,9 +145,7 @@ def membership(cdm: Cdm, sides: list[Criteria]) -> DataFrame:
     map-side, so a person with a huge share of the records costs one partial
     row per task.
     """
-    # Membership only asks whether a side is hit and which criteria are met,
-    # so repeated hits change nothing.
-    return membership_of(cdm, side_hits(cdm, sides, repeats_ok=True), sides)
+    return membership_of(cdm, side_hits(cdm, sides), sides)
 
 
 def membership_of(cdm: Cdm, h: DataFrame, sides: list[Criteria]) -> DataFrame:
@@ -231,10 +225,12 @@ def search_outcome(cdm: Cdm, include: CriteriaLike, exclude: CriteriaLike | None
     return out.withColumn("final", F.col("included") - F.col("overlap"))
 
 
-def concept_counts(cdm: Cdm, criteria: CriteriaLike, strategy: str = "mapped") -> DataFrame:
-    """Distinct persons per (table domain, record concept) among the hitting records."""
-    crit = Criteria.of(criteria, strategy)
-    return (hits(cdm, crit, strategy).groupBy("domain_id", "concept_id")
+def concept_counts(cdm: Cdm, criteria: CriteriaLike, strategy: str | None = None) -> DataFrame:
+    """Distinct persons per (table domain, record concept) among the hitting records.
+
+    ``strategy`` overrides that of the criteria; plain pairs are mapped.
+    """
+    return (hits(cdm, criteria, strategy).groupBy("domain_id", "concept_id")
             .agg(F.countDistinct("person_id").alias("pt_count")))
 
 
@@ -281,7 +277,8 @@ def cohort_follow_up(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
 
     The end of follow-up is the earlier of the day the person is last seen (in
     visits or any record) and the earliest death date; follow_up_days counts
-    days from the index day to that end, null without an index time.  The
+    days from the index day to that end, null without an index time or when the
+    index record is dated after the end (as after a recorded death).  The
     three inputs are aggregates by person_id, so they join on a shared
     partitioning.
     """
@@ -290,10 +287,11 @@ def cohort_follow_up(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     out = (index.join(spans, "person_id", "left")
            .join(earliest_death(cdm), "person_id", "left"))
     end = F.least(F.to_date("last_seen"), F.col("death_date"))
+    days = F.datediff(end, F.to_date("index_datetime")).cast("int")
     return out.select(
         "person_id", "index_datetime", "last_seen", "death_date",
         end.alias("follow_up_end"),
-        F.datediff(end, F.to_date("index_datetime")).cast("int").alias("follow_up_days"))
+        F.when(days >= 0, days).alias("follow_up_days"))
 
 
 def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def drug_class_users(cdm: Cdm) -> DataFrame:
                .distinct().join(cdm.small(classes), "ancestor_concept_id"))
     per_person = (cdm.table("drug_exposure").where(F.col("drug_concept_id").isNotNull())
                   .groupBy("drug_concept_id", "person_id").agg(F.count(F.lit(1)).alias("_n")))
-    joined = per_person.join(cdm.small(closure), "drug_concept_id")
+    joined = per_person.join(cdm.small_if_counted(closure, 64), "drug_concept_id")
     return joined.groupBy(F.col("ancestor_concept_id").alias("concept_id"), "concept_code").agg(
         F.countDistinct("person_id").alias("n_persons"),
         F.sum("_n").cast("bigint").alias("n_exposures"))
@@ -190,9 +190,8 @@ def relationship_validity_profile(cdm: Cdm) -> DataFrame:
     """Relationship rows per type by validity encoding: null, '' or another value."""
     r = F.col("invalid_reason")
     return cdm.table("concept_relationship").groupBy("relationship_id").agg(
-        F.sum(r.isNull().cast("bigint")).alias("n_null"),
-        F.sum((r == "").cast("bigint")).alias("n_empty"),
-        F.sum((r.isNotNull() & (r != "")).cast("bigint")).alias("n_invalid"))
+        F.count_if(r.isNull()).alias("n_null"), F.count_if(r == "").alias("n_empty"),
+        F.count_if(r != "").alias("n_invalid"))
 
 
 def concept_depth(cdm: Cdm) -> DataFrame:

@@ -9,6 +9,8 @@ skew on hot concepts; the person filter is a semi-join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -60,6 +62,10 @@ def decode(df: DataFrame, dictionary: DataFrame, id_col: str, outputs: dict[str,
     key = f"_k_{id_col}"
     right = dictionary.select(F.col("concept_id").alias(key),
                               *[F.col(src).alias(dst) for dst, src in outputs.items()])
+    if not cdm.fits(right):
+        # Only the concepts that occur are needed; few do, even of a very large vocabulary.
+        used = df.select(F.col(id_col).alias(key)).distinct()
+        right = right.join(used, key, "left_semi")
     return df.join(cdm.small(right), F.col(id_col) == F.col(key), "left").drop(key)
 
 
@@ -153,6 +159,17 @@ EXTRACTORS = {
 }
 
 
+# What the tables of the bundle are called, in the order of EXTRACTORS.
+BUNDLE_NAMES = ("Observation", "Condition", "Procedures", "Medications", "Measurements", "Devices")
+
+
 def clinical_data(cdm: Cdm, persons: PersonsLike = None) -> dict[str, DataFrame]:
     """The six decoded record tables of a cohort, lazily, by name."""
     return {name: fn(cdm, persons) for name, fn in EXTRACTORS.items()}
+
+
+def clinical_row_counts(cdm: Cdm, persons: PersonsLike = None) -> DataFrame:
+    """(dataset, n_rows) of each table of :func:`clinical_data`, empty ones with 0."""
+    counts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("dataset"), "n_rows")
+              for name, df in zip(BUNDLE_NAMES, clinical_data(cdm, persons).values())]
+    return reduce(DataFrame.union, counts)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import is_valid
 from cohortlens.functions.criteria import Criteria
 from cohortlens.schema import CLINICAL_DOMAIN_NAMES, DOMAINS
+from cohortlens.runtime import committed_runs, new_run_path
 from cohortlens.sources.cdm import Cdm
 
 ONTOLOGY_COLUMNS = ["concept_id", "concept_name", "domain_id", "vocabulary_id",
@@ -35,19 +35,18 @@ def ontology(cdm: Cdm, cache_path: str | None = None) -> DataFrame:
     """All valid concepts (invalid_reason null or '') with six columns, unchanged.
 
     With ``cache_path`` the dictionary is written there once as Parquet and
-    read back on later calls instead of being rebuilt.
+    read back on later calls instead of being rebuilt.  A copy that a stopped
+    run left unfinished is passed over and built anew.
     """
     spark = cdm.spark
-    if cache_path:
-        try:
-            return spark.read.parquet(cache_path).select(*ONTOLOGY_COLUMNS)
-        except AnalysisException:
-            pass
+    if cache_path and (runs := committed_runs(spark, cache_path)):
+        return spark.read.parquet(runs[0]).select(*ONTOLOGY_COLUMNS)
     built = cdm.table("concept").where(is_valid()).select(*ONTOLOGY_COLUMNS)
     if not cache_path:
         return built
-    built.write.mode("errorifexists").parquet(cache_path)
-    return spark.read.parquet(cache_path).select(*ONTOLOGY_COLUMNS)
+    run = new_run_path(cache_path)
+    built.write.parquet(run)
+    return spark.read.parquet(run).select(*ONTOLOGY_COLUMNS)
 
 
 def ontology_summary(cdm: Cdm) -> DataFrame:

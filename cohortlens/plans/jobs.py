@@ -26,7 +26,7 @@ TSV = {"sep": "\t", "header": "true"}
 
 def load_cdm(spark: SparkSession, location: str, register: bool = True) -> tuple[Cdm, DataFrame]:
     """Load the required tables from a folder, report them and register them as views."""
-    cdm = Cdm.from_parquet(spark, location)
+    cdm = Cdm.from_parquet(spark, location, infer_schema=True)
     report = cdm.load_report(warn=True)
     if register:
         cdm.register_views()
@@ -80,7 +80,7 @@ def searched_concepts_with_counts(cdm: Cdm, criteria: Criteria) -> DataFrame:
     """
     as_any = Criteria(criteria.pairs, criteria.strategy, "or")
     return _with_person_counts(searched_concepts(cdm, criteria),
-                               cohort.side_hits(cdm, [as_any], repeats_ok=True))
+                               cohort.side_hits(cdm, [as_any]))
 
 
 def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: str,
@@ -119,7 +119,7 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
     # are kept, and recomputed from the records if a block is lost.
     sides = [include] + ([exclude] if exclude is not None else [])
     as_any = [Criteria(c.pairs, c.strategy, "or") for c in sides]
-    hits = cohort.side_hits(cdm, sides + as_any, repeats_ok=True).persist(
+    hits = cohort.side_hits(cdm, sides + as_any).persist(
         StorageLevel.MEMORY_AND_DISK)
     members = cohort.membership_of(cdm, hits, sides)
     try:

@@ -314,8 +314,8 @@ FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH = _q(
     f"SELECT i.person_id, i.index_datetime, s.last_seen, dd.death_date, "
     f"coalesce(least(CAST(s.last_seen AS DATE), dd.death_date), CAST(s.last_seen AS DATE), "
     f"dd.death_date) AS follow_up_end, "
-    f"CAST(coalesce(least(CAST(s.last_seen AS DATE), dd.death_date), CAST(s.last_seen AS DATE), "
-    f"dd.death_date) - CAST(i.index_datetime AS DATE) AS INTEGER) AS follow_up_days "
+    f"CASE WHEN follow_up_end >= CAST(i.index_datetime AS DATE) THEN "
+    f"CAST(follow_up_end - CAST(i.index_datetime AS DATE) AS INTEGER) END AS follow_up_days "
     f"FROM ({_index}) i "
     f"LEFT JOIN (SELECT person_id, max(l) AS last_seen FROM ({_all_times}) t GROUP BY person_id) s "
     f"ON s.person_id = i.person_id "

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.functions.criteria import Criteria
+from cohortlens.functions.criteria import Criteria, criteria_from_text
 from cohortlens.operators import (approx, cohort, hierarchy, people, profiling, quality, records,
                                   vocabulary)
 from cohortlens.plans import jobs
@@ -37,6 +37,8 @@ DIRECT_ALL = (("SiteLab", "LAB-00000"), ("ICD9Proc", "00.04"))
 # padding, to show which terms are dropped.
 TYPED = (("ICD10CM", "A00.8"), ("ICD10CM", "Z99.999"), ("icd10cm", "A06.3"),
          (" ATC ", " A01A "), ("LOINC", "0000-0"))
+# The same kind of criteria as two texts.
+TYPED_TEXT = ("ICD10CM, ATC, SiteLab", "A00.8;A06.3, A01A, LAB-00000")
 # Named cohorts for the overlap report (the last repeats the second).
 OVERLAP = {
     "conditions": (("ICD10CM", "A00.8"), ("ICD10CM", "A06.3")),
@@ -66,6 +68,18 @@ def ontology(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.ontology(_cdm(spark, folder))
 
 
+def ontology_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dictionary at a new place and read the stored copy."""
+    path = scratch_path(spark, "ontology")
+    vocabulary.ontology(_cdm(spark, folder), path)
+    return vocabulary.ontology(_cdm(spark, folder), path)
+
+
+def criteria_text_unpacking(spark: SparkSession, folder: str) -> DataFrame:
+    """Criteria typed as two texts, mapped to concepts."""
+    return vocabulary.map_criteria(_cdm(spark, folder), criteria_from_text(*TYPED_TEXT))
+
+
 def ontology_summary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.ontology_summary(_cdm(spark, folder))
 
@@ -192,6 +206,14 @@ def demographic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return people.demographic_breakdown(people.demographics(_cdm(spark, folder), None, AS_OF_YEAR))
 
 
+def clinical_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each decoded table of the demonstration cohort, whose persons are found once."""
+    cdm = _cdm(spark, folder)
+    path = scratch_path(spark, "persons")
+    _cohort(cdm).write.parquet(path)
+    return records.clinical_row_counts(cdm, spark.read.parquet(path))
+
+
 def encounters(spark: SparkSession, folder: str) -> DataFrame:
     return records.encounters(_cdm(spark, folder))
 
@@ -353,6 +375,14 @@ def cohort_search_job(spark: SparkSession, folder: str) -> DataFrame:
         name="demonstration")[1]
 
 
+def cohort_search_job_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved search by recorded source codes, less a mapped exclusion."""
+    return jobs.cohort_search_job(
+        _cdm(spark, folder), scratch_path(spark, "searches"),
+        DIRECT_OR.vocabularies_text, DIRECT_OR.codes_text, "direct", "or",
+        EXCLUDE_OR.vocabularies_text, EXCLUDE_OR.codes_text, "mapped", "or")[1]
+
+
 def cohort_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     cdm = _cdm(spark, folder)
     return jobs.cohort_extract_job(cdm, _cohort(cdm), scratch_path(spark, "extract"), AS_OF_YEAR)

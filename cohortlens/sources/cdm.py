@@ -221,15 +221,21 @@ class Cdm:
 
         Use only for frames whose rows are concepts (dictionaries, expanded
         concept sets), whose size is bounded by the concept table.  When the
-        whole vocabulary is over the budget, a frame of narrow rows (give
-        their width as ``row_bytes``, for instance the concept set of one
-        search) is counted and still broadcast if it fits on its own.
+        whole vocabulary is over the budget, the frame itself is measured, by
+        ``row_bytes`` per row or by its own columns, and still broadcast if it
+        fits: the few genders stay a broadcast beside any vocabulary.
         """
+        return F.broadcast(df) if self.fits(df, row_bytes) else df
+
+    def fits(self, df: DataFrame, row_bytes: int | None = None) -> bool:
+        """Whether a frame of concepts fits the broadcast budget."""
         if self.vocabulary_broadcastable():
-            return F.broadcast(df)
-        if row_bytes is not None and df.count() * row_bytes <= BROADCAST_MAX_BYTES:
-            return F.broadcast(df)
-        return df
+            return True
+        if row_bytes is not None:
+            return self.counted_fits(df, row_bytes)
+        text = [F.coalesce(F.length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+        n, chars = df.agg(F.count(F.lit(1)), F.sum(sum(text, F.lit(0)))).first()
+        return n * FIXED_BYTES_PER_CONCEPT + 2 * (chars or 0) <= BROADCAST_MAX_BYTES
 
     def small_if_counted(self, df: DataFrame, row_bytes: int) -> DataFrame:
         """Broadcast ``df`` only if its counted rows of ``row_bytes`` fit the budget.

@@ -157,3 +157,27 @@ def test_characterization_against_the_population(cdm):
         ("Measurement", 12): (1, 2, 0.25, 0.25, 1.0),
         ("Drug", 9): (1, 2, 0.25, 0.25, 1.0),
     }
+
+
+def test_overlapping_codes_hit_each_record_once(cdm):
+    once = cohort.side_hits(cdm, [Criteria((C1,))]).count()
+    assert cohort.side_hits(cdm, [Criteria((C1, C1, (" " + C1[0], C1[1])))]).count() == once
+
+
+def test_concept_counts_keep_the_strategy_of_the_criteria(cdm):
+    direct = Criteria((C1,), "direct")
+    assert sorted(cohort.concept_counts(cdm, direct).collect()) == sorted(
+        cohort.concept_counts(cdm, [C1], "direct").collect())
+
+
+def test_dictionaries_stay_broadcast_beside_a_large_vocabulary(cdm, monkeypatch):
+    from cohortlens.operators import people
+    from cohortlens.sources import cdm as source
+
+    want = sorted(people.demographics(cdm, None, 2024).collect(), key=str)
+    rows, _ = cdm.concept_size()
+    monkeypatch.setattr(cdm, "_concept_size", (rows, source.BROADCAST_MAX_BYTES + 1))
+    got = people.demographics(cdm, None, 2024)
+    assert "gender_concept_id" not in " ".join(
+        line for line in got._jdf.queryExecution().toString().splitlines() if "Exchange hashpartitioning" in line)
+    assert sorted(got.collect(), key=str) == want

@@ -36,3 +36,7 @@ def test_strategy_and_rule_are_case_insensitive(strategy, rule):
 def test_unknown_strategy_or_rule_is_an_error(strategy, rule):
     with pytest.raises(ValueError):
         Criteria((("ATC", "A01A"),), strategy, rule)
+
+
+def test_single_code_serves_every_vocabulary():
+    assert criteria_from_text("ICD10CM, ICD9CM,", "Z9") == [("ICD10CM", "Z9"), ("ICD9CM", "Z9")]

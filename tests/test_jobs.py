@@ -108,3 +108,20 @@ def test_declared_schema_widens_and_matches_names(spark, tmp_path):
     rows = sorted(got.select("person_id", "gender_concept_id", "year_of_birth",
                              "race_concept_id").collect())
     assert [tuple(r) for r in rows] == [(1, 10, 1950, None), (2, 0, 1960, None)]
+
+
+def test_stored_dictionary_survives_a_stopped_write(cdm, spark, tmp_path):
+    path = str(tmp_path / "dictionary")
+    # A folder as a stopped write leaves it: some files, no mark of success.
+    spark.range(3).write.parquet(f"{path}/run-0")
+    (tmp_path / "dictionary" / "run-0" / "_SUCCESS").unlink()
+    want = sorted(vocabulary.ontology(cdm).collect())
+    assert sorted(vocabulary.ontology(cdm, path).collect()) == want
+    changed = cdm.with_table("concept", cdm.table("concept").limit(1))
+    assert sorted(vocabulary.ontology(changed, path).collect()) == want
+
+
+def test_bundle_counts_equal_the_records_of_the_cohort(cdm):
+    counts = {r.dataset: r.n_rows for r in records.clinical_row_counts(cdm, [100, 101, 101, -5]).collect()}
+    assert set(counts) == set(records.BUNDLE_NAMES)
+    assert counts["Condition"] == cdm.table("condition_occurrence").where("person_id in (100, 101)").count()

@@ -52,14 +52,14 @@ def test_approx_person_counts_are_within_five_percent(small):
            for r in approx.approx_concept_person_counts(small).collect()}
     assert set(est) == set(exact)
     for key, n in exact.items():
-        assert abs(est[key] - n) <= max(1.0, 0.05 * n), key
+        assert abs(est[key] - n) <= 0.05 * n, key
 
 
 def test_approx_cohort_size_is_within_five_percent(small):
     include = [("ICD10CM", "A00.8"), ("SiteLab", "LAB-00000"), ("ATC", "A01A")]
     exact = cohort.find_patients(small, Criteria(tuple(include))).count()
     est = approx.approx_cohort_size(small, include).first().approx_persons
-    assert abs(est - exact) <= max(1.0, 0.05 * exact)
+    assert abs(est - exact) <= 0.05 * exact
 
 
 def test_approx_percentiles_are_within_the_rank_error(small):
