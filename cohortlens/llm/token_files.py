@@ -37,7 +37,8 @@ _PACK_SCHEMA = ("part int, pack int, dictionary string, ids array<long>, n_token
 class Encoder(dict):
     """Token ids of a text as bytes (unsigned 32-bit, little-endian), remembering the ids of each word.
 
-    The tokenizer must never join what white space parts, and drop the white space.
+    Meant for tokenizers that ignore case and white space and keep letters, digits
+    and marks apart.
     """
 
     def __init__(self, path: str):
@@ -45,7 +46,13 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        # Case does not matter, and a closing mark is a token apart: many new words are known ones in disguise.
+        plain = word.lower()
+        stem = plain.rstrip(b".,!?;:")
+        if b"<|" not in word and stem != word and (stem == plain or stem[-1:].isalnum()):
+            found = self[stem] + (self[plain[len(stem):]] if stem != plain else b"")
+        else:
+            found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) < WORDS_KEPT:
             self[word] = found
         return found
