@@ -16,13 +16,6 @@ def is_valid(column: str = "invalid_reason") -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def first_non_null_time(primary: str, fallback: str | None) -> Column:
-    """A record's time: ``primary``, or the start of day of ``fallback``."""
-    if fallback is None:
-        return F.col(primary)
-    return F.coalesce(F.col(primary), F.col(fallback).cast("timestamp_ntz"))
-
-
 def record_date(primary: str, fallback: str | None) -> Column:
     """A record's calendar date: date of ``primary``, else ``fallback``."""
     if fallback is None:

@@ -12,11 +12,14 @@ per-group sort stays small while the answer stays exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.runtime import lineage_dir
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -28,45 +31,46 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 def exact_median(df: DataFrame, keys: list[str], value: str,
                  extra_aggs: list[Column] | None = None,
                  accuracy: int = DEFAULT_ACCURACY,
-                 name: str = "median") -> DataFrame:
+                 name: str = "median",
+                 small: Callable[[DataFrame], DataFrame] = lambda bounds: bounds) -> DataFrame:
     """Per ``keys`` group: the exact median of non-null ``value``.
 
     The median of an even count is the mean of the two middle values.
     Groups are compared null-safely, so a null key is a group of its own.
     ``extra_aggs`` are computed in the same first aggregation over all rows of
     the group (nulls included) and returned beside the median.  Groups with no
-    non-null value get a null median.
+    non-null value get a null median.  ``small`` may mark the bounds (one row
+    per group) for broadcast; rows are then never shuffled by group.  The
+    first aggregation is written to the shared checkpoint folder, as it is
+    read three times.
     """
     extra_aggs = extra_aggs or []
     v = F.col(value)
     margin = 5.0 / accuracy
     lo_p, hi_p = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+    lineage_dir(df.sparkSession)
     stats = df.groupBy(*keys).agg(
         *extra_aggs,
         F.count(v).alias("_n"),
         F.percentile_approx(v, [lo_p, hi_p], accuracy).alias("_bracket"),
-    ).withColumn("_lo", F.col("_bracket")[0]).withColumn("_hi", F.col("_bracket")[1]).drop("_bracket")
-
-    bounds = stats.where(F.col("_n") > 0).select(*keys, "_n", "_lo", "_hi")
-    vals = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
-    b = bounds.alias("b")
-    joined = vals.alias("v").join(b, _null_safe_on(vals.alias("v"), b, keys)).select(
-        *[F.col(f"v.{k}").alias(k) for k in keys], "_v", "_n", "_lo", "_hi")
+    ).withColumn("_lo", F.col("_bracket")[0]).withColumn("_hi", F.col("_bracket")[1]).drop(
+        "_bracket").checkpoint()
 
-    below = joined.groupBy(*keys).agg(
-        F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"))
-    # Values inside the bracket are counted per distinct value first
-    # (combined map-side), so a value repeated across a large share of the
-    # group is one row; ranks are then running totals of those counts.
-    cands = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-             .groupBy(*keys, "_v", "_n").agg(F.count(F.lit(1)).alias("_c")))
-    c = cands.alias("c")
-    bl = below.alias("bl")
-    cands = c.join(bl, _null_safe_on(c, bl, keys)).select(
-        *[F.col(f"c.{k}").alias(k) for k in keys], "_v", "_n", "_c", "_below")
-    order = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-    upto = F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = cands.withColumn("_last", upto + F.col("_below"))
+    groups = {k: f"_group_{k}" for k in keys}
+    bounds = stats.where(F.col("_n") > 0).select(
+        *[F.col(k).alias(g) for k, g in groups.items()], "_n", "_lo", "_hi")
+    same_group = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(g)) for k, g in groups.items()],
+                        F.lit(True))
+    # One pass gives each value inside the bracket with its count, and the
+    # count of all values below it under a null value.  Both are combined
+    # map-side, so a value repeated across a large share of the group is one
+    # row; ranks are then running totals of those counts.
+    counted = (df.join(small(bounds), same_group).where(v <= F.col("_hi"))
+               .groupBy(*keys, "_n", F.when(v >= F.col("_lo"), v).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    order = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first())
+    ranked = counted.withColumn(
+        "_last", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
     first = F.col("_last") - F.col("_c") + 1

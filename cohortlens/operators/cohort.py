@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators.people import earliest_death
 from cohortlens.operators.profiling import record_concepts, record_spans
+from cohortlens.operators.records import persons_frame
 from cohortlens.operators.vocabulary import (CriteriaLike, map_criteria, ontology,
                                              search_concept_rows, search_concepts_direct)
 from cohortlens.runtime import lineage_dir
-from cohortlens.schema import DOMAINS, Domain
+from cohortlens.schema import DOMAINS
 from cohortlens.sources.cdm import PERSON_ID_BYTES, Cdm
 
 PERSON_DDL = "person_id bigint"
@@ -279,11 +280,14 @@ def cohort_follow_up(cdm: Cdm, criteria: CriteriaLike) -> DataFrame:
     visits or any record) and the earliest death date; follow_up_days counts
     days from the index day to that end, null without an index time or when the
     index record is dated after the end (as after a recorded death).  The
-    three inputs are aggregates by person_id, so they join on a shared
-    partitioning.
+    index times are written once to the shared checkpoint folder; their
+    persons, broadcast when counted small, cut the records down before these
+    are aggregated.
     """
-    index = cohort_index_date(cdm, criteria).select("person_id", "index_datetime")
-    spans = record_spans(cdm).select("person_id", "last_seen")
+    lineage_dir(cdm.spark)
+    index = cohort_index_date(cdm, criteria).select("person_id", "index_datetime").checkpoint()
+    members = cdm.small_if_counted(index.select("person_id"), PERSON_ID_BYTES)
+    spans = record_spans(cdm, members).select("person_id", "last_seen")
     out = (index.join(spans, "person_id", "left")
            .join(earliest_death(cdm), "person_id", "left"))
     end = F.least(F.to_date("last_seen"), F.col("death_date"))
@@ -306,9 +310,9 @@ def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
     person costs one row per pair; the denominators are scalar subqueries.
     The cohort's person ids are written once to the shared checkpoint folder
     (this runs the cohort search), so the join and the cohort size read them
-    instead of searching twice.
+    instead of searching twice; counted small, they are broadcast.
     """
-    members = _cohort_ids(cdm, persons)
+    members = persons_frame(cdm, persons)
     c = F.col("concept_id")
     pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0))
              .select("domain_id", "concept_id", "person_id").distinct())
@@ -330,49 +334,33 @@ def cohort_overlap(cdm: Cdm, cohorts: dict[str, CriteriaLike]) -> DataFrame:
     """Pairwise overlap of named mapped or-cohorts.
 
     One pass over the records decides every cohort for every person
-    (:func:`membership`); each person's cohorts become a bit mask, the masks
-    are counted (at most 2^k distinct masks for k cohorts), and pair sizes are
-    read off the mask counts, so no per-person pairs are made.
+    (:func:`membership`); persons are counted per set of cohorts they are in,
+    and pair sizes are read off those counts, so no per-person pairs are made.
     """
     names = sorted(cohorts)
     if len(names) < 2:
         raise ValueError("cohort_overlap needs two or more named criteria sets")
-    if len(names) > 62:
-        raise ValueError("cohort_overlap supports up to 62 cohorts")
     sides = [Criteria.of(cohorts[name], "mapped", "or") for name in names]
     m = membership(cdm, sides)
-    bits = reduce(lambda x, y: x + y, [
-        F.when(F.col(f"met_{i}"), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-        for i in range(len(names))])
-    masks = m.select(bits.alias("_mask")).where(F.col("_mask") != 0).groupBy("_mask").agg(
+    held = F.array_compact(F.array(*[F.when(F.col(f"met_{i}"), F.lit(name))
+                                     for i, name in enumerate(names)]))
+    sets = m.select(held.alias("_held")).where(F.size("_held") > 0).groupBy("_held").agg(
         F.count(F.lit(1)).alias("_n"))
-    pairs = [(a, b, 1 << i, 1 << j) for i, a in enumerate(names) for j, b in enumerate(names)
-             if i < j]
-    pair_col = F.array(*[
-        F.struct(F.lit(a).alias("name_a"), F.lit(b).alias("name_b"),
-                 F.lit(ba).cast("bigint").alias("bit_a"), F.lit(bb).cast("bigint").alias("bit_b"))
-        for a, b, ba, bb in pairs])
-    exploded = masks.select("_mask", "_n", F.explode(pair_col).alias("p")).select(
-        "_mask", "_n", "p.*")
-    in_a = (F.col("_mask").bitwiseAND(F.col("bit_a")) != 0).cast("bigint")
-    in_b = (F.col("_mask").bitwiseAND(F.col("bit_b")) != 0).cast("bigint")
+    pairs = [(a, b) for a in names for b in names if a < b]
+    pair_col = F.array(*[F.struct(F.lit(a).alias("name_a"), F.lit(b).alias("name_b")) for a, b in pairs])
+    exploded = sets.select("_held", "_n", F.explode(pair_col).alias("p")).select("_held", "_n", "p.*")
+    in_a = F.array_contains("_held", F.col("name_a")).cast("bigint")
+    in_b = F.array_contains("_held", F.col("name_b")).cast("bigint")
     agg = exploded.groupBy("name_a", "name_b").agg(
         F.sum(in_a * F.col("_n")).alias("n_a"),
         F.sum(in_b * F.col("_n")).alias("n_b"),
         F.sum(in_a * in_b * F.col("_n")).alias("n_both"))
-    all_pairs = cdm.spark.createDataFrame([(a, b) for a, b, _, _ in pairs],
-                                          "name_a string, name_b string")
+    all_pairs = cdm.spark.createDataFrame(pairs, "name_a string, name_b string")
     return F.broadcast(all_pairs).join(agg, ["name_a", "name_b"], "left").select(
         "name_a", "name_b",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_a", "n_b", "n_both"]])
 
 
-def _cohort_ids(cdm: Cdm, persons: DataFrame) -> DataFrame:
-    """The cohort's distinct person ids, written once to the shared checkpoint folder."""
-    lineage_dir(cdm.spark)
-    return persons.select("person_id").distinct().checkpoint()
-
-
 def cohort_records_per_domain(cdm: Cdm, persons: DataFrame) -> DataFrame:
     """Per cohort person and domain (six record tables and visits): row counts.
 
@@ -385,13 +373,9 @@ def cohort_records_per_domain(cdm: Cdm, persons: DataFrame) -> DataFrame:
     """
     sources: list[tuple[str, str]] = [(d.name, d.table) for d in DOMAINS]
     sources.append(("Visit", "visit_occurrence"))
-    members = cdm.small_if_counted(_cohort_ids(cdm, persons), PERSON_ID_BYTES)
+    members = persons_frame(cdm, persons)
     rows = _union_all([
         cdm.table(table).select("person_id", F.lit(name).alias("domain_id"))
         for name, table in sources
     ]).join(members, "person_id", "left_semi")
     return rows.groupBy("person_id", "domain_id").agg(F.count(F.lit(1)).alias("n_records"))
-
-
-def domain_of(name: str) -> Domain:
-    return next(d for d in DOMAINS if d.name == name)

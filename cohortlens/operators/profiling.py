@@ -101,8 +101,11 @@ PERSON_TIMES = [
 ]
 
 
-def record_spans(cdm: Cdm) -> DataFrame:
-    """Per person_id found in visits or records: first and last time seen, and row count."""
+def record_spans(cdm: Cdm, persons: DataFrame | None = None) -> DataFrame:
+    """Per person_id found in visits or records: first and last time seen, and row count.
+
+    With ``persons`` (person_id), only their rows are read into the aggregation.
+    """
     parts = []
     for table, cols in PERSON_TIMES:
         t = [F.col(c) for c in cols]
@@ -110,7 +113,10 @@ def record_spans(cdm: Cdm) -> DataFrame:
         last = t[0] if len(t) == 1 else F.greatest(*t)
         parts.append(cdm.table(table).select("person_id", first.alias("_first"),
                                              last.alias("_last")))
-    return _union_all(parts).groupBy("person_id").agg(
+    rows = _union_all(parts)
+    if persons is not None:
+        rows = rows.join(persons, "person_id", "left_semi")
+    return rows.groupBy("person_id").agg(
         F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"),
         F.count(F.lit(1)).alias("n_rows"))
 
@@ -136,6 +142,10 @@ def visits_by_type_year(cdm: Cdm) -> DataFrame:
         F.avg(stay).alias("mean_stay_days"))
 
 
+# Broadcast size of one group's ids, count and value bounds, hash-table share included.
+GROUP_BOUNDS_BYTES = 64
+
+
 def measurement_value_stats(cdm: Cdm) -> DataFrame:
     """Counts, extremes, mean and exact median of numeric results per (lab, unit)."""
     m = cdm.table("measurement").select("measurement_concept_id", "unit_concept_id",
@@ -146,7 +156,7 @@ def measurement_value_stats(cdm: Cdm) -> DataFrame:
         extra_aggs=[F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_values"),
                     F.min(v).alias("min_value"), F.max(v).alias("max_value"),
                     F.avg(v).alias("mean_value")],
-        name="median_value")
+        name="median_value", small=lambda bounds: cdm.small_if_counted(bounds, GROUP_BOUNDS_BYTES))
     return out.select("measurement_concept_id", "unit_concept_id", "n_rows", "n_values",
                       "min_value", "max_value", "mean_value", "median_value")
 

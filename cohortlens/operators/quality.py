@@ -43,19 +43,13 @@ def rows_with_repeated_key(cdm: Cdm, df: DataFrame, key: str) -> DataFrame:
     return df.join(side, df[key].eqNullSafe(side["_key"]), "left_semi")
 
 
-# Tables up to this many rows count distinct whole rows in one aggregation;
-# larger ones find repeated rows through a row hash first.
-DIRECT_DISTINCT_ROWS = 10_000_000
-
-
 def validate_cdm(cdm: Cdm, fail_on_duplicate_concepts: bool = True) -> DataFrame:
     """Per present table: rows, distinct non-null keys and exact repeated rows.
 
     Rows and distinct keys of all tables come from one job.  Repeated rows
-    of a small table are counted by a distinct over whole rows; a large table
-    avoids moving whole rows where possible: a 64-bit hash of each row is
-    aggregated first, a row whose hash no other row shares has no copy, and
-    only the rows sharing a hash are compared whole (see
+    are found without moving whole rows where possible: a 64-bit hash of each
+    row is aggregated first, a row whose hash no other row shares has no copy,
+    and only the rows sharing a hash are compared whole (see
     :func:`rows_with_repeated_key`), so the count stays exact.  The report is
     returned as a small DataFrame.  A concept_id held twice raises
     :class:`DuplicateConceptError`.
@@ -75,8 +69,7 @@ def validate_cdm(cdm: Cdm, fail_on_duplicate_concepts: bool = True) -> DataFrame
     for name in present:
         df = cdm.table(name)
         whole = [F.col(c) for c in df.columns]
-        if sizes[name][0] > DIRECT_DISTINCT_ROWS:
-            df = rows_with_repeated_key(cdm, df.withColumn("_hash", F.xxhash64(*whole)), "_hash")
+        df = rows_with_repeated_key(cdm, df.withColumn("_hash", F.xxhash64(*whole)), "_hash")
         repeated.append(df.agg((F.count(F.lit(1)) - F.countDistinct(F.struct(*whole)))
                                .alias("n_repeated_rows")).select(F.lit(name).alias("table_name"),
                                                                  "n_repeated_rows"))
@@ -97,8 +90,6 @@ VALIDATION_DDL = "table_name string, n_rows bigint, n_distinct_key bigint, n_rep
 PERSON_TABLES = ["death", "visit_occurrence"] + [d.table for d in DOMAINS]
 
 
-
-
 def known_persons(cdm: Cdm) -> DataFrame:
     """The person ids of the person table, broadcast when their counted size fits."""
     return cdm.small_if_counted(cdm.table("person").select("person_id"), PERSON_ID_BYTES)
@@ -199,9 +190,9 @@ def condition_dedup(cdm: Cdm, output_path: str | None = None) -> DataFrame:
 
     Where the rows of an id differ, the row kept is the greatest by its
     column values, so the choice is deterministic.  Ids on one row pass
-    through untouched: the repeated ids are found from the id column alone,
-    and when they fit the broadcast budget only their rows are grouped, so
-    the table is not shuffled; otherwise every row is grouped by id.  With
+    through untouched: the repeated ids are found from the id column alone
+    and only their rows are grouped.  While those ids fit the broadcast
+    budget, the table is not shuffled to tell the two apart.  With
     ``output_path`` the result is written as a new run folder under it,
     which replaces earlier runs as the current table (see
     :func:`current_table`); earlier runs are left in place, never deleted.
@@ -211,13 +202,10 @@ def condition_dedup(cdm: Cdm, output_path: str | None = None) -> DataFrame:
     lineage_dir(cdm.spark)
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
                 .select(F.col(key).alias("_key")).checkpoint())
-    if cdm.counted_fits(repeated, KEY_BYTES):
-        side = F.broadcast(repeated)
-        on = df[key].eqNullSafe(side["_key"])
-        single = df.join(side, on, "left_anti")
-        out = single.unionByName(_keep_one_row(df.join(side, on, "left_semi"), key))
-    else:
-        out = _keep_one_row(df, key)
+    side = cdm.small_if_counted(repeated, KEY_BYTES)
+    on = df[key].eqNullSafe(side["_key"])
+    single = df.join(side, on, "left_anti")
+    out = single.unionByName(_keep_one_row(df.join(side, on, "left_semi"), key))
     if output_path:
         target = new_run_path(output_path)
         out.write.mode("errorifexists").parquet(target)

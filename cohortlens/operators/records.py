@@ -4,7 +4,8 @@ Each extractor keeps one output row per input record row of the chosen
 persons (repeats and re-sent rows stay as they are) and replaces concept ids
 by dictionary attributes through left joins.  The dictionaries are bounded by
 the vocabulary and are broadcast, so decoding adds no shuffle and is immune to
-skew on hot concepts; the person filter is a semi-join.
+skew on hot concepts.  The cohort is found once and its ids are broadcast when
+their counted size fits, so the record tables are not shuffled to filter them.
 """
 
 from __future__ import annotations
@@ -17,20 +18,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import is_valid
+from cohortlens.runtime import lineage_dir
 from cohortlens.schema import DOMAIN_BY_NAME, Domain
-from cohortlens.sources.cdm import Cdm
+from cohortlens.sources.cdm import PERSON_ID_BYTES, Cdm
 
 PersonsLike = DataFrame | Iterable[int] | None
 
 
 def persons_frame(cdm: Cdm, persons: PersonsLike) -> DataFrame | None:
-    """A one-column (person_id) frame of the requested persons, or None for everyone."""
+    """The distinct ids (person_id) of the requested persons, or None for everyone.
+
+    A frame is evaluated once per :class:`Cdm`, into the shared checkpoint
+    folder: it may be a whole cohort search, and several extractions use it.
+    """
     if persons is None:
         return None
-    if isinstance(persons, DataFrame):
-        return persons.select(F.col("person_id").cast("bigint").alias("person_id"))
-    ids = sorted({int(p) for p in persons})
-    return cdm.spark.createDataFrame([(i,) for i in ids], "person_id bigint")
+    if not isinstance(persons, DataFrame):
+        ids = sorted({int(p) for p in persons})
+        return cdm.spark.createDataFrame([(i,) for i in ids], "person_id bigint")
+    key = ("persons", id(persons))
+    if key not in cdm.memo:
+        lineage_dir(cdm.spark)
+        ids = persons.select(F.col("person_id").cast("bigint").alias("person_id")).distinct().checkpoint()
+        # The frame is kept beside its ids, so no other frame can take its identity.
+        cdm.memo[key] = persons, cdm.small_if_counted(ids, PERSON_ID_BYTES)
+    return cdm.memo[key][1]
 
 
 def restrict(df: DataFrame, persons: DataFrame | None) -> DataFrame:

@@ -155,6 +155,8 @@ def cohort_extract_job(cdm: Cdm, persons: DataFrame | list[int] | None, out_dir:
 
     The cohort is frozen first (written under ``persons``) so that every
     dataset, including those written by a later rerun, uses the same persons.
+    A folder serves one cohort and one ``as_of_year``: a rerun with others
+    raises ValueError and writes nothing.
     Each dataset is written once into a run folder under
     ``<out_dir>/<dataset>``; a rerun skips datasets with a committed run and
     writes the missing ones.  Returns (dataset, n_rows) of the written data.
@@ -162,13 +164,19 @@ def cohort_extract_job(cdm: Cdm, persons: DataFrame | list[int] | None, out_dir:
     spark = cdm.spark
     base = out_dir.rstrip("/")
     cohort_runs = committed_runs(spark, f"{base}/persons")
+    asked = records.persons_frame(cdm, persons)
+    if asked is None:
+        asked = cdm.table("person").select("person_id").distinct()
+    asked = asked.withColumn("as_of_year", F.lit(as_of_year).cast("int"))
     if not cohort_runs:
-        frame = records.persons_frame(cdm, persons)
-        if frame is None:
-            frame = cdm.table("person").select("person_id")
-        frame.distinct().write.mode("errorifexists").parquet(new_run_path(f"{base}/persons"))
+        asked.write.mode("errorifexists").parquet(new_run_path(f"{base}/persons"))
         cohort_runs = committed_runs(spark, f"{base}/persons")
-    frozen = spark.read.parquet(cohort_runs[0])
+    else:
+        stored = spark.read.parquet(cohort_runs[0])
+        unmatched = stored.union(asked).groupBy("person_id", "as_of_year").count().where("count != 2")
+        if not unmatched.isEmpty():
+            raise ValueError(f"{base} holds the extraction of another cohort or year")
+    frozen = spark.read.parquet(cohort_runs[0]).select("person_id")
 
     builders = {
         "demographics": lambda: people.demographics(cdm, frozen, as_of_year),

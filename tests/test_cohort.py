@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.functions.criteria import Criteria
-from cohortlens.operators import cohort, vocabulary
+from cohortlens.operators import cohort, records, vocabulary
 from tiny import tiny_cdm
 
 C1 = ("ICD10CM", "C1")
@@ -128,6 +128,24 @@ def test_sides_with_different_rules_in_one_pass(cdm):
     assert row == {"included": 4, "excluded": 0, "overlap": 0, "final": 4}
 
 
+def test_overlap_of_many_cohorts(cdm):
+    named = {f"c{i:02}": [C1] if i % 2 else [ATC] for i in range(70)}
+    few = {(r.name_a, r.name_b): (r.n_a, r.n_b, r.n_both) for r in
+           cohort.cohort_overlap(cdm, {"c00": [ATC], "c01": [C1]}).collect()}
+    many = {(r.name_a, r.name_b): (r.n_a, r.n_b, r.n_both) for r in
+            cohort.cohort_overlap(cdm, named).collect()}
+    assert len(many) == 70 * 69 // 2
+    assert many["c00", "c69"] == many["c00", "c01"] == few["c00", "c01"]
+
+
+def test_extraction_for_a_searched_cohort_does_not_shuffle_records(cdm):
+    found = cohort.find_patients(cdm, [C1])
+    plan = records.measurements(cdm, found)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "strategy=broadcast" in plan
+    # The search was run once: the ids are read back, not searched again.
+    assert "concept_ancestor" not in plan
+
+
 def test_overlap_with_a_cohort_that_maps_nothing(cdm):
     rows = {(r.name_a, r.name_b): (r.n_a, r.n_b, r.n_both) for r in
             cohort.cohort_overlap(cdm, {"c": [C1], "z": [("ATC", "NOPE")]}).collect()}

@@ -68,9 +68,15 @@ def test_extraction_resumes_after_a_stop(cdm, spark, tmp_path, monkeypatch):
     assert "procedures" not in done_before and "conditions" in done_before
     monkeypatch.undo()
 
+    # The folder belongs to its first cohort and year.
+    for others, year in (([999], 2024), ([100, 101], 2024), (persons, 2023)):
+        with pytest.raises(ValueError):
+            jobs.cohort_extract_job(cdm, others, out, as_of_year=year)
+    assert "procedures" not in os.listdir(out)
+
     counts = {r.dataset: r.n_rows for r in
-              jobs.cohort_extract_job(cdm, [999], out, as_of_year=2024).collect()}
-    # Finished datasets are untouched, and the frozen cohort of the first run is kept.
+              jobs.cohort_extract_job(cdm, persons, out, as_of_year=2024).collect()}
+    # Finished datasets are untouched.
     for d, runs in done_before.items():
         assert sorted(os.listdir(os.path.join(out, d))) == runs
     assert counts == {"demographics": 3, "encounters": 3, "observations": 1, "conditions": 3,

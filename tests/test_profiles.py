@@ -132,8 +132,9 @@ def test_repeated_rows_found_through_hashes_equal_direct_counts(spark, data_dir,
                 sorted(map(tuple, quality.duplicate_record_ids(c).collect())))
 
     direct = run()
-    monkeypatch.setattr(quality, "DIRECT_DISTINCT_ROWS", 0)
-    assert run() == direct
+    c = Cdm.from_parquet(spark, folder)
+    assert {row[0]: row[3] for row in direct[0]} == {
+        name: c.table(name).count() - c.table(name).distinct().count() for name in c.present}
     # Repeated keys too many to broadcast: the rows are filtered by a join.
     monkeypatch.setattr(cdm_module, "BROADCAST_MAX_BYTES", 0)
     assert run() == direct
