@@ -322,6 +322,90 @@ FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH = _q(
     f"LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY person_id) dd "
     f"ON dd.person_id = i.person_id", ("i_", _inc_pairs))
 
+_index_days = (f"SELECT person_id, CAST(index_datetime AS DATE) AS index_day FROM ({_index}) i "
+               f"WHERE index_datetime IS NOT NULL")
+_dated = " UNION ALL ".join(
+    f"SELECT person_id, '{_d.name}' AS domain_id, {_d.concept_column} AS concept_id, "
+    f"{_d.record_id} AS record_id, "
+    + (f"coalesce(CAST({_d.start_column} AS DATE), {_d.date_fallback})" if _d.date_fallback
+       else f"CAST({_d.start_column} AS DATE)")
+    + f" AS record_date FROM {_d.table}" for _d in DOMAINS)
+CONCEPTS_IN_THE_YEAR_BEFORE_INDEX = _q(
+    f"SELECT r.person_id, r.domain_id, r.concept_id, count(DISTINCT r.record_id) AS n_records, "
+    f"CAST(min(i.index_day - r.record_date) AS INTEGER) AS days_before "
+    f"FROM ({_dated}) r JOIN ({_index_days}) i ON i.person_id = r.person_id "
+    f"WHERE r.concept_id <> 0 AND r.record_date < i.index_day AND r.record_date >= i.index_day - 365 "
+    f"GROUP BY ALL", ("i_", _inc_pairs))
+
+_follow_up = (
+    f"SELECT i.person_id, dd.death_date IS NOT NULL AS died, "
+    f"coalesce(dd.death_date, CAST(s.last_seen AS DATE)) - i.index_day AS t "
+    f"FROM ({_index_days}) i "
+    f"LEFT JOIN (SELECT person_id, max(l) AS last_seen FROM ({_all_times}) t GROUP BY person_id) s "
+    f"ON s.person_id = i.person_id "
+    f"LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM death GROUP BY person_id) dd "
+    f"ON dd.person_id = i.person_id")
+SURVIVAL_FROM_INDEX_TO_DEATH = _with(
+    BASE_CTES + _vocab_ctes("i_", _inc_pairs) + [f"f AS (SELECT * FROM ({_follow_up}) x WHERE t >= 0)"],
+    "SELECT CAST(d.t AS INTEGER) AS day, d.n_at_risk, d.n_deaths, "
+    "product(1 - d.n_deaths / d.n_at_risk) OVER (ORDER BY d.t) AS survival FROM ("
+    "SELECT t, count(*) AS n_deaths, (SELECT count(*) FROM f g WHERE g.t >= f.t) AS n_at_risk "
+    "FROM f WHERE died GROUP BY t) d")
+
+# An era opens where no other exposure of the course started earlier and reaches to within the gap.
+CONTINUOUS_TREATMENT_PER_INGREDIENT = """
+WITH exposure AS (
+  SELECT DISTINCT e.person_id, a.ancestor_concept_id AS drug_concept_id, e.drug_exposure_id AS id,
+    CAST(e.drug_exposure_start_datetime AS DATE) AS first_day,
+    CASE WHEN CAST(e.drug_exposure_end_datetime AS DATE) >= CAST(e.drug_exposure_start_datetime AS DATE)
+           THEN CAST(e.drug_exposure_end_datetime AS DATE)
+         WHEN e.days_supply > 0 THEN CAST(e.drug_exposure_start_datetime AS DATE) + e.days_supply
+         ELSE CAST(e.drug_exposure_start_datetime AS DATE) END AS last_day
+  FROM drug_exposure e
+  JOIN concept_ancestor a ON a.descendant_concept_id = e.drug_concept_id
+  JOIN concept c ON c.concept_id = a.ancestor_concept_id
+  WHERE c.concept_class_id = 'Ingredient' AND c.standard_concept = 'S'
+    AND (c.invalid_reason IS NULL OR c.invalid_reason = '')),
+opening AS (
+  SELECT DISTINCT person_id, drug_concept_id, first_day FROM exposure e WHERE NOT EXISTS (
+    SELECT 1 FROM exposure p WHERE p.person_id = e.person_id AND p.drug_concept_id = e.drug_concept_id
+      AND p.first_day < e.first_day AND p.last_day + 30 >= e.first_day))
+SELECT e.person_id, e.drug_concept_id, o.first_day AS drug_era_start_date,
+  max(e.last_day) AS drug_era_end_date, count(DISTINCT e.id) AS drug_exposure_count
+FROM exposure e ASOF JOIN opening o
+  ON o.person_id = e.person_id AND o.drug_concept_id = e.drug_concept_id AND o.first_day <= e.first_day
+GROUP BY ALL
+"""
+
+_treatment_days = " UNION ALL ".join(
+    f"SELECT e.person_id, {_lit(_name)} AS name, min(CAST(e.drug_exposure_start_datetime AS DATE)) AS d "
+    f"FROM drug_exposure e JOIN ({_index_days}) i ON i.person_id = e.person_id "
+    f"WHERE CAST(e.drug_exposure_start_datetime AS DATE) >= i.index_day AND e.drug_concept_id IN "
+    f"(SELECT concept_id FROM t{_i}_search WHERE domain_id = 'Drug') GROUP BY e.person_id"
+    for _i, _name in enumerate(S.TREATMENTS))
+PERSONS_PER_ORDER_OF_TREATMENTS = _q(
+    f"SELECT coalesce(p.path, '') AS path, count(*) AS n_persons FROM ({_index_days}) i LEFT JOIN ("
+    f"SELECT person_id, string_agg(names, ' > ' ORDER BY d) AS path FROM ("
+    f"SELECT person_id, d, string_agg(name, '+' ORDER BY name) AS names FROM ({_treatment_days}) t "
+    f"GROUP BY person_id, d) s GROUP BY person_id) p ON p.person_id = i.person_id GROUP BY 1",
+    ("i_", _inc_pairs), *[(f"t{_i}_", _pairs) for _i, _pairs in enumerate(S.TREATMENTS.values())])
+
+
+def _removed_rows(table: str) -> str:
+    """One row for a checked table: its copies, orphans, conflicts and clean rows."""
+    key = TABLE_KEYS[table][0]
+    clean = "count(*)" if key == "person_id" else f"count(DISTINCT {key})"
+    known = "person_id IN (SELECT person_id FROM person)"
+    return (f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS n_in, "
+            f"(SELECT count(*) FROM {table}) - count(*) AS n_copies, "
+            f"count(*) FILTER (NOT {known}) AS n_orphans, "
+            f"count(*) FILTER ({known}) - {clean} FILTER ({known}) AS n_conflicts, "
+            f"{clean} FILTER ({known}) AS n_clean FROM (SELECT DISTINCT * FROM {table}) d")
+
+
+ROWS_REMOVED_PER_TABLE = " UNION ALL ".join(
+    _removed_rows(_t) for _t in ["death", "visit_occurrence"] + [_d.table for _d in DOMAINS])
+
 _concept_pairs = _records(where="{c} IS NOT NULL AND {c} <> 0")
 COHORT_CONCEPTS_AGAINST_POPULATION = _with(_cohort_ctes(), (
     f"SELECT domain_id, concept_id, n_cohort_persons, n_persons, "
@@ -584,6 +668,11 @@ def reference_sql() -> dict[str, str]:
         "cohort_index_date": FIRST_HIT_PER_PERSON,
         "cohort_incidence_by_year": NEW_PERSONS_PER_YEAR,
         "cohort_follow_up": FOLLOW_UP_FROM_INDEX_TO_LAST_SEEN_OR_DEATH,
+        "cohort_baseline_features": CONCEPTS_IN_THE_YEAR_BEFORE_INDEX,
+        "cohort_survival": SURVIVAL_FROM_INDEX_TO_DEATH,
+        "drug_eras": CONTINUOUS_TREATMENT_PER_INGREDIENT,
+        "treatment_pathways": PERSONS_PER_ORDER_OF_TREATMENTS,
+        "clean_cdm": ROWS_REMOVED_PER_TABLE,
         "cohort_characterization": COHORT_CONCEPTS_AGAINST_POPULATION,
         "cohort_overlap": PAIRWISE_COHORT_OVERLAP,
         "cohort_records_per_domain": COHORT_ROWS_PER_PERSON_AND_DOMAIN,

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.criteria import Criteria, criteria_from_text
-from cohortlens.operators import (approx, cohort, hierarchy, people, profiling, quality, records,
-                                  vocabulary)
+from cohortlens.operators import (approx, cleaning, cohort, hierarchy, people, profiling, quality, records,
+                                  studies, vocabulary)
 from cohortlens.plans import jobs
 from cohortlens.runtime import scratch_path
 from cohortlens.sources.cdm import Cdm
@@ -46,6 +46,12 @@ OVERLAP = {
     "labs": (("SiteLab", "LAB-00000"),),
     "drugs_again": (("ATC", "A01A"),),
 }
+# Treatments whose order of start is followed: two drug classes and one within the first.
+TREATMENTS = {
+    "A01A": (("ATC", "A01A"),),
+    "A01AB": (("ATC", "A01AB"),),
+    "A01B": (("ATC", "A01B"),),
+}
 AS_OF_YEAR = 2024
 
 INCLUDE_OR = Criteria(INCLUDE, "mapped", "or")
@@ -193,6 +199,27 @@ def cohort_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return people.demographic_breakdown(people.demographics(cdm, _cohort(cdm), AS_OF_YEAR))
 
 
+# -------------------------------------------------------------------- studies
+def cohort_baseline_features(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.cohort_baseline_features(_cdm(spark, folder), INCLUDE)
+
+
+def cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.cohort_survival(_cdm(spark, folder), INCLUDE)
+
+
+def matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.matched_controls(_cdm(spark, folder), INCLUDE)
+
+
+def drug_eras(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.drug_eras(_cdm(spark, folder), output_path=scratch_path(spark, "drug_eras"))
+
+
+def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    return studies.treatment_pathways(_cdm(spark, folder), INCLUDE, TREATMENTS)
+
+
 # ----------------------------------------------------------------- extraction
 def demographics(spark: SparkSession, folder: str) -> DataFrame:
     return people.demographics(_cdm(spark, folder), None, AS_OF_YEAR)
@@ -325,6 +352,10 @@ def load_cdm(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_cdm(spark, folder)[1]
 
 
+def clean_cdm(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_cdm(_cdm(spark, folder), scratch_path(spark, "clean"))
+
+
 def validate_cdm(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_cdm(_cdm(spark, folder))
 
