@@ -58,8 +58,10 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     scans = F.array(*[F.when(F.array_contains("todo", r.name) & F.col("text").rlike(_long_enough(r)),
                              F.struct(F.lit(i).alias("rule"), _matches(F.col("text"), r).alias("matches")))
                       for i, r in enumerate(rules)])
-    hits = texts.select("blob", F.explode(scans).alias("scan")).where("scan is not null")
-    hits = hits.select("blob", "scan.rule", F.posexplode("scan.matches").alias("nth", "m")).where("m.long is not null")
+    hits = texts.select("blob", F.explode(scans).alias("scan")).where("scan is not null").select("blob", "scan.*")
+    # A row repeated in full brings its text more than once; the running sum must see each match once.
+    hits = hits.dropDuplicates(["blob", "rule"]).select(
+        "blob", "rule", F.posexplode("matches").alias("nth", "m")).where("m.long is not null")
     upto = W.partitionBy("blob", "rule").orderBy("nth")
     least = F.element_at(F.array(*[F.lit(r.least) for r in rules]), F.col("rule") + 1)
     kind = F.element_at(F.array(*[F.lit(r.kind) for r in rules]), F.col("rule") + 1)
