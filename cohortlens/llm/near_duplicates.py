@@ -119,8 +119,8 @@ def _index(length: int, percent: int, documents: int):
                             else shingles[:0])
                 seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _lists(keys)],
-                ["doc_id", "n_shingles", "node", "keys"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 _lists(keys)], ["doc_id", "text_hash", "n_shingles", "node", "keys"])
     return run
 
 
@@ -185,19 +185,14 @@ def _pairs_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return shared.select(*pair).union(close.select(*pair)).distinct()
 
 
-def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
-
-    Two documents are linked when their sets of ``length``-word shingles share
-    ``percent`` of 100 shingles or more; ``component_id`` is the smallest doc_id
-    that links lead to.  Documents without words, or null, are linked with
-    nothing.  Rows that repeat a doc_id are linked by their own texts; a null
-    doc_id never names a component, so one without named partners gets null.
-    """
+def _components(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, component) for every row of ``documents``; component is null for texts
+    without words.  Only doc_id and text hash together name a row: ids may be null or repeated."""
     whole_id = documents.schema["doc_id"].dataType.simpleString()
-    index = stored(documents.select("doc_id", "text").mapInArrow(
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    index = stored(hashed.mapInArrow(
         _index(length, percent, documents.count()),
-        f"doc_id {whole_id}, n_shingles long, node long, keys array<long>"), "shingle-index")
+        f"doc_id {whole_id}, text_hash long, n_shingles long, node long, keys array<long>"), "shingle-index")
     keys = index.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     shared = stored(shared.select(F.col("key").alias("shared"), "first"), "shared-keys")
@@ -207,9 +202,10 @@ def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) ->
     # The shingle sets of the documents that have candidates, from one document of each set.
     wanted = members.select(F.col("node").alias("wanted")).distinct()
     holders = (index.join(broadcast_if_small(wanted), F.col("node") == F.col("wanted"))
-               .groupBy("node").agg(F.min("doc_id").alias("holder")).select("holder").distinct())
-    held = documents.select("doc_id", "text").join(broadcast_if_small(stored(holders, "set-holders")),
-                                                   F.col("doc_id") == F.col("holder"))
+               .groupBy("node").agg(F.min(F.struct("text_hash", "doc_id")).alias("holder"))
+               .select(F.col("holder.text_hash").alias("held_hash"), F.col("holder.doc_id").alias("holder")))
+    held = hashed.join(broadcast_if_small(stored(holders, "set-holders")),
+                       (F.col("text_hash") == F.col("held_hash")) & F.col("doc_id").eqNullSafe(F.col("holder")))
     sets = stored(held.select("text").mapInArrow(_sets(length), "node long, shingles array<long>")
                   .where("node is not null").dropDuplicates(["node"]), "shingle-sets")
 
@@ -246,9 +242,20 @@ def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) ->
             links = links.union(more)
             names = connected_components(links)
 
-    rows = index.join(broadcast_if_small(names), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    rows = stored(rows, "named-documents")
+    return stored(index.join(broadcast_if_small(names), "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component")), "named-documents")
+
+
+def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
+
+    Two documents are linked when their sets of ``length``-word shingles share
+    ``percent`` of 100 shingles or more; ``component_id`` is the smallest doc_id
+    that links lead to.  Documents without words, or null, are linked with
+    nothing.  Rows that repeat a doc_id are linked by their own texts; a null
+    doc_id never names a component, so one without named partners gets null.
+    """
+    rows = _components(documents, length, percent)
     smallest = (rows.where("component is not null").groupBy("component")
                 .agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return (rows.join(broadcast_if_small(stored(smallest, "component-ids")), "component", "left")
@@ -256,10 +263,22 @@ def near_duplicates(documents: DataFrame, length: int = 4, percent: int = 85) ->
 
 
 def keep_one_of_each(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(documents, length, percent)
-    copies = stored(groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy")), "near-copies")
-    return documents.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    """``documents`` with exactly one row of each group of near duplicates: one of the smallest id, or of a null
+    id where no row has another.  Documents without words are in no group and all stay."""
+    rows = _components(documents, length, percent).where("component is not null")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = (rows.groupBy("component").agg(F.min(name).alias("kept"), F.count("*").alias("n")).where("n > 1")
+            .select(F.col("component").alias("of"), "kept"))
+    # Every row name of a group of several, and whether its row is the one to keep.
+    named = stored(rows.join(broadcast_if_small(stored(kept, "kept-documents")), F.col("component") == F.col("of"))
+                   .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+                   .agg(F.max(name.eqNullSafe(F.col("kept"))).alias("_kept"), F.count("*").alias("_rows")), "near-copies")
+    row = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    same = (F.xxhash64("row.text") == F.col("_hash")) & F.col("row.doc_id").eqNullSafe(F.col("_id"))
+    gone = named.where("not _kept or _rows > 1").select("_id", "_hash")
+    repeated = named.where("_kept and _rows > 1").select("_id", "_hash")
+    once = row.join(broadcast_if_small(repeated), same).dropDuplicates(["_id", "_hash"])
+    return row.join(broadcast_if_small(gone), same, "left_anti").union(once.select("row")).select("row.*")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,30 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark, odd, none):
+    def text(name: str, last: str = "end") -> str:
+        return " ".join(f"{name}{i}" for i in range(40)) + " " + last
+
+    rows = [(1, text("a")), (1, text("a")), (2, text("a", "stop")),  # repeated in full, and a near copy
+            (3, text("b")), (4, text("b")), (4, text("c")),  # two texts under one id, one of them a copy
+            (None, text("d")), (None, text("d", "stop")), (None, text("d")),  # no id at all
+            (5, text("e")), (None, text("e", "stop")), (6, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a0"), (3, "b0"), (4, "c0"), (None, "d0"), (5, "e0"), (6, ""), (None, "")],
+                                           key=str)
+    assert near_duplicates.keep_one_of_each(odd).columns == odd.columns
+    assert near_duplicates.keep_one_of_each(none).count() == 0
+
+
+def test_a_text_without_an_id_links_its_near_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, last = ["a b c d", *words[4:]], [*words[:-4], "e f g h"]  # near the whole text, but not each other
+    docs = spark.createDataFrame([(1, " ".join(first)), (None, " ".join(words)), (2, " ".join(last))],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1: 1, None: 1, 2: 1}
+
+
 def test_neighbours_equal_all_cosines(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 12)).round(1)
