@@ -195,14 +195,14 @@ def scan_licenses(files: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     Adds ``license`` (null when nothing applies), ``score`` of a notice in the file
     itself, and ``license_path``: the file itself or the licence file of its nearest
-    ancestor directory.  Several licence files in one directory: the first by name
-    counts.  Null and empty texts state nothing; a null path inherits nothing; rows
+    ancestor directory, even one whose licence is not known.  Several licence files in
+    one directory: the first by name whose licence is known counts, or else the first.  Null and empty texts state nothing; a null path inherits nothing; rows
     that repeat a path share what any of their texts states.  Other columns stay.
     """
     own = stored(stated_licenses(files, similar), "stated-licenses")
-    of_directory = (own.where(_is_license_file(F.col("path")))
-                    .groupBy(_directory(F.col("path")).alias("above"))
-                    .agg(F.min(F.struct("path", "license")).alias("given")))
+    license_files = files.where(_is_license_file(F.col("path"))).select("path").distinct()
+    of_directory = (license_files.join(own, "path", "left").groupBy(_directory(F.col("path")).alias("above"))
+                    .agg(F.min(F.struct(F.col("license").isNull().alias("unknown"), "path", "license")).alias("given")))
     # Each directory looks up its ancestors once, however many files it has.
     directories = files.where("path is not null").select(_directory(F.col("path")).alias("directory")).distinct()
     parts = F.split("directory", "/")
