@@ -28,17 +28,24 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Candidates: groups of digits, and a given name or title before a capitalised word.
+# Candidates: groups of digits, a given name or title before a capitalised word, and all capitalised words near a
+# personal cue.
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ./()-]{0,2}[0-9])++")
 GIVEN = ("Anna Carlos Carmen David Elena Emma Hans Heike James Jan Jean John Jorge José Juan Julia Karl Klaus Laura Lucía "
          "Luis Maria Marie María Mary Michael Michel Miguel Monika Patricia Paul Peter Petra Philippe Pierre Robert Sabine "
          "Sarah Sophie Susan Thomas Ursula William").split()
 TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Señor Señora".split()
+LISTED = frozenset([*GIVEN, *TITLES])
 NAME = re.compile(r"\b(?:" + "|".join([*GIVEN, *TITLES]) + r")\b\.? [A-ZÀ-Þ][a-zà-ÿ]+(?: [A-ZÀ-Þ][a-zà-ÿ]+)?")
-PERSONAL_CUE = re.compile(r"(?i)\b(?:account|birth|born|call|card|contact|dear|iban|konto|mobile|name|passport|patient|"
-                          r"phone|ssn|tax|tel|téléphone|telefon|teléfono)\b")
+CUES = ("account|birth|born|call|card|contact|dear|iban|konto|mobile|name|passport|patient|phone|ssn|tax|tel|téléphone|"
+        "telefon|teléfono")
+PERSONAL_CUE = re.compile(rf"(?i)\b(?:{CUES})\b")
+CAPITALISED = rf"(?!(?i:{CUES})\b)[A-ZÀ-Þ](?:['’-]?[A-ZÀ-Þ]?[a-zà-ÿ])++"
+RUN = re.compile(rf"\b{CAPITALISED}(?: {CAPITALISED})*+")
+INTRODUCED = re.compile(r"(?i)\b(?:contact|dear|name|name is|patient|call|born)[:,]? $")
+NEAR = 40
 OTHER_CUE = re.compile(r"(?i)\b(?:article|chapter|isbn|issue|no|page|price|section|serial|street|version|vol)\b")
-LABELERS = 5
+LABELERS, FEATURES = 5, 12
 # Added when the classifier is at least this sure.
 SURE = 0.9
 
@@ -72,27 +79,53 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def names(text: str) -> Iterator[tuple[int, int]]:
+    """Where names may be: after a listed given name or title, and every run of capitalised words near a personal cue."""
+    found, at = [m.span() for m in NAME.finditer(text)], 0
+    for cue in PERSONAL_CUE.finditer(text):
+        # From further back, so as not to begin inside a name.
+        at = max(at, cue.start() - 3 * NEAR)
+        while (run := RUN.search(text, at, cue.end() + 3 * NEAR)) and run.start() <= cue.end() + NEAR:
+            at = run.end()
+            if at >= cue.start() - NEAR:
+                found.append(run.span())
+    end = 0
+    for start, stop in sorted(found, key=lambda x: (x[0], -x[1])):
+        if start >= end:
+            yield start, stop
+            end = stop
+
+
 def _votes(text: str, start: int, stop: int, is_name: bool, plain: list[tuple[int, int, int]]) -> list[int]:
     """What each labeler says of a candidate: 1 personal, 0 not, -1 no opinion."""
-    span, before = text[start:stop], text[max(0, start - 40):start]
+    span, before = text[start:stop], text[max(0, start - NEAR):start]
     digits = [c for c in span if c.isdigit()]
     if is_name:
-        shape = 1 if span.count(" ") == 2 else -1
+        # Two or three words are a name's; one that begins a sentence, or many, are not.
+        n = span.count(" ") + 1
+        shape = 1 if n in (2, 3) else 0 if n > 4 or _begins_sentence(before) else -1
     else:
         shape = 1 if 9 <= len(digits) <= 19 else 0
     words = before.split()
     return [shape,
             1 if PERSONAL_CUE.search(before) else 0 if OTHER_CUE.search(before) else -1,
-            1 if any(w.strip(".,:;") in GIVEN or w.strip(".,:;") in TITLES for w in [*words, *span.split()]) else -1,
+            1 if any(w.strip(".,:;") in LISTED for w in [*words, *span.split()]) else -1,
             1 if any(a - 100 < stop and start < b + 100 for _, a, b in plain) else -1,
             0 if digits and len(set(digits)) < 4 else -1]
 
 
+def _begins_sentence(before: str) -> bool:
+    return not before.strip() or before.rstrip(" ")[-1] in ".!?\n"
+
+
 def _features(text: str, start: int, stop: int, is_name: bool) -> int:
-    """Which of eight simple properties a candidate has, as bits; the first is always set."""
+    """Which of twelve simple properties a candidate has, as bits; the first is always set."""
+    before = text[max(0, start - NEAR):start]
     span, digits = text[start:stop], sum(map(str.isdigit, text[start:stop]))
     has = (True, is_name, digits >= 9, digits >= 13, digits > 19, " " in span or "-" in span, "." in span or "/" in span,
-           text[stop:stop + 1].isalpha() or text[max(0, start - 1):start].isalpha())
+           text[stop:stop + 1].isalpha() or text[max(0, start - 1):start].isalpha(),
+           is_name and span.count(" ") in (1, 2), is_name and bool(INTRODUCED.search(before)),
+           is_name and _begins_sentence(before), is_name and any(w.strip(".") in LISTED for w in span.split()))
     return sum(1 << k for k, x in enumerate(has) if x)
 
 
@@ -104,9 +137,8 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             text = text.as_py() or ""
             found, open_ = plain_spans(text), []
-            for kind, pattern in enumerate((NUMBER, NAME), len(KINDS)):
-                for m in pattern.finditer(text):
-                    a, b = m.span()
+            for kind, spans in enumerate(((m.span() for m in NUMBER.finditer(text)), names(text)), len(KINDS)):
+                for a, b in spans:
                     if (kind == len(KINDS) and b - a < 7) or any(x < b and a < y for _, x, y in found):
                         continue
                     votes = _votes(text, a, b, kind > len(KINDS), found)
@@ -147,13 +179,13 @@ def train(patterns: list[tuple[int, int, int]]) -> dict[int, float]:
     table = np.array(patterns)
     votes = (table[:, :1] // 3 ** np.arange(LABELERS)) % 3 - 1
     label, counts = reliabilities(votes, table[:, 2]), table[:, 2].astype(float)
-    x = (table[:, 1:2] >> np.arange(8) & 1).astype(float)
-    weights = np.zeros(8)
+    x = (table[:, 1:2] >> np.arange(FEATURES) & 1).astype(float)
+    weights = np.zeros(FEATURES)
     for _ in range(50):  # logistic regression by Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (counts * (label - p)) - 0.1 * weights
-        weights += np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + 0.1 * np.eye(8), slope)
-    return {int(f): float(1 / (1 + np.exp(-np.clip((f >> np.arange(8) & 1) @ weights, -30, 30)))) for f in set(table[:, 1])}
+        weights += np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + 0.1 * np.eye(FEATURES), slope)
+    return {int(f): float(1 / (1 + np.exp(-np.clip((f >> np.arange(FEATURES) & 1) @ weights, -30, 30)))) for f in set(table[:, 1])}
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -167,13 +199,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         _spans, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, "
         "plain array<struct<kind:int,start:long,stop:long>>, "
         "candidates array<struct<kind:int,start:long,stop:long,votes:int,features:int>>"), "personal-spans")
-    # At most 3^5 vote patterns times 2^8 sets of features, however many documents there are.
+    # At most 3^5 vote patterns times 2^12 sets of features, however many documents there are.
     patterns = found.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.features").count().collect()
     sure = [f for f, p in train([tuple(r) for r in patterns]).items() if p >= SURE]
-    names = F.array(*[F.lit(k) for k in (*KINDS, "number", "name")])
+    kinds = F.array(*[F.lit(k) for k in (*KINDS, "number", "name")])
 
     def named(spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(F.element_at(names, s["kind"] + 1).alias("kind"),
+        return F.transform(spans, lambda s: F.struct(F.element_at(kinds, s["kind"] + 1).alias("kind"),
                                                      s["start"].alias("start"), s["stop"].alias("stop")))
 
     added = F.filter("candidates", lambda c: c["features"].isin(sure)) if sure else F.slice("candidates", 1, 0)
