@@ -8,7 +8,7 @@ import pytest
 
 from cohortlens.plans import standard
 from cohortlens.plans.reference_sql import reference_sql
-from conftest import duck_over, normalise
+from comparing import duck_over, normalise
 
 SQL = reference_sql()
 NAMES = sorted(SQL)
