@@ -150,39 +150,52 @@ def _pairs_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     """Pairs of members of the segments that many share, without comparing all with all.
 
     In such a segment texts are mostly edited copies of one.  Each member is written
-    as its edits: the shingles in which it differs from the segment's leader.  Two
-    members differ in a + b - 2c shingles when they have a and b edits and c in
-    common.  So either a + b is small or they share edits, and then one of the first
-    b + 1 - c edits, rarest first, of the member with fewer is among the other's.
+    as its edits: the shingles that it adds to those of the segment's leader, and those
+    that it misses.  Two members of different components are not both linked with the
+    leader.  If they are linked with each other they therefore add a common shingle; or
+    they add none, and then both miss few and miss common ones.  When c edits must be
+    common to two lists in one order, one of them is among the first of both, all but
+    the last c - 1.  Rare edits come first, and those of one component alone before them.
     """
     crowd = stored(members.where(F.col("shared_by") > FEW)
-                   .select(F.col("node").alias("member"), "component", F.col("lead.node").alias("lead"),
-                           F.col("lead.component").alias("lead_component")).distinct(), "crowds")
-    edits = F.concat(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
+                   .select(F.col("node").alias("member"), "component", F.col("lead.node").alias("lead")).distinct(), "crowds")
     crowd = stored(crowd.join(sets.alias("x"), F.col("member") == F.col("x.node"))
-                   .select("member", "component", "lead", "lead_component", F.struct("x.shingles").alias("x"))
+                   .select("member", "component", "lead", F.struct("x.shingles").alias("x"))
                    .join(sets.alias("y"), F.col("lead") == F.col("y.node"))
-                   .select("member", "component", "lead", "lead_component", F.size("x.shingles").alias("size"),
-                           edits.alias("edits")).withColumn("n", F.size("edits")), "crowd-edits")
-    kept = ["member", "component", "lead", "size", "n"]
-    single = crowd.select(*kept, F.explode("edits").alias("edit"))
-    often = single.groupBy("lead", "edit").agg(F.count("*").alias("often"))
-    rarest = W.partitionBy("lead", "member").orderBy("often", "edit")
-    ranked = stored(single.join(often, ["lead", "edit"]).where("often > 1").withColumn(
-        "nth", F.row_number().over(rarest) + F.col("n") - F.count("*").over(W.partitionBy("lead", "member")) - 1), "edits")
-    more, fewer = ranked.alias("x"), ranked.alias("y")
-    allowed = F.floor((100 - percent) * (F.col("x.size") + F.col("y.size")) / (100 + percent))
-    common = F.ceil((F.col("x.n") + F.col("y.n") - allowed) / 2)
-    apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.lead") == F.col("y.lead"))
-    by_size = F.struct("y.n", "y.member") < F.struct("x.n", "x.member")
-    shared = more.join(fewer, (F.col("x.edit") == F.col("y.edit")) & apart & by_size & (common > 0)
-                       & (F.col("y.nth") <= F.col("y.n") - common))
-    # Few edits in all: one of the two is just beyond the leader's reach, the other hardly edited.
-    reach = F.floor((100 - percent) * (F.col("size") + 100 * F.col("size") / percent) / (100 + percent))
-    outside = crowd.where((F.col("component") != F.col("lead_component")) & (F.col("n") <= reach)).select(*kept).alias("x")
-    close = outside.join(crowd.select(*kept).alias("y"), apart & (common <= 0))
-    pair = [F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")]
-    return shared.select(*pair).union(close.select(*pair)).distinct()
+                   .select("member", "component", "lead", F.size("x.shingles").alias("size"),
+                           F.size("y.shingles").alias("lead_size"), F.array_except("x.shingles", "y.shingles").alias("added"),
+                           F.array_except("y.shingles", "x.shingles").alias("missed"))
+                   .withColumn("misses", F.size("missed")), "crowd-edits")
+
+    def needed(sizes: Column) -> Column:
+        """Shingles that linked sets of these sizes in all have in common."""
+        return F.ceil(percent * sizes / (100 + percent))
+
+    kept = ["member", "component", "lead", "size", "lead_size", "misses"]
+    smallest = crowd.groupBy(F.col("lead").alias("of")).agg(F.min("size").alias("smallest"))
+    inner = crowd.join(broadcast_if_small(smallest), F.col("lead") == F.col("of")).where(
+        F.col("misses") <= F.col("lead_size") - needed(F.col("size") + F.col("smallest")))
+
+    def sharing(edits: DataFrame, common: Column, which: Column) -> DataFrame:
+        """Pairs of different components that can have ``common`` of their ``edits`` in common, where ``which``."""
+        single = edits.select(*kept, F.size("edits").alias("n"), F.explode("edits").alias("edit"))
+        often = (single.groupBy("lead", "edit").agg(F.count("*").alias("often"), F.min("component").alias("low"),
+                                                    F.max("component").alias("high")).where("low < high").drop("low", "high"))
+        ranked = single.join(often, ["lead", "edit"]).withColumn("nth", F.row_number().over(
+            W.partitionBy("lead", "member").orderBy("often", "edit"))
+            + F.col("n") - F.count("*").over(W.partitionBy("lead", "member")) - 1)
+        ranked = stored(ranked, "edits")
+        x, y = ranked.alias("x"), ranked.alias("y")
+        return x.join(y, (F.col("x.edit") == F.col("y.edit")) & (F.col("x.lead") == F.col("y.lead"))
+                      & (F.col("x.component") != F.col("y.component")) & (F.col("x.member") < F.col("y.member"))
+                      & which & (F.col("x.nth") <= F.col("x.n") - common) & (F.col("y.nth") <= F.col("y.n") - common)
+                      ).select(F.col("x.member").alias("a"), F.col("y.member").alias("b"))
+
+    beyond = needed(F.col("x.size") + F.col("y.size")) - F.col("x.lead_size")
+    adds = beyond + F.greatest("x.misses", "y.misses")
+    return (sharing(crowd.withColumn("edits", F.col("added")), F.greatest(F.lit(1), adds), F.lit(True))
+            .union(sharing(inner.withColumn("edits", F.col("missed")), beyond + F.col("x.misses") + F.col("y.misses"), adds <= 0))
+            .distinct())
 
 
 def _components(documents: DataFrame, length: int, percent: int) -> DataFrame:

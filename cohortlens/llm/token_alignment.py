@@ -32,7 +32,7 @@ SECOND_IDS = 1 << 24
 # Linked pairs of ids are broadcast up to this many (16 bytes each).
 MOST_PAIRS = 4_000_000
 # Words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 # How byte-level tokenizers of this kind cut texts into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts that cannot be cut at their spaces: some have white space on both sides, or another character counts as one.

@@ -45,6 +45,43 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, length, percent)
     assert got == _groups(sorted(rows), length, percent)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_hundreds_of_copies_of_one_text_equal_a_comparison_of_all_pairs(spark, seed):
+    """Copies with words replaced, cut short or added to, some in families of their own, too far apart to be one group."""
+    rng, rows = random.Random(seed), []
+    base = [f"w{k}" for k in range(90)]
+    while len(rows) < 420:
+        own = list(base)
+        for _ in range(rng.randrange(14)):
+            own[rng.randrange(90)] = f"v{rng.randrange(60)}"
+        own = own[rng.randrange(12):90 - rng.randrange(25)] + [f"end{rng.randrange(4)}"] * rng.randrange(8)
+        for _ in range(rng.choice((1, 1, 1, 2, 9))):
+            copy = list(own)
+            copy[rng.randrange(len(copy))] = f"v{rng.randrange(60)}"
+            rows.append((len(rows), " ".join(copy)))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == _groups(rows, 4, 85)
+
+
+@pytest.mark.parametrize("documents", [100, 10 ** 6, 10 ** 10])
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_key_in_corpora_of_every_size(documents, percent):
+    rng = np.random.default_rng(documents % 97 + percent)
+    seen_doubled = 0
+    for _ in range(1500):
+        size = int(rng.integers(7, 400))
+        x = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        lost = int(rng.integers(0, size // 5 + 1))
+        y = np.concatenate([x[lost:], rng.integers(0, 1 << 63, int(rng.integers(0, size // 5 + 1))).astype(np.uint64)])
+        x, y = np.unique(x), np.unique(y)
+        common = len(np.intersect1d(x, y))
+        if 100 * common >= percent * (len(x) + len(y) - common) and not np.array_equal(x, y):
+            keys = [near_duplicates.signatures(s, percent, documents) for s in (x, y)]
+            assert len(np.intersect1d(*keys))
+            seen_doubled += near_duplicates.band_of(len(x), percent, documents).doubled > 0
+    assert documents < 10 ** 9 or seen_doubled  # keys less one shingle are in use
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     got = near_duplicates.near_duplicates(odd).collect()
     assert len(got) == 10
