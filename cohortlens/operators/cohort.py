@@ -46,7 +46,7 @@ def _n_mapped_pairs(cdm: Cdm, criteria: Criteria) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n")))
 
 
-def _side_concepts(cdm: Cdm, side: int, crit: Criteria) -> DataFrame:
+def side_concepts(cdm: Cdm, side: int, crit: Criteria) -> DataFrame:
     """What one side looks for: (_side, domain_id, _kind, _match, vocabularies, codes).
 
     ``_kind`` says which record column is matched ('mapped': the standard
@@ -91,7 +91,7 @@ def side_hits(cdm: Cdm, sides: list[Criteria], extra: Iterable[str] = ()) -> Dat
     """
     extra = list(extra)
     # The set is small and the records are many: a repeated row here would repeat every record it matches.
-    wanted = _union_all([_side_concepts(cdm, i, c) for i, c in enumerate(sides)]).distinct()
+    wanted = _union_all([side_concepts(cdm, i, c) for i, c in enumerate(sides)]).distinct()
     kinds = sorted({c.strategy for c in sides})
     parts = []
     for dom in DOMAINS:

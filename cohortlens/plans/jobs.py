@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators import cohort, people, records, vocabulary
+from cohortlens.plans.publishing import complete, is_complete
 from cohortlens.runtime import committed_runs, new_run_path, path_exists
 from cohortlens.schema import DOMAINS
 from cohortlens.sources.cdm import Cdm
@@ -93,7 +94,8 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
     Written: ``query.json`` (strategy, vocabularies, codes, rule per side),
     ``inclusion_criteria_mapped`` / ``exclusion_criteria_mapped`` and
     ``inclusion_concepts`` / ``exclusion_concepts`` (tab-separated with a
-    header), ``outcome`` and ``patient_list``.  Exclusion is used only when
+    header), ``outcome`` and ``patient_list``, and last a manifest: a folder
+    without one was left by a stopped job.  Exclusion is used only when
     all four of its arguments are given.  Arguments are checked before any
     data is read.  Returns the folder and the persons (read back from the
     saved patient list).
@@ -141,9 +143,17 @@ def cohort_search_job(cdm: Cdm, out_dir: str, vocabularies_in: str, codes_in: st
     finally:
         hits.unpersist()
     saved = spark.read.options(**TSV).schema("person_id bigint").csv(f"{folder}/patient_list")
+    complete(spark, folder, {"outcome": 1, "patient_list": saved.count()})
     return folder, saved
 
 
+def saved_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """The persons of a finished search; FileNotFoundError for a folder that a stopped job left."""
+    if not is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} holds no finished search")
+    return spark.read.options(**TSV).schema("person_id bigint").csv(f"{folder.rstrip('/')}/patient_list")
+
+
 # --------------------------------------------------------------- extraction
 EXTRACT_DATASETS = ["demographics", "encounters", "observations", "conditions", "procedures",
                     "medications", "measurements", "devices"]

@@ -642,6 +642,32 @@ for _name, (_, _table, _, _) in CLINICAL.items():
 COHORT_ROWS_PER_DATASET = _with(_extract_ctes, " UNION ALL ".join(_counts))
 
 
+_library_ctes, _library = list(BASE_CTES), []
+for _n, _d in enumerate(S.LIBRARY):
+    _sides = []
+    for _p, _c in ((f"i{_n}_", _d.include), (f"x{_n}_", _d.exclude)):
+        if _c is not None:
+            _library_ctes += _vocab_ctes(_p, _c.pairs)
+            _sides.append(f"({_side(_p, _c.strategy, _c.rule)})")
+    _library.append(f"SELECT {_lit(_d.name)} AS cohort_name, person_id FROM ({' EXCEPT '.join(_sides)}) s")
+PERSONS_PER_COHORT_OF_A_LIBRARY = _with(_library_ctes, " UNION ALL ".join(_library))
+
+_events = [f"SELECT person_id, coalesce(CAST({d.start_column} AS DATE), {d.date_fallback or 'NULL'}) AS event_date, "
+           f"'{d.name}' AS domain_id, {d.record_id} AS record_id, {d.concept_column} AS concept_id FROM {d.table}"
+           for d in DOMAINS]
+EVENTS_OF_EACH_PERSON_IN_ORDER = f"""
+WITH events AS (
+  {" UNION ".join(_events)}
+  UNION SELECT person_id, CAST(visit_start_datetime AS DATE), 'Visit', visit_occurrence_id, visit_concept_id
+  FROM visit_occurrence
+  UNION SELECT person_id, min(death_date), 'Death', NULL, NULL FROM death GROUP BY person_id)
+SELECT e.person_id, CAST(row_number() OVER (PARTITION BY e.person_id ORDER BY event_date NULLS FIRST, e.domain_id,
+    e.record_id NULLS FIRST, e.concept_id NULLS FIRST) AS INTEGER) AS position,
+  event_date, e.domain_id, record_id, e.concept_id, c.concept_name
+FROM events e LEFT JOIN concept c ON c.concept_id = e.concept_id AND e.concept_id <> 0
+  AND (c.invalid_reason IS NULL OR c.invalid_reason = '')"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text."""
     return {
@@ -718,4 +744,7 @@ def reference_sql() -> dict[str, str]:
         "devices": DECODED_DEVICES,
         "cohort_search_job": PERSONS_INCLUDED_NOT_EXCLUDED,
         "streaming_cohort_membership": PERSONS_WITH_ANY_MAPPED_CRITERION,
+        "streaming_cohort_exclusion": PERSONS_INCLUDED_NOT_EXCLUDED,
+        "cohort_library": PERSONS_PER_COHORT_OF_A_LIBRARY,
+        "patient_timeline": EVENTS_OF_EACH_PERSON_IN_ORDER,
     }

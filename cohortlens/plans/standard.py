@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.criteria import Criteria, criteria_from_text
-from cohortlens.operators import (approx, cleaning, cohort, hierarchy, people, profiling, quality, records,
-                                  studies, vocabulary)
+from cohortlens.operators import (approx, cleaning, cohort, hierarchy, people, person_index, profiling, quality, records,
+                                  studies, timeline, vocabulary)
+from cohortlens.operators.person_index import CohortDefinition
 from cohortlens.plans import jobs
+from cohortlens.plans.publishing import published
 from cohortlens.runtime import scratch_path
 from cohortlens.sources.cdm import Cdm
 from cohortlens.streaming import cohort as streams
@@ -59,6 +61,17 @@ INCLUDE_AND = Criteria(INCLUDE_ALL, "mapped", "and")
 EXCLUDE_OR = Criteria(EXCLUDE, "mapped", "or")
 DIRECT_OR = Criteria(DIRECT, "direct", "or")
 DIRECT_AND = Criteria(DIRECT_ALL, "direct", "and")
+# A library of cohorts that are decided together; the last names a code that no vocabulary has.
+LIBRARY = (
+    CohortDefinition("any of three", INCLUDE_OR),
+    CohortDefinition("any of three, not excluded", INCLUDE_OR, EXCLUDE_OR),
+    CohortDefinition("all of three, not excluded", INCLUDE_AND, EXCLUDE_OR),
+    CohortDefinition("recorded codes, not excluded", DIRECT_OR, EXCLUDE_OR),
+    CohortDefinition("all recorded codes", DIRECT_AND),
+    CohortDefinition("unknown code", Criteria((("ICD10CM", "Z99.999"),))),
+)
+# Buckets of the tables that are laid out by person.
+BUCKETS = 32
 
 
 def _cdm(spark: SparkSession, folder: str) -> Cdm:
@@ -199,6 +212,14 @@ def cohort_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return people.demographic_breakdown(people.demographics(cdm, _cohort(cdm), AS_OF_YEAR))
 
 
+def cohort_library(spark: SparkSession, folder: str) -> DataFrame:
+    """Index who has which concept, then decide a library of cohorts from the index and publish it."""
+    cdm, path = _cdm(spark, folder), scratch_path(spark, "cohort_library")
+    person_index.add_to_person_index(cdm, f"{path}/index")
+    run = person_index.publish_cohort_library(cdm, f"{path}/index", LIBRARY, f"{path}/library")
+    return published(spark, run, "members")
+
+
 # -------------------------------------------------------------------- studies
 def cohort_baseline_features(spark: SparkSession, folder: str) -> DataFrame:
     return studies.cohort_baseline_features(_cdm(spark, folder), INCLUDE)
@@ -269,6 +290,14 @@ def devices(spark: SparkSession, folder: str) -> DataFrame:
     return records.devices(_cdm(spark, folder))
 
 
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone's dated history, stored by person and read from there."""
+    path = scratch_path(spark, "timeline")
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    timeline.store_timelines(_cdm(spark, folder), table, path, BUCKETS)
+    return timeline.stored_timelines(spark, table)
+
+
 def death_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return people.death_dedup(_cdm(spark, folder))
 
@@ -347,6 +376,13 @@ def approx_measurement_percentiles(spark: SparkSession, folder: str) -> DataFram
     return approx.approx_measurement_percentiles(_cdm(spark, folder))
 
 
+def approx_cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the overlap cohorts, then compare them by their stored summaries."""
+    cdm, path = _cdm(spark, folder), scratch_path(spark, "cohort_summaries")
+    approx.add_cohort_summaries(cdm, OVERLAP, path)
+    return approx.approx_cohort_overlap(cdm, path)
+
+
 # ------------------------------------------------------------------- quality
 def load_cdm(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_cdm(spark, folder)[1]
@@ -427,6 +463,13 @@ def streaming_cohort_membership(spark: SparkSession, folder: str) -> DataFrame:
     return streams.cohort_members(spark, f"{out}/persons")
 
 
+def streaming_cohort_exclusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons who entered the demonstration cohort as records arrived, and did not leave it."""
+    out = scratch_path(spark, "cohort_changes")
+    streams.cohort_changes_stream(_cdm(spark, folder), folder, INCLUDE_OR, EXCLUDE_OR, f"{out}/changes", f"{out}/checkpoint")
+    return streams.current_cohort(spark, f"{out}/changes")
+
+
 def streaming_concept_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "lab_counts")
     streams.concept_counts_stream(spark, folder, f"{out}/counts", f"{out}/checkpoint")

@@ -9,6 +9,8 @@ continues without losing or repeating rows.
   set (a stream-static join), the six streams are unioned and de-duplicated
   on person_id in the state store; new persons are appended to a Parquet
   file sink, which is exactly-once with its checkpoint.
+* Cohort with exclusion: the criteria each person has met are kept as state;
+  entering and leaving the cohort are appended as changes.
 * Running counts: streaming aggregations in update mode.  Each micro-batch
   writes the keys it changed, with their current totals, to a run folder
   named after the batch; a batch replayed after a stop finds its committed
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions.criteria import Criteria
-from cohortlens.operators.vocabulary import CriteriaLike, search_concept_rows
+from cohortlens.operators.cohort import side_concepts
+from cohortlens.operators.vocabulary import CriteriaLike, map_criteria, search_concept_rows
 from cohortlens.runtime import is_directory, lineage_dir, list_children, path_exists
 from cohortlens.schema import DOMAIN_BY_NAME, DOMAINS, TABLE_COLUMNS
 from cohortlens.sources.cdm import Cdm
@@ -104,6 +107,72 @@ def cohort_members(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path).select("person_id").distinct()
 
 
+# ------------------------------------------------------------------- exclusion
+def _membership_changes(included: set[int], excluded: set[int] | None):
+    """Follow one person: report True on entering the cohort and False on leaving it."""
+    def follow(key, batches, state):
+        import pandas as pd
+
+        met, member = state.get if state.exists else ([], False)
+        met = set(met).union(*[batch["criterion"].unique().tolist() for batch in batches])
+        inside = included <= met and not (excluded is not None and excluded <= met)
+        state.update((sorted(met), inside))
+        if inside != member:
+            yield pd.DataFrame({"person_id": [key[0]], "entered": [inside]})
+    return follow
+
+
+def cohort_changes_stream(cdm: Cdm, location: str, include: CriteriaLike, exclude: CriteriaLike | None,
+                          output_path: str, checkpoint_path: str, available_now: bool = True,
+                          interval: str | None = None, wait: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append (person_id, entered) to ``output_path`` whenever a person enters or leaves the cohort.
+
+    A person enters once the inclusion side is met, unless the exclusion side is met already, and leaves when it is
+    met later; records are never withdrawn, so nobody returns.  The state of a person is the short list of criteria
+    met so far.  It and the output are committed with the micro-batch: after a stop no change is lost or repeated.
+    """
+    spark = cdm.spark
+    lineage_dir(spark)
+    sides = [Criteria.of(include)] + ([] if exclude is None else [Criteria.of(exclude)])
+    # Each criterion gets a number; an *or* side has one for all its pairs.
+    numbers = [(side, *(pair if crit.rule == "and" else (None, None)), number) for side, crit in enumerate(sides)
+               for number, pair in enumerate(crit.pairs if crit.rule == "and" else [None], 1000 * side)]
+    numbered = spark.createDataFrame(numbers, "side int, v string, c string, criterion int")
+    concepts = reduce(DataFrame.unionByName, [side_concepts(cdm, i, c) for i, c in enumerate(sides)])
+    concepts = (concepts.join(F.broadcast(numbered), (F.col("_side") == F.col("side")) & F.col("vocabularies").eqNullSafe(
+        F.col("v")) & F.col("codes").eqNullSafe(F.col("c")))
+        .select("domain_id", "_kind", "_match", "criterion").distinct().checkpoint())
+    needed = []
+    for side, crit in enumerate(sides):
+        known = {(r.vocabularies, r.codes) for r in map_criteria(cdm, crit).select("vocabularies", "codes").distinct().collect()}
+        of_side = {n for s, v, c, n in numbers if s == side and (v is None or (v, c) in known)}
+        needed.append(of_side or {-1})  # no known criterion: never met
+    parts = []
+    for dom in DOMAINS:
+        kinds = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(column).alias("_match")) for kind, column in (
+            ("mapped", dom.concept_column), ("direct", dom.source_concept_column)) if kind in {c.strategy for c in sides}])
+        parts.append(table_stream(spark, location, dom.table, ["person_id", dom.concept_column, dom.source_concept_column],
+                                  max_files_per_trigger)
+                     .select(F.lit(dom.name).alias("domain_id"), "person_id", F.explode(kinds).alias("held"))
+                     .select("domain_id", "person_id", "held.*"))
+    hits = reduce(DataFrame.unionByName, parts).join(cdm.small(concepts, 64), ["domain_id", "_kind", "_match"])
+    changes = hits.select("person_id", "criterion").groupBy("person_id").applyInPandasWithState(
+        _membership_changes(needed[0], needed[1] if len(sides) > 1 else None), "person_id long, entered boolean",
+        "met array<int>, member boolean", "append", "NoTimeout")
+    writer = (changes.writeStream.format("parquet").outputMode("append")
+              .option("path", output_path).option("checkpointLocation", checkpoint_path))
+    return _run(_trigger(writer, available_now, interval).start(), wait)
+
+
+def current_cohort(spark: SparkSession, output_path: str) -> DataFrame:
+    """The persons who have entered and not left, by the changes that :func:`cohort_changes_stream` has written."""
+    if not path_exists(spark, f"{output_path.rstrip('/')}/_spark_metadata"):
+        return spark.createDataFrame([], "person_id bigint")
+    return spark.read.schema("person_id bigint, entered boolean").parquet(output_path).groupBy("person_id").agg(
+        F.bool_and("entered").alias("inside")).where("inside").select("person_id")
+
+
 # --------------------------------------------------------------- batch updates
 def _batch_writer(output_path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each batch once to ``run-b<id>-<uuid>``."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators import cohort
+from cohortlens.plans import standard as S
+from cohortlens.schema import DOMAINS
 from cohortlens.sources.cdm import Cdm
 from cohortlens.streaming import cohort as streams
 
@@ -83,3 +85,31 @@ def test_membership_emits_each_person_once(spark, data_dir, tmp_path):
     assert len(emitted) == len(set(emitted))
     want = cohort.find_patients(cdm, Criteria(criteria))
     assert sorted(emitted) == sorted(r.person_id for r in want.collect())
+
+
+def test_persons_leave_when_an_excluding_record_arrives(spark, data_dir, tmp_path):
+    """Whatever arrives first, and with a stop in between, the cohort ends as the batch search finds it."""
+    source = os.path.join(data_dir, "sf0.001")
+    cdm = Cdm.from_parquet(spark, source)
+    sides = Criteria(S.INCLUDE, "mapped", "or"), Criteria(S.DIRECT[:3], "direct", "or")
+    want = _rows(cohort.find_patients(cdm, *sides))
+    changes = []
+    for first in (0, 1):
+        arrived, out, ck = (str(tmp_path / f"{name}{first}") for name in ("arrived", "out", "checkpoint"))
+        for part in (first, 1 - first):
+            for dom in DOMAINS:
+                _arrive(spark, source, dom.table, arrived, part)
+            streams.cohort_changes_stream(cdm, arrived, *sides, out, ck, max_files_per_trigger=2)
+        assert _rows(streams.current_cohort(spark, out)) == want
+        rows = spark.read.parquet(out).groupBy("person_id", "entered").count().collect()
+        assert {r["count"] for r in rows} == {1}  # nobody is reported twice
+        changes += rows
+    assert any(not r.entered for r in changes)
+
+
+def test_stream_of_a_cohort_that_needs_every_criterion(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    cdm = Cdm.from_parquet(spark, folder)
+    streams.cohort_changes_stream(cdm, folder, S.INCLUDE_AND, S.DIRECT_AND, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert _rows(streams.current_cohort(spark, str(tmp_path / "out"))) == _rows(
+        cohort.find_patients(cdm, S.INCLUDE_AND, S.DIRECT_AND))
