@@ -642,6 +642,22 @@ for _name, (_, _table, _, _) in CLINICAL.items():
 COHORT_ROWS_PER_DATASET = _with(_extract_ctes, " UNION ALL ".join(_counts))
 
 
+def _pairs_on(name: str, day: object) -> str:
+    """CTEs of the ancestor pairs of the links in force on a day."""
+    return f"""{name}_links AS (SELECT DISTINCT concept_id_1 AS child, concept_id_2 AS parent FROM concept_relationship
+    WHERE relationship_id IN ('Is a', 'RxNorm - ATC') AND DATE '{day}' BETWEEN valid_start_date AND valid_end_date),
+{name}_paths AS (SELECT parent AS a, child AS d, 1 AS n FROM {name}_links
+  UNION SELECT l.parent, p.d, p.n + 1 FROM {name}_paths p JOIN {name}_links l ON l.child = p.a),
+{name} AS (SELECT a, d, CAST(min(n) AS INTEGER) AS least, CAST(max(n) AS INTEGER) AS most FROM {name}_paths GROUP BY a, d)"""
+
+
+ANCESTOR_PAIRS_CHANGED_BETWEEN_RELEASES = f"""WITH RECURSIVE {_pairs_on('old', S.OLD_RELEASE)},
+{_pairs_on('new', S.NEW_RELEASE)}
+SELECT coalesce(n.a, o.a) AS ancestor_concept_id, coalesce(n.d, o.d) AS descendant_concept_id,
+  CASE WHEN o.a IS NULL THEN 'added' WHEN n.a IS NULL THEN 'removed' ELSE 'levels' END AS change, n.least, n.most
+FROM old o FULL JOIN new n ON n.a = o.a AND n.d = o.d
+WHERE o.a IS NULL OR n.a IS NULL OR o.least <> n.least OR o.most <> n.most"""
+
 _library_ctes, _library = list(BASE_CTES), []
 for _n, _d in enumerate(S.LIBRARY):
     _sides = []
@@ -746,5 +762,6 @@ def reference_sql() -> dict[str, str]:
         "streaming_cohort_membership": PERSONS_WITH_ANY_MAPPED_CRITERION,
         "streaming_cohort_exclusion": PERSONS_INCLUDED_NOT_EXCLUDED,
         "cohort_library": PERSONS_PER_COHORT_OF_A_LIBRARY,
+        "closure_update": ANCESTOR_PAIRS_CHANGED_BETWEEN_RELEASES,
         "patient_timeline": EVENTS_OF_EACH_PERSON_IN_ORDER,
     }

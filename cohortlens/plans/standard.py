@@ -11,10 +11,12 @@ session's shared checkpoint folder, in a new folder per run.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.criteria import Criteria, criteria_from_text
-from cohortlens.operators import (approx, cleaning, cohort, hierarchy, people, person_index, profiling, quality, records,
+from cohortlens.operators import (approx, cleaning, closure_update as closures, cohort, hierarchy, people, person_index, profiling, quality, records,
                                   studies, timeline, vocabulary)
 from cohortlens.operators.person_index import CohortDefinition
 from cohortlens.plans import jobs
@@ -70,6 +72,8 @@ LIBRARY = (
     CohortDefinition("all recorded codes", DIRECT_AND),
     CohortDefinition("unknown code", Criteria((("ICD10CM", "Z99.999"),))),
 )
+# Days that stand for two releases of the vocabulary.
+OLD_RELEASE, NEW_RELEASE = datetime.date(2009, 1, 1), datetime.date(2020, 1, 1)
 # Buckets of the tables that are laid out by person.
 BUCKETS = 32
 
@@ -359,6 +363,13 @@ def ancestor_closure_check(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.ancestor_closure_check(_cdm(spark, folder))
 
 
+def closure_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ancestor pairs of one release, bring them to the next and list what changes."""
+    cdm, path = _cdm(spark, folder), scratch_path(spark, "closure")
+    stored = closures.store_closure(cdm, OLD_RELEASE, path)
+    return published(spark, closures.advance_closure(cdm, stored, OLD_RELEASE, NEW_RELEASE, path), "changes")
+
+
 # -------------------------------------------------------------------- approx
 def approx_concept_person_counts(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_concept_person_counts(_cdm(spark, folder))
