@@ -117,8 +117,11 @@ def _whole_texts(files: DataFrame, rarity: dict[str, float], unknown: float, sim
     """(path, license, score) of the licence files that are the text of a known licence."""
     names = [name for name, _ in license_texts()]
     weights = _weights([_vector(text, rarity) for _, text in license_texts()], rarity, files)
-    start = F.lower(F.regexp_replace(F.substring("text", 1, 400), r"\s+", " "))
-    title = F.coalesce(*[F.when(start.rlike(pattern), F.lit(name)) for name, pattern in TITLES], F.lit(None).cast("string"))
+    # The first title names the licence, however much is written before it; later ones are mentions.
+    line = F.lower(F.regexp_replace("text", r"\s+", " "))
+    titles = F.array(*[F.struct(F.regexp_instr(line, F.lit(pattern)).alias("at"), F.lit(k).alias("order"), F.lit(name).alias("name"))
+                       for k, (name, pattern) in enumerate(TITLES)])
+    title = F.array_min(F.filter(titles, lambda found: found["at"] > 0))["name"]
     file = ["path", "text_hash", "title"]
     terms = (files.where(_is_license_file(F.col("path")))
              .select("path", F.xxhash64("text").alias("text_hash"), title.alias("title"),
