@@ -123,9 +123,10 @@ def _whole_texts(files: DataFrame, rarity: dict[str, float], unknown: float, sim
                        for k, (name, pattern) in enumerate(TITLES)])
     title = F.array_min(F.filter(titles, lambda found: found["at"] > 0))["name"]
     file = ["path", "text_hash", "title"]
+    # Titles are found before texts are taken apart: beside an explode they would be looked for once a word.
     terms = (files.where(_is_license_file(F.col("path")))
-             .select("path", F.xxhash64("text").alias("text_hash"), title.alias("title"),
-                     F.explode(_words(F.col("text"))).alias("word"))
+             .select("path", F.xxhash64("text").alias("text_hash"), title.alias("title"), _words(F.col("text")).alias("words"))
+             .select(*file, F.explode("words").alias("word"))
              .groupBy(*file, "word").count().join(weights, "word", "left")
              .withColumn("x", F.col("count") * F.coalesce("rarity", F.lit(unknown))))
     products = terms.groupBy(*file).agg(
@@ -133,8 +134,11 @@ def _whole_texts(files: DataFrame, rarity: dict[str, float], unknown: float, sim
         *[F.sum(F.col("x") * F.coalesce(F.get("weights", F.lit(i)), F.lit(0.0))).alias(f"n{i}") for i in range(len(names))])
     best = F.array_max(F.array(*[F.struct((F.col(f"n{i}") / F.col("length")).alias("score"), F.lit(name).alias("license"))
                                  for i, name in enumerate(names)]))
+    # A title counts in the text of the licence's relative; other licences mention it.
+    relative = F.when(F.col("title").startswith("CC-BY"), "CC-BY-SA-4.0").otherwise("GPL-3.0")
     return (products.select("path", "title", best.alias("best")).where(F.col("best.score") >= similar)
-            .select("path", F.coalesce("title", "best.license").alias("license"), "best.score"))
+            .select("path", F.coalesce(F.when(F.col("best.license") == relative, F.col("title")), "best.license")
+                    .alias("license"), "best.score"))
 
 
 def _passages(files: DataFrame, notices: tuple[tuple[str, str], ...], rarity: dict[str, float], unknown: float,
@@ -181,11 +185,15 @@ def stated_licenses(files: DataFrame, similar: float = SIMILAR,
     tagged = files.where(F.col("text").contains("SPDX-") & (tag != "")).select(
         "path", F.lit(0).alias("turn"), F.lit(1.0).alias("score"), F.lit(0).alias("notice"), tag.alias("license"))
     whole = _whole_texts(files, rarity, unknown, similar).select("path", F.lit(1), "score", F.lit(0), "license")
+    settled = stored(tagged.union(whole), "settled-licenses")
+    # A tag or a whole text counts before any notice, so those files, the longest legal texts, need no search for one.
+    known = settled.select(F.col("path").alias("known")).distinct()
+    rest = files.select("path", "text").join(broadcast_if_small(known), F.col("path") == F.col("known"), "left_anti")
     names = F.array(*[F.lit(name) for name, _ in notices])
-    passages = _passages(files, notices, rarity, unknown, similar).select(
+    passages = _passages(rest, notices, rarity, unknown, similar).select(
         "path", F.lit(2), "score", "notice", F.get(names, F.col("notice")))
     order = F.struct("turn", (-F.round("score", 9)).alias("distance"), "notice", "license", "score")
-    return (tagged.union(whole).union(passages).groupBy("path").agg(F.min(order).alias("best"))
+    return (settled.union(passages).groupBy("path").agg(F.min(order).alias("best"))
             .select("path", "best.license", "best.score"))
 
 
