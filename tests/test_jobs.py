@@ -36,7 +36,10 @@ def test_search_job_names_folders_and_never_overwrites(cdm, spark, tmp_path):
     assert folder.endswith("/demo")
     assert sorted(os.listdir(folder)) == sorted([
         "query.json", "inclusion_criteria_mapped", "inclusion_concepts", "exclusion_criteria_mapped",
-        "exclusion_concepts", "outcome", "patient_list"])
+        "exclusion_concepts", "outcome", "patient_list", "manifest"])
+    assert sorted(map(tuple, jobs.saved_patients(spark, folder).collect())) == sorted(map(tuple, persons.collect()))
+    with pytest.raises(FileNotFoundError):  # as a stopped job would leave it: no manifest
+        jobs.saved_patients(spark, f"{folder}/outcome")
     # C1 reaches persons 100, 101, 104, 107 (via synonyms, descendants and the observation);
     # A01 reaches 100 and 106 through the branded drug.
     assert sorted(r.person_id for r in persons.collect()) == [101, 104, 107]
