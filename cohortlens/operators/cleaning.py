@@ -45,7 +45,8 @@ def clean_cdm(cdm: Cdm, path: str) -> DataFrame:
     holds the clean tables, the person and vocabulary tables unchanged beside
     them, and can be loaded like any delivered folder;
     ``<path>/quarantine/<table>`` holds the quarantined rows with a column
-    ``reason``.  Neither may exist yet.
+    ``reason``.  Neither may exist yet.  Tables loaded ``as_delivered`` keep all
+    their columns and types.
 
     Returns one row per checked table: n_in = n_copies + n_orphans +
     n_conflicts + n_clean.  Only rows whose id is on two or more rows are

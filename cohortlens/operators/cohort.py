@@ -305,16 +305,18 @@ def cohort_characterization(cdm: Cdm, persons: DataFrame) -> DataFrame:
     cohort person has: distinct cohort persons and distinct persons overall
     with a record of it, each as a share of its population (the cohort's
     distinct persons; the person table's distinct persons), and the ratio of
-    the two shares (enrichment).  Records are reduced to distinct (domain,
+    the two shares (enrichment).  Persons who are not in the person table count
+    nowhere.  Records are reduced to distinct (domain,
     concept, person) rows before anything else, so a hot concept or a busy
     person costs one row per pair; the denominators are scalar subqueries.
     The cohort's person ids are written once to the shared checkpoint folder
     (this runs the cohort search), so the join and the cohort size read them
     instead of searching twice; counted small, they are broadcast.
     """
-    members = persons_frame(cdm, persons)
+    known = cdm.small_if_counted(cdm.table("person").select("person_id"), PERSON_ID_BYTES)
+    members = persons_frame(cdm, persons).join(known, "person_id", "left_semi")
     c = F.col("concept_id")
-    pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0))
+    pairs = (record_concepts(cdm).where(c.isNotNull() & (c != 0)).join(known, "person_id", "left_semi")
              .select("domain_id", "concept_id", "person_id").distinct())
     flagged = pairs.join(members.withColumn("_in", F.lit(1)), "person_id", "left")
     counts = flagged.groupBy("domain_id", "concept_id").agg(

@@ -147,16 +147,11 @@ def _last_covered_day(start: Column) -> Column:
             .otherwise(start))
 
 
-def drug_eras(cdm: Cdm, gap_days: int = 30, output_path: str | None = None) -> DataFrame:
-    """Continuous periods of treatment per person and ingredient.
+def ingredient_exposures(cdm: Cdm) -> DataFrame:
+    """Drug exposures per ingredient: person_id, drug_concept_id (the ingredient), drug_exposure_id, _start, _end.
 
-    An exposure counts for every standard ingredient above its drug concept.
-    Exposures belong to one era while each starts at most ``gap_days`` days
-    after the last day covered so far.  The eras are found from one row per
-    person, ingredient and start day, so a person with very many exposures
-    brings no more rows to a task than there are days; exposures are counted
-    per era afterwards.  With ``output_path`` the eras are written as a new run
-    folder under it, which replaces earlier runs as the current table.
+    An exposure counts for every valid standard ingredient above its drug
+    concept, and is left out without a start time.
     """
     ingredient = (is_valid() & (F.col("concept_class_id") == "Ingredient")
                   & (F.col("standard_concept") == "S"))
@@ -169,17 +164,37 @@ def drug_eras(cdm: Cdm, gap_days: int = 30, output_path: str | None = None) -> D
     exposures = cdm.table("drug_exposure").where(start.isNotNull()).select(
         "person_id", F.col("drug_concept_id").alias("_drug"), "drug_exposure_id",
         start.alias("_start"), _last_covered_day(start).alias("_end"))
-    exposures = exposures.join(cdm.small_if_counted(above, CONCEPT_PAIR_BYTES), "_drug").drop("_drug")
+    return exposures.join(cdm.small_if_counted(above, CONCEPT_PAIR_BYTES), "_drug").drop("_drug")
 
-    course = ["person_id", "drug_concept_id"]
-    days = exposures.groupBy(*course, "_start").agg(F.max("_end").alias("_end"))
+
+def joined_periods(rows: DataFrame, course: list[str], gap_days: int, opened: str) -> DataFrame:
+    """``rows`` (with days _start and _end) and the first day of the period each belongs to, as ``opened``.
+
+    Rows of one course belong together while each starts at most ``gap_days``
+    days after the last day covered so far.  Periods are found from one row
+    per course and start day, so a person with very many rows brings no more
+    of them to a task than there are days.
+    """
+    days = rows.groupBy(*course, "_start").agg(F.max("_end").alias("_end"))
     in_order = Window.partitionBy(*course).orderBy("_start")
     covered = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = covered.isNull() | (F.datediff("_start", covered) > gap_days)
-    # Each start day is given the first day of its era: the latest opening day up to it.
+    # Each start day is given the first day of its period: the latest opening day up to it.
     days = days.withColumn("_opens", F.when(opens, F.col("_start"))).withColumn(
-        "drug_era_start_date", F.max("_opens").over(in_order))
-    eras = (exposures.join(days.select(*course, "_start", "drug_era_start_date"), [*course, "_start"])
+        opened, F.max("_opens").over(in_order))
+    return rows.join(days.select(*course, "_start", opened), [*course, "_start"])
+
+
+def drug_eras(cdm: Cdm, gap_days: int = 30, output_path: str | None = None) -> DataFrame:
+    """Continuous periods of treatment per person and ingredient.
+
+    Exposures (:func:`ingredient_exposures`) belong to one era while each
+    starts at most ``gap_days`` days after the last day covered so far.  With
+    ``output_path`` the eras are written as a new run folder under it, which
+    replaces earlier runs as the current table.
+    """
+    course = ["person_id", "drug_concept_id"]
+    eras = (joined_periods(ingredient_exposures(cdm), course, gap_days, "drug_era_start_date")
             .groupBy(*course, "drug_era_start_date")
             .agg(F.max("_end").alias("drug_era_end_date"),
                  F.countDistinct("drug_exposure_id").alias("drug_exposure_count")))

@@ -391,6 +391,94 @@ PERSONS_PER_ORDER_OF_TREATMENTS = _q(
     ("i_", _inc_pairs), *[(f"t{_i}_", _pairs) for _i, _pairs in enumerate(S.TREATMENTS.values())])
 
 
+_event_days = " UNION ALL ".join(
+    f"SELECT DISTINCT '{_side_name}' AS side, person_id, CAST(start AS DATE) AS d FROM "
+    f"({_hits(_p, 'mapped')}) h WHERE start IS NOT NULL" for _p, _side_name in (("a_", "first"), ("b_", "second")))
+PERSONS_WITH_ONE_EVENT_AFTER_ANOTHER = _with(
+    BASE_CTES + _vocab_ctes("a_", S.EARLIER) + _vocab_ctes("b_", S.LATER) + [
+        f"days AS ({_event_days})",
+        "pairs AS (SELECT a.person_id, a.d AS first_date, b.d AS second_date FROM days a JOIN days b "
+        "ON b.person_id = a.person_id AND b.d - a.d BETWEEN 1 AND 365 WHERE a.side = 'first' AND b.side = 'second')"],
+    "SELECT person_id, first_date, min(second_date) AS second_date, (SELECT count(*) FROM pairs q "
+    "WHERE q.person_id = p.person_id) AS n_pairs FROM pairs p WHERE first_date = (SELECT min(first_date) "
+    "FROM pairs q WHERE q.person_id = p.person_id) GROUP BY person_id, first_date")
+
+# Days in hospital are listed one by one; a stay is a run of visits between days that no earlier visit reaches.
+HOSPITAL_STAYS_AND_RETURNS = """
+WITH visit AS (
+  SELECT DISTINCT person_id, visit_occurrence_id AS id, CAST(visit_start_datetime AS DATE) AS a,
+    greatest(CAST(visit_start_datetime AS DATE), coalesce(CAST(visit_end_datetime AS DATE),
+             CAST(visit_start_datetime AS DATE))) AS b
+  FROM visit_occurrence WHERE person_id IS NOT NULL AND visit_start_datetime IS NOT NULL AND visit_concept_id IN (
+    SELECT concept_id FROM concept WHERE domain_id = 'Visit' AND concept_name = 'Inpatient Visit'
+      AND (invalid_reason IS NULL OR invalid_reason = ''))),
+opening AS (
+  SELECT DISTINCT person_id, a AS first_day FROM visit v WHERE NOT EXISTS (
+    SELECT 1 FROM visit w WHERE w.person_id = v.person_id AND w.a < v.a AND w.b >= v.a)),
+stay AS (
+  SELECT v.person_id, o.first_day, max(v.b) AS last_day, count(DISTINCT v.id) AS n
+  FROM visit v ASOF JOIN opening o ON o.person_id = v.person_id AND o.first_day <= v.a GROUP BY ALL)
+SELECT s.person_id, s.first_day AS admission_date, s.last_day AS discharge_date, s.n AS n_visits,
+  (SELECT min(t.first_day) FROM stay t WHERE t.person_id = s.person_id AND t.first_day > s.first_day) AS next_admission_date,
+  CASE WHEN EXISTS (SELECT 1 FROM death d WHERE d.person_id = s.person_id AND d.death_date <= s.last_day) THEN NULL
+       ELSE EXISTS (SELECT 1 FROM stay t WHERE t.person_id = s.person_id AND t.first_day > s.first_day
+                    AND t.first_day <= s.last_day + 30) END AS readmitted
+FROM stay s
+"""
+
+# Every day at risk is a row.
+_seen = " UNION ALL ".join(
+    ["SELECT person_id, visit_start_datetime AS t FROM visit_occurrence",
+     "SELECT person_id, visit_end_datetime FROM visit_occurrence"]
+    + [f"SELECT person_id, {_d.start_column} FROM {_d.table}" for _d in DOMAINS])
+NEW_CASES_PER_PERSON_YEARS = _with(
+    BASE_CTES + _vocab_ctes("i_", _inc_pairs) + [
+        f"c AS (SELECT person_id, CAST(index_datetime AS DATE) AS d FROM ({_index}) i)",
+        f"s AS (SELECT person_id, CAST(min(t) AS DATE) AS a, CAST(max(t) AS DATE) AS b FROM ({_seen}) u GROUP BY 1)",
+        "x AS (SELECT person_id, min(death_date) AS d FROM death GROUP BY 1)",
+        "risk AS (SELECT DISTINCT p.person_id, p.gender_concept_id AS g, p.year_of_birth AS y, c.d AS case_day, "
+        "CAST(s.a + 365 AS DATE) AS a, least(s.b, coalesce(x.d, s.b), coalesce(c.d, s.b)) AS b FROM person p "
+        "JOIN s ON s.person_id = p.person_id LEFT JOIN x ON x.person_id = p.person_id "
+        "LEFT JOIN c ON c.person_id = p.person_id WHERE c.person_id IS NULL OR c.d IS NOT NULL)",
+        "day AS (SELECT person_id, g, y, case_day, CAST(unnest(generate_series(CAST(a AS TIMESTAMP), "
+        "CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM risk WHERE a <= b)"],
+    "SELECT CAST(year(d) AS INTEGER) AS year, g AS gender_concept_id, "
+    "CAST(floor((year(d) - y) / 10.0) * 10 AS INTEGER) AS age_group, count(DISTINCT person_id) AS n_persons, "
+    "count(*) AS person_days, count(*) FILTER (WHERE d = case_day) AS n_cases, "
+    "365250.0 * count(*) FILTER (WHERE d = case_day) / count(*) AS rate FROM day GROUP BY 1, 2, 3")
+
+CONDITIONS_BEGINNING_AROUND_DRUGS = """
+WITH drug AS (
+  SELECT e.person_id, a.ancestor_concept_id AS i, min(CAST(e.drug_exposure_start_datetime AS DATE)) AS d
+  FROM drug_exposure e
+  JOIN concept_ancestor a ON a.descendant_concept_id = e.drug_concept_id
+  JOIN concept c ON c.concept_id = a.ancestor_concept_id
+  WHERE c.concept_class_id = 'Ingredient' AND c.standard_concept = 'S'
+    AND (c.invalid_reason IS NULL OR c.invalid_reason = '') GROUP BY 1, 2),
+onset AS (
+  SELECT person_id, condition_concept_id AS k, min(CAST(condition_start_datetime AS DATE)) AS d
+  FROM condition_occurrence WHERE condition_concept_id <> 0 GROUP BY 1, 2)
+SELECT i AS ingredient_concept_id, k AS condition_concept_id, count(*) FILTER (WHERE o.d > g.d) AS n_after,
+  count(*) FILTER (WHERE o.d < g.d) AS n_before, n_after / nullif(n_before, 0) AS ratio
+FROM drug g JOIN onset o ON o.person_id = g.person_id WHERE abs(o.d - g.d) BETWEEN 1 AND 365 GROUP BY 1, 2
+"""
+
+_bare = "nullif(upper(trim(replace({}, '.', ''), ' \t\n\r' || chr(11) || chr(12))), '')"
+_texts = " UNION ALL ".join(
+    f"SELECT '{_d.name}' AS domain_id, {_d.source_value_column} AS source_value FROM {_d.table} "
+    f"WHERE coalesce({_d.source_concept_column}, 0) = 0 AND {_d.source_value_column} IS NOT NULL" for _d in DOMAINS)
+CONCEPTS_BEHIND_RECORDED_TEXTS = _with(BASE_CTES + [
+    f"t AS (SELECT domain_id, source_value, count(*) AS n_records FROM ({_texts}) u GROUP BY 1, 2)",
+    "f AS (SELECT t.domain_id, t.source_value, t.n_records, count(DISTINCT v.concept_id) AS n_candidates, "
+    "CASE WHEN count(DISTINCT v.concept_id) = 1 THEN min(v.concept_id) END AS source_concept_id FROM t LEFT JOIN valid v "
+    f"ON v.standard_concept IS NULL AND v.domain_id = t.domain_id AND {_bare.format('v.concept_code')} = "
+    f"{_bare.format('t.source_value')} GROUP BY 1, 2, 3)"],
+    "SELECT f.*, (SELECT CASE WHEN count(DISTINCT v.concept_id) = 1 THEN min(v.concept_id) END FROM concept_relationship r "
+    "JOIN valid v ON v.concept_id = r.concept_id_2 WHERE r.concept_id_1 = f.source_concept_id AND "
+    "r.relationship_id = 'Maps to' AND (r.invalid_reason IS NULL OR r.invalid_reason = '') "
+    "AND v.standard_concept = 'S') AS concept_id FROM f")
+
+
 def _removed_rows(table: str) -> str:
     """One row for a checked table: its copies, orphans, conflicts and clean rows."""
     key = TABLE_KEYS[table][0]
@@ -407,15 +495,17 @@ ROWS_REMOVED_PER_TABLE = " UNION ALL ".join(
     _removed_rows(_t) for _t in ["death", "visit_occurrence"] + [_d.table for _d in DOMAINS])
 
 _concept_pairs = _records(where="{c} IS NOT NULL AND {c} <> 0")
-COHORT_CONCEPTS_AGAINST_POPULATION = _with(_cohort_ctes(), (
+COHORT_CONCEPTS_AGAINST_POPULATION = _with(_cohort_ctes() + [
+        "known AS (SELECT person_id FROM cohort WHERE person_id IN (SELECT person_id FROM person))"], (
     f"SELECT domain_id, concept_id, n_cohort_persons, n_persons, "
-    f"n_cohort_persons / (SELECT count(DISTINCT person_id) FROM cohort) AS cohort_proportion, "
+    f"n_cohort_persons / (SELECT count(DISTINCT person_id) FROM known) AS cohort_proportion, "
     f"n_persons / (SELECT count(DISTINCT person_id) FROM person) AS population_proportion, "
-    f"(n_cohort_persons / (SELECT count(DISTINCT person_id) FROM cohort)) / "
+    f"(n_cohort_persons / (SELECT count(DISTINCT person_id) FROM known)) / "
     f"(n_persons / (SELECT count(DISTINCT person_id) FROM person)) AS enrichment "
     f"FROM (SELECT domain_id, concept_id, count(DISTINCT CASE WHEN person_id IN "
-    f"(SELECT person_id FROM cohort) THEN person_id END) AS n_cohort_persons, "
+    f"(SELECT person_id FROM known) THEN person_id END) AS n_cohort_persons, "
     f"count(DISTINCT person_id) AS n_persons FROM ({_concept_pairs}) r "
+    f"WHERE person_id IN (SELECT person_id FROM person) "
     f"GROUP BY domain_id, concept_id) c WHERE n_cohort_persons > 0"))
 
 _names = sorted(S.OVERLAP)
@@ -762,6 +852,11 @@ def reference_sql() -> dict[str, str]:
         "streaming_cohort_membership": PERSONS_WITH_ANY_MAPPED_CRITERION,
         "streaming_cohort_exclusion": PERSONS_INCLUDED_NOT_EXCLUDED,
         "cohort_library": PERSONS_PER_COHORT_OF_A_LIBRARY,
+        "find_patients_in_sequence": PERSONS_WITH_ONE_EVENT_AFTER_ANOTHER,
+        "hospital_readmissions": HOSPITAL_STAYS_AND_RETURNS,
+        "incidence_rates": NEW_CASES_PER_PERSON_YEARS,
+        "drug_condition_signals": CONDITIONS_BEGINNING_AROUND_DRUGS,
+        "recover_source_concepts": CONCEPTS_BEHIND_RECORDED_TEXTS,
         "closure_update": ANCESTOR_PAIRS_CHANGED_BETWEEN_RELEASES,
         "patient_timeline": EVENTS_OF_EACH_PERSON_IN_ORDER,
     }

@@ -16,8 +16,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.criteria import Criteria, criteria_from_text
-from cohortlens.operators import (approx, cleaning, closure_update as closures, cohort, hierarchy, people, person_index, profiling, quality, records,
-                                  studies, timeline, vocabulary)
+from cohortlens.operators import (approx, cleaning, closure_update as closures, cohort, events, hierarchy, people, person_index,
+                                  profiling, quality, records, source_codes, studies, timeline, vocabulary)
 from cohortlens.operators.person_index import CohortDefinition
 from cohortlens.plans import jobs
 from cohortlens.plans.publishing import published
@@ -56,6 +56,9 @@ TREATMENTS = {
     "A01AB": (("ATC", "A01AB"),),
     "A01B": (("ATC", "A01B"),),
 }
+# Events looked for one after the other: a lab test or condition, then a drug class.
+EARLIER = (("SiteLab", "LAB-00000"), ("ICD10CM", "A00.8"))
+LATER = (("ATC", "A01A"),)
 AS_OF_YEAR = 2024
 
 INCLUDE_OR = Criteria(INCLUDE, "mapped", "or")
@@ -245,6 +248,22 @@ def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
     return studies.treatment_pathways(_cdm(spark, folder), INCLUDE, TREATMENTS)
 
 
+def find_patients_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    return events.find_patients_in_sequence(_cdm(spark, folder), EARLIER, LATER)
+
+
+def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return events.hospital_readmissions(_cdm(spark, folder))
+
+
+def incidence_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return events.incidence_rates(_cdm(spark, folder), INCLUDE)
+
+
+def drug_condition_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return events.drug_condition_signals(_cdm(spark, folder))
+
+
 # ----------------------------------------------------------------- extraction
 def demographics(spark: SparkSession, folder: str) -> DataFrame:
     return people.demographics(_cdm(spark, folder), None, AS_OF_YEAR)
@@ -400,7 +419,11 @@ def load_cdm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_cdm(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_cdm(_cdm(spark, folder), scratch_path(spark, "clean"))
+    return cleaning.clean_cdm(Cdm.from_parquet(spark, folder, as_delivered=True), scratch_path(spark, "clean"))
+
+
+def recover_source_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    return source_codes.recover_source_concepts(Cdm.from_parquet(spark, folder, as_delivered=True), scratch_path(spark, "recovered"))
 
 
 def validate_cdm(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,8 @@ class Cdm:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str,
-                     tables: Iterable[str] = REQUIRED_TABLES, infer_schema: bool = False) -> "Cdm":
+                     tables: Iterable[str] = REQUIRED_TABLES, infer_schema: bool = False,
+                     as_delivered: bool = False) -> "Cdm":
         """Read ``<path>/<table>.parquet`` (or ``<path>/<table>``) for each table.
 
         Each table is located when it is first used.  By default it is read
@@ -94,16 +95,18 @@ class Cdm:
         runs to infer a schema; columns are matched without regard to case,
         absent ones read as nulls, and narrower numeric types in the files are
         widened on read.  ``infer_schema`` reads the files' own schema instead
-        and casts it, for files holding other types.
+        and casts it, for files holding other types.  ``as_delivered`` keeps
+        the files' own columns and types, for jobs that hand tables on.
         """
         base = path.rstrip("/")
 
         def loader(name: str) -> Callable[[], DataFrame | None]:
             def load() -> DataFrame | None:
-                reader = spark.read if infer_schema else spark.read.schema(ddl(name))
+                reader = spark.read if infer_schema or as_delivered else spark.read.schema(ddl(name))
                 for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
                     try:
-                        return conform(reader.parquet(candidate), name)
+                        found = reader.parquet(candidate)
+                        return found if as_delivered else conform(found, name)
                     except AnalysisException:
                         continue
                 return None

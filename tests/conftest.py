@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tiny import rows, tiny_cdm
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -32,3 +34,13 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="module")
+def base(spark):
+    """The tiny vocabulary, with no persons and no records."""
+    cdm = tiny_cdm(spark)
+    for table in ("person", "death", "visit_occurrence", "condition_occurrence", "observation",
+                  "measurement", "drug_exposure"):
+        cdm = cdm.with_table(table, rows(spark, table))
+    return cdm

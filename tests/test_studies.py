@@ -12,37 +12,7 @@ from cohortlens.operators.cleaning import clean_cdm
 from cohortlens.runtime import scratch_path
 from cohortlens.schema import TABLE_COLUMNS, ddl
 from cohortlens.sources.cdm import Cdm
-from tiny import ANCESTORS, CONCEPTS, D, E, tiny_cdm, ts
-
-LAB = ("SiteLab", "LAB1")
-ATC = ("ATC", "A01")
-
-
-def rows(spark, table, *records):
-    """A frame of ``table`` from records naming only the columns that matter."""
-    names = [name for name, _ in TABLE_COLUMNS[table]]
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in records], ddl(table))
-
-
-def lab(person, day, record=None):
-    return dict(measurement_id=record or person, person_id=person, measurement_concept_id=12,
-                measurement_date=day.date(), measurement_datetime=day)
-
-
-def drug(record, person, start, end=None, supply=None, concept=9):
-    return dict(drug_exposure_id=record, person_id=person, drug_concept_id=concept,
-                drug_exposure_start_datetime=start, drug_exposure_end_datetime=end, days_supply=supply)
-
-
-@pytest.fixture(scope="module")
-def base(spark):
-    """The tiny vocabulary, with no persons and no records."""
-    cdm = tiny_cdm(spark)
-    for table in ("person", "death", "visit_occurrence", "condition_occurrence", "observation",
-                  "measurement", "drug_exposure"):
-        cdm = cdm.with_table(table, rows(spark, table))
-    return cdm
-
+from tiny import ANCESTORS, ATC, CONCEPTS, D, E, LAB, drug, lab, rows, tiny_cdm, ts
 
 def test_baseline_counts_only_the_days_before_index(spark, base):
     cdm = base.with_table("measurement", rows(spark, "measurement", lab(1, ts(2020, 1, 11)))).with_table(
@@ -144,3 +114,16 @@ def test_cleaning_accounts_for_every_row_and_is_stable(spark, base):
     assert spark.read.parquet(f"{path}/clean/visit_occurrence").dtypes == cdm.table("visit_occurrence").dtypes
     again = clean_cdm(cleaned, scratch_path(spark, "cleaned"))
     assert all(r.n_in == r.n_clean for r in again.collect())
+
+
+def test_clean_copy_keeps_columns_that_the_model_does_not_know(spark, data_dir):
+    delivered, out = scratch_path(spark, "delivered"), scratch_path(spark, "clean")
+    for table in TABLE_COLUMNS:
+        rows_ = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+        if table == "death":
+            rows_ = rows_.selectExpr("*", "cast(person_id as int) as batch_no").withColumnRenamed("death_date", "Death_Date")
+        rows_.write.parquet(f"{delivered}/{table}")
+    clean_cdm(Cdm.from_parquet(spark, delivered, as_delivered=True), out)
+    for table in TABLE_COLUMNS:
+        kinds = [spark.read.parquet(f"{where}/{table}").dtypes for where in (delivered, f"{out}/clean")]
+        assert kinds[0] == kinds[1]

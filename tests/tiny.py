@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from cohortlens.schema import ddl
+from cohortlens.schema import TABLE_COLUMNS, ddl
 from cohortlens.sources.cdm import Cdm
 
 D = dt.date(2000, 1, 1)
@@ -124,3 +124,23 @@ def tiny_cdm(spark: SparkSession) -> Cdm:
         "procedure_occurrence": spark.createDataFrame([], ddl("procedure_occurrence")),
     }
     return Cdm.from_frames(spark, frames)
+
+
+# Criteria that reach the lab test and the drug above.
+LAB, ATC = ("SiteLab", "LAB1"), ("ATC", "A01")
+
+
+def rows(spark, table, *records):
+    """A frame of ``table`` from records naming only the columns that matter."""
+    names = [name for name, _ in TABLE_COLUMNS[table]]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in records], ddl(table))
+
+
+def lab(person, day, record=None):
+    return dict(measurement_id=record or person, person_id=person, measurement_concept_id=12,
+                measurement_date=day.date(), measurement_datetime=day)
+
+
+def drug(record, person, start, end=None, supply=None, concept=9):
+    return dict(drug_exposure_id=record, person_id=person, drug_concept_id=concept,
+                drug_exposure_start_datetime=start, drug_exposure_end_datetime=end, days_supply=supply)
