@@ -11,7 +11,9 @@ which decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +98,21 @@ def names(text: str) -> Iterator[tuple[int, int]]:
             end = stop
 
 
-def _votes(text: str, start: int, stop: int, is_name: bool, plain: list[tuple[int, int, int]]) -> list[int]:
+class Places:
+    """Spans of a text, sorted once, so that asking what lies at a place takes the logarithm of their number."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        ordered = sorted((start, stop) for _, start, stop in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reached = list(accumulate((stop for _, stop in ordered), max))
+
+    def touch(self, start: int, stop: int) -> bool:
+        """Whether any span shares a character with start:stop."""
+        before = bisect_left(self.starts, stop)
+        return before > 0 and self.reached[before - 1] > start
+
+
+def _votes(text: str, start: int, stop: int, is_name: bool, plain: Places) -> list[int]:
     """What each labeler says of a candidate: 1 personal, 0 not, -1 no opinion."""
     span, before = text[start:stop], text[max(0, start - NEAR):start]
     digits = [c for c in span if c.isdigit()]
@@ -110,7 +126,7 @@ def _votes(text: str, start: int, stop: int, is_name: bool, plain: list[tuple[in
     return [shape,
             1 if PERSONAL_CUE.search(before) else 0 if OTHER_CUE.search(before) else -1,
             1 if any(w.strip(".,:;") in LISTED for w in [*words, *span.split()]) else -1,
-            1 if any(a - 100 < stop and start < b + 100 for _, a, b in plain) else -1,
+            1 if plain.touch(start - 100, stop + 100) else -1,
             0 if digits and len(set(digits)) < 4 else -1]
 
 
@@ -137,11 +153,12 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             text = text.as_py() or ""
             found, open_ = plain_spans(text), []
+            places = Places(found)
             for kind, spans in enumerate(((m.span() for m in NUMBER.finditer(text)), names(text)), len(KINDS)):
                 for a, b in spans:
-                    if (kind == len(KINDS) and b - a < 7) or any(x < b and a < y for _, x, y in found):
+                    if (kind == len(KINDS) and b - a < 7) or places.touch(a, b):
                         continue
-                    votes = _votes(text, a, b, kind > len(KINDS), found)
+                    votes = _votes(text, a, b, kind > len(KINDS), places)
                     open_.append((kind, a, b, sum((v + 1) * 3 ** k for k, v in enumerate(votes)),
                                   _features(text, a, b, kind > len(KINDS))))
             plain.append([dict(zip(("kind", "start", "stop"), x)) for x in found])

@@ -1,8 +1,8 @@
 """Quality classifier: similar labelled documents vote.
 
 A document is described by how often short runs of character classes (letters,
-capitals, digits, kinds of punctuation, spaces) and repeated words occur in all of
-its text.  Weighted by rarity and reduced by a singular value decomposition these
+capitals, digits, kinds of punctuation, spaces), its words (hashed), and words and
+lines that repeat occur in all of its text.  Weighted by rarity and reduced by a singular value decomposition these
 counts give a short latent-semantic vector.  The vectors of the labelled documents go to every
 task; there the cosines to all of them are computed in blocks, and the nearest
 vote with their similarity as weight.
@@ -26,7 +26,8 @@ LABELLED = 4000
 DIMENSIONS, VOTERS = 48, 25
 GOOD = 0.3
 _CLASSES = ("\n\r", " \t", "0123456789", ".", ",", "!?", ";:'\"()-", "|/\\<>[]{}=_@", "#$%&*+^~`")
-_TERMS = (len(_CLASSES) + 2) ** 3 + 8
+_RUNS, _WORDS, _REPEATS = (len(_CLASSES) + 2) ** 3, 256, 8
+_TERMS = _RUNS + _WORDS + 2 * _REPEATS
 
 
 def _class_table() -> np.ndarray:
@@ -42,17 +43,24 @@ _CLASS_OF = _class_table()
 
 
 def term_frequencies(text: str | None) -> np.ndarray:
-    """Square roots of the shares of all terms in a whole text: runs of three classes, then how much of the text
-    is words that repeat the one before (eight times the same count, so that it weighs as much)."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+    """Square roots of the shares of all terms in a whole text: runs of three classes, words by their hash (at half
+    the weight), and how much of the text is words that repeat the one before or lines found earlier (each eight
+    times the same share, so that it weighs as much)."""
+    text = text or ""
+    data = np.frombuffer(text.encode(), np.uint8)
     found = np.zeros(_TERMS, np.float32)
     if len(data) >= 3:
         of, base = _CLASS_OF[data], len(_CLASSES) + 2
-        runs = np.bincount((of[:-2] * base + of[1:-1]) * base + of[2:], minlength=_TERMS)
-        found += np.sqrt(runs / (len(data) - 2))
+        runs = np.bincount((of[:-2] * base + of[1:-1]) * base + of[2:], minlength=_RUNS)
+        found[:_RUNS] = np.sqrt(runs / (len(data) - 2))
         words, _ = word_hashes(data, np.array([len(data)]))
         if len(words) > 1:
-            found[-8:] = np.sqrt((words[1:] == words[:-1]).mean())
+            counts = np.bincount((words % np.uint64(_WORDS)).astype(np.int64), minlength=_WORDS)
+            found[_RUNS:_RUNS + _WORDS] = np.sqrt(counts / len(words)) / 2
+            found[-_REPEATS:] = np.sqrt((words[1:] == words[:-1]).mean())
+        lines = [line for line in text.split("\n") if line.strip()]
+        if lines:
+            found[-2 * _REPEATS:-_REPEATS] = np.sqrt(1 - len(set(lines)) / len(lines))
     return found
 
 
