@@ -26,6 +26,7 @@ from cohortlens.sources.cdm import Cdm
 
 # Persons of one bitmap, and the 32-bit words it is taken apart into.
 PERSONS_PER_BITMAP, WORDS = 32_768, 1_024
+BITMAP_KEY = ("domain_id", "kind", "concept_id", "bucket")
 # Broadcast size of one searched concept of one cohort, its names included.
 WANTED_ROW_BYTES = 200
 
@@ -40,24 +41,28 @@ class CohortDefinition:
 
 
 def concept_bitmaps(cdm: Cdm) -> DataFrame:
-    """(domain_id, kind, concept_id, bucket, persons): who has each concept, ``kind`` 'mapped' or 'direct'."""
+    """(domain_id, kind, concept_id, bucket, persons): who has each concept, ``kind`` 'mapped' or 'direct'.
+
+    The concept that stands for none is left out.
+    """
     parts = []
     for dom in DOMAINS:
         held = F.array(F.struct(F.lit("mapped").alias("kind"), F.col(dom.concept_column).alias("concept_id")),
                        F.struct(F.lit("direct").alias("kind"), F.col(dom.source_concept_column).alias("concept_id")))
         parts.append(cdm.table(dom.table).select(F.lit(dom.name).alias("domain_id"), "person_id", F.explode(held).alias("held")))
-    # A person's repeated records go before the bitmaps are made; so does the concept that stands for none.
-    has = (reduce(DataFrame.unionByName, parts).select("domain_id", "held.*", "person_id")
-           .where("concept_id <> 0 and person_id is not null").distinct())
-    return (has.groupBy("domain_id", "kind", "concept_id", F.bitmap_bucket_number("person_id").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("person_id")).alias("persons")))
+    has = (reduce(DataFrame.unionByName, parts)
+           .select("domain_id", "held.*", F.bitmap_bucket_number("person_id").alias("bucket"),
+                   F.bitmap_bit_position("person_id").alias("position"))
+           .where("concept_id <> 0 and position is not null"))
+    # Records are brought together before bitmaps are made: each bitmap is then made once, in its place in the
+    # order of the index, and never shuffled.  A part of one in every task would be many times larger.
+    return (has.repartitionByRange(*BITMAP_KEY).groupBy(*BITMAP_KEY)
+            .agg(F.bitmap_construct_agg("position").alias("persons")))
 
 
 def add_to_person_index(cdm: Cdm, path: str) -> str:
     """Index the records of ``cdm`` as a new run under ``path``; all its runs together are the index."""
-    ordered = concept_bitmaps(cdm).repartitionByRange("domain_id", "kind", "concept_id", "bucket").sortWithinPartitions(
-        "domain_id", "kind", "concept_id")
-    return publish(cdm.spark, path, {"persons": ordered})
+    return publish(cdm.spark, path, {"persons": concept_bitmaps(cdm).sortWithinPartitions(*BITMAP_KEY)})
 
 
 def read_person_index(cdm: Cdm, path: str) -> DataFrame:

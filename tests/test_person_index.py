@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators import cohort
 from cohortlens.operators.person_index import (CohortDefinition, add_to_person_index, cohort_bitmaps, cohort_persons,
-                                               publish_cohort_library, read_person_index)
+                                               concept_bitmaps, publish_cohort_library, read_person_index)
 from cohortlens.plans import publishing
 from cohortlens.plans import standard as S
 from cohortlens.schema import DOMAINS
@@ -93,3 +93,8 @@ def test_a_stopped_run_leaves_no_result(spark, tmp_path, monkeypatch):
 def test_names_must_differ(cdm):
     with pytest.raises(ValueError):
         cohort_bitmaps(cdm, None, [LIBRARY[0], LIBRARY[0]])
+
+
+def test_bitmaps_are_made_where_their_records_are_and_not_shuffled(cdm):
+    plan = concept_bitmaps(cdm)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
