@@ -19,6 +19,9 @@ from cohortlens.functions.stats import exact_median
 from cohortlens.schema import DOMAINS
 from cohortlens.sources.cdm import Cdm
 
+# Records that one task of the hierarchy rollup holds; each may count for a dozen ancestors.
+RECORDS_PER_PART = 100_000
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -55,11 +58,15 @@ def source_concept_prevalence(cdm: Cdm) -> DataFrame:
 def concept_hierarchy_rollup(cdm: Cdm) -> DataFrame:
     """Per ancestor: distinct persons and records carrying it or a descendant.
 
-    Records are first counted per (concept, person), which collapses repeats
-    map-side; the stored closure (bounded by the vocabulary) is then joined to
-    those counts, so each record counts once per ancestor.
+    Records are dealt by person into parts of bounded size and counted per
+    (concept, person) there; the stored closure (bounded by the vocabulary) is
+    then joined to those counts, so each record counts once per ancestor.  All
+    records of a person are in one part, so that persons are told apart
+    without another shuffle, and a task's memory does not grow with the data.
     """
-    per_person = (record_concepts(cdm).where(F.col("concept_id").isNotNull())
+    records = record_concepts(cdm).where(F.col("concept_id").isNotNull()).select("concept_id", "person_id")
+    parts = records.count() // RECORDS_PER_PART + 1
+    per_person = (records.repartition(parts, "person_id")
                   .groupBy("concept_id", "person_id").agg(F.count(F.lit(1)).alias("_n")))
     closure = cdm.table("concept_ancestor").select(
         "ancestor_concept_id", F.col("descendant_concept_id").alias("concept_id")).distinct()

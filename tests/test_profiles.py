@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import statistics
 
 import pytest
@@ -145,3 +146,13 @@ def test_condition_dedup_is_the_same_without_broadcasts(odd, monkeypatch):
     monkeypatch.setattr(cdm_module, "BROADCAST_MAX_BYTES", 0)
     grouped = sorted(map(tuple, quality.condition_dedup(odd).collect()), key=str)
     assert split == grouped
+
+
+def test_rollup_deals_records_into_more_parts_as_they_grow(small, monkeypatch):
+    whole = sorted(map(tuple, profiling.concept_hierarchy_rollup(small).collect()))
+    monkeypatch.setattr(profiling, "RECORDS_PER_PART", 200)
+    parts = profiling.record_concepts(small).where("concept_id is not null").count() // 200 + 1
+    rollup = profiling.concept_hierarchy_rollup(small)
+    plan = rollup._jdf.queryExecution().executedPlan().toString()
+    assert parts > 1 and re.search(rf"hashpartitioning\(person_id#\d+L?, {parts}\)", plan)
+    assert sorted(map(tuple, rollup.collect())) == whole
