@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import mixing, near_duplicates, neighbours, sharding, token_files
+from cohortlens.llm.tables import stored
 
 
 def _shingles(text: str | None, length: int) -> frozenset:
@@ -176,3 +179,17 @@ def test_token_files_give_back_what_the_tokenizer_says(spark, odd, none, tmp_pat
     for name, rows in (("odd", odd), ("none", none)):
         token_files.write_token_files(rows, str(tmp_path / name), path)
         assert token_files.read_frames(spark, str(tmp_path / name)).count() == rows.count()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+    before = shuffles()
+    table = stored(spark.range(10_000).groupBy((F.col("id") % 100).alias("key")).count(), "counts")
+    deadline = time.monotonic() + 20  # files are removed in the background
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffles() - before and table.count() == 100
