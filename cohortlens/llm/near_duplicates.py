@@ -151,18 +151,26 @@ def _pairs_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     In such a segment texts are mostly edited copies of one.  Each member is written
     as its edits: the shingles that it adds to those of the segment's leader, and those
-    that it misses.  Two members of different components are not both linked with the
-    leader.  If they are linked with each other they therefore add a common shingle; or
+    that it misses.  Members that the leader is linked with are paired with it.  If two
+    others are linked with each other they add a common shingle; or
     they add none, and then both miss few and miss common ones.  When c edits must be
     common to two lists in one order, one of them is among the first of both, all but
     the last c - 1.  Rare edits come first, and those of one component alone before them.
+
+    Segments that share members take the foremost of their leaders.  So a text has one
+    list of edits, rarely two, in however many segments it is.
     """
-    crowd = stored(members.where(F.col("shared_by") > FEW)
-                   .select(F.col("node").alias("member"), "component", F.col("lead.node").alias("lead")).distinct(), "crowds")
+    many = members.where(F.col("shared_by") > FEW)
+    foremost = many.groupBy(F.col("node").alias("of")).agg(F.min("lead").alias("foremost"))
+    crowd = many.join(broadcast_if_small(stored(foremost, "foremost")), F.col("node") == F.col("of"))
+    leaders = crowd.groupBy(F.col("key").alias("led")).agg(F.min("foremost").alias("leader"))
+    crowd = stored(crowd.join(leaders, F.col("key") == F.col("led"))
+                   .select(F.col("node").alias("member"), "component", F.col("leader.node").alias("lead"),
+                           (F.col("component") != F.col("leader.component")).alias("apart")).distinct(), "crowds")
     crowd = stored(crowd.join(sets.alias("x"), F.col("member") == F.col("x.node"))
-                   .select("member", "component", "lead", F.struct("x.shingles").alias("x"))
+                   .select("member", "component", "lead", "apart", F.struct("x.shingles").alias("x"))
                    .join(sets.alias("y"), F.col("lead") == F.col("y.node"))
-                   .select("member", "component", "lead", F.size("x.shingles").alias("size"),
+                   .select("member", "component", "lead", "apart", F.size("x.shingles").alias("size"),
                            F.size("y.shingles").alias("lead_size"), F.array_except("x.shingles", "y.shingles").alias("added"),
                            F.array_except("y.shingles", "x.shingles").alias("missed"))
                    .withColumn("misses", F.size("missed")), "crowd-edits")
@@ -193,7 +201,10 @@ def _pairs_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     beyond = needed(F.col("x.size") + F.col("y.size")) - F.col("x.lead_size")
     adds = beyond + F.greatest("x.misses", "y.misses")
-    return (sharing(crowd.withColumn("edits", F.col("added")), F.greatest(F.lit(1), adds), F.lit(True))
+    with_leader = crowd.where(
+        F.col("apart") & (F.col("lead_size") - F.col("misses") >= needed(F.col("size") + F.col("lead_size"))))
+    return (with_leader.select(F.least("member", "lead").alias("a"), F.greatest("member", "lead").alias("b"))
+            .union(sharing(crowd.withColumn("edits", F.col("added")), F.greatest(F.lit(1), adds), F.lit(True)))
             .union(sharing(inner.withColumn("edits", F.col("missed")), beyond + F.col("x.misses") + F.col("y.misses"), adds <= 0))
             .distinct())
 
@@ -241,8 +252,8 @@ def _components(documents: DataFrame, length: int, percent: int) -> DataFrame:
             "key", "node", F.coalesce("component", "node").alias("component"), "rank")
         first = F.xxhash64("node", F.lit(turn)) if 1 < turn < TURNS else -F.col("rank")
         mixed_keys = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.min_by(F.struct("node", "component"), F.struct(first, "node"))
-                                               .alias("lead"), F.count("*").alias("shared_by")).where("low < high"))
+                                               F.min(F.struct(first.alias("place"), "node", "component")).alias("lead"),
+                                               F.count("*").alias("shared_by")).where("low < high"))
         open_members = stored(named.join(mixed_keys.withColumnRenamed("key", "open"), F.col("key") == F.col("open"))
                               .select("key", "node", "component", "lead", "shared_by"), "open-members")
         if turn < TURNS:

@@ -181,6 +181,23 @@ def test_token_files_give_back_what_the_tokenizer_says(spark, odd, none, tmp_pat
         assert token_files.read_frames(spark, str(tmp_path / name)).count() == rows.count()
 
 
+def test_texts_of_many_segments_have_one_list_of_edits(spark, monkeypatch):
+    """Each text is compared with one leader, not with one for every group of segments that it is in."""
+    chance, rows = random.Random(5), {}
+    base = [f"w{k}" for k in range(400)]
+    # Invented texts, each with other words changed, so that most are alike but not linked.
+    texts = [" ".join(w if chance.random() > 0.03 else f"x{chance.random()}" for w in base) for _ in range(80)]
+    whole = near_duplicates.stored
+
+    def counted(df, name):
+        result = whole(df, name)
+        rows[name] = result.count()
+        return result
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert 0 < rows["crowds"] <= len(texts)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
