@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
+import struct
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -30,6 +33,7 @@ END = 1
 SAMPLE, DICTIONARY_BYTES = 2000, 64 << 10
 PACK_BYTES = 4 << 20
 WORDS_KEPT = 500_000
+_MARKS = string.punctuation.encode()
 _PACK_SCHEMA = ("part int, pack int, dictionary string, ids array<long>, n_tokens array<long>, ends array<long>, "
                 "frames binary, tokens long")
 
@@ -44,15 +48,28 @@ class Encoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        # Whether the model alone gives the ids of plain letters: it takes a quarter of the time.
+        self._letters_as_they_are = self._merge(string.ascii_letters.lower()) == self._ids(string.ascii_letters)
+
+    def _ids(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _merge(self, letters: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(letters)]
 
     def __missing__(self, word: bytes) -> bytes:
-        # Case does not matter, and a closing mark is a token apart: many new words are known ones in disguise.
+        # Case does not matter, and closing marks are a token apart: many new words are known ones in disguise.
+        # Not so where an accent joins the small letter but not the capital: H with a line below is two characters.
         plain = word.lower()
-        stem = plain.rstrip(b".,!?;:")
-        if b"<|" not in word and stem != word and (stem == plain or stem[-1:].isalnum()):
+        stem = plain.rstrip(_MARKS)
+        if (b"<|" not in word and stem != word and (stem == plain or stem[-1:].isalnum())
+                and (word.isascii() or unicodedata.is_normalized("NFC", plain.decode()))):
             found = self[stem] + (self[plain[len(stem):]] if stem != plain else b"")
         else:
-            found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            # bytes.isalpha() holds for a-z and A-Z alone, and the latter never get here.
+            ids = (self._merge if self._letters_as_they_are and word.isalpha() else self._ids)(word.decode())
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < WORDS_KEPT:
             self[word] = found
         return found

@@ -181,6 +181,24 @@ def test_token_files_give_back_what_the_tokenizer_says(spark, odd, none, tmp_pat
         assert token_files.read_frames(spark, str(tmp_path / name)).count() == rows.count()
 
 
+def test_remembered_words_have_the_ids_that_the_tokenizer_gives_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_files.Encoder(path), Tokenizer.from_file(path)
+    rng = random.Random(9)
+    # Made-up words; an accent joins the small h, j and t here, but not the capitals.
+    words = ["H\u0331a", "J\u030cab", "T\u0308", "I\u0307s", "(So).", "say\"", "a_b_", "ja\xf3,", "DON'T!'", "X<|endoftext|>."]
+    words += ["".join(rng.choices("aehstAHT'.,#)_7\xe9\u0331\u0308", k=rng.randint(1, 9))) for _ in range(5000)]
+    for word in words:
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_new_words_of_plain_letters_need_the_model_alone(monkeypatch):
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(", ) ###")
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode("Newword, OTHERWORD) lastword###") == encoder.encode("newword , otherword ) LASTWORD ###") != b""
+
+
 def test_texts_of_many_segments_have_one_list_of_edits(spark, monkeypatch):
     """Each text is compared with one leader, not with one for every group of segments that it is in."""
     chance, rows = random.Random(5), {}
