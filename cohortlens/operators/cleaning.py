@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.quality import KEY_BYTES, PERSON_TABLES, known_persons
-from cohortlens.runtime import lineage_dir
+from cohortlens.runtime import lineage_dir, write_counted
 from cohortlens.schema import TABLE_KEYS
 from cohortlens.sources.cdm import Cdm
 
 UNCHECKED_TABLES = ["person", "concept", "concept_relationship", "concept_ancestor"]
 REASONS = ("orphan", "conflict")
+REPORT_DDL = ("table_name string, n_in bigint, n_copies bigint, n_orphans bigint, n_conflicts bigint, "
+              "n_clean bigint")
 
 
-def _repeated_rows(df: DataFrame, key: str, persons: DataFrame, has_id: bool) -> DataFrame:
-    """Distinct rows of ``df`` with ``_reason``: why a row is removed, null for those kept.
+def _judged(rows: DataFrame, columns: list[str], key: str, has_id: bool) -> DataFrame:
+    """Distinct ``rows`` with ``_copies``, how many more of each there were, and ``_reason``, null for those kept.
 
-    Of several rows under one id the greatest by its column values is kept.
+    ``_known`` says whose person is known.  Of several such rows under one id the
+    greatest by its column values is kept.
     """
-    distinct = df.distinct()
-    orphans = distinct.join(persons, "person_id", "left_anti").select(
-        *df.columns, F.lit("orphan").alias("_reason"))
-    known = distinct.join(persons, "person_id", "left_semi").select(*df.columns)
-    if not has_id:
-        return orphans.unionByName(known.withColumn("_reason", F.lit(None).cast("string")))
-    row = F.struct(*[F.col(c) for c in df.columns])
-    kept = known.groupBy(F.col(key).alias("_key")).agg(F.max(row).alias("_kept"))
-    judged = known.join(kept, known[key].eqNullSafe(kept["_key"])).select(
-        *df.columns, F.when(~row.eqNullSafe(F.col("_kept")), F.lit("conflict")).alias("_reason"))
-    return orphans.unionByName(judged)
+    judged = rows.withColumn("_kept", F.lit(False))
+    if has_id:
+        # The row to keep joins its equals as one more, so that rows are dealt out by all their columns and
+        # an id on very many rows is no task's burden.
+        greatest = rows.where("_known").groupBy(key).agg(F.max(F.struct(*columns)).alias("_row"))
+        judged = judged.unionByName(greatest.select("_row.*", F.lit(True).alias("_known"),
+                                                    F.lit(True).alias("_kept")))
+    reason = F.when(F.col("_known").isNull(), "orphan").when(F.lit(has_id) & ~F.col("_kept"), "conflict")
+    return judged.groupBy(*columns, "_known").agg(
+        (F.count_if(~F.col("_kept")) - 1).alias("_copies"), F.bool_or("_kept").alias("_kept")).select(
+        *columns, "_copies", reason.alias("_reason"))
 
 
 def clean_cdm(cdm: Cdm, path: str) -> DataFrame:
@@ -49,43 +50,38 @@ def clean_cdm(cdm: Cdm, path: str) -> DataFrame:
     their columns and types.
 
     Returns one row per checked table: n_in = n_copies + n_orphans +
-    n_conflicts + n_clean.  Only rows whose id is on two or more rows are
-    compared with each other; all others pass in a scan that checks their
-    person.
+    n_conflicts + n_clean.  Each table is scanned three times: its ids alone, to
+    find those on two or more rows; then all columns, to set aside the rows of
+    these ids and of unknown persons; and once more to write the rest.
     """
     spark, path = cdm.spark, path.rstrip("/")
     lineage_dir(spark)
-    persons = known_persons(cdm)
-    counts = []
+    # Each id once, so that looking persons up never repeats a row.
+    persons = known_persons(cdm).distinct().withColumn("_known", F.lit(True)).checkpoint()
+    persons = cdm.small_if_counted(persons, KEY_BYTES)
+    report = []
     for table in PERSON_TABLES:
         df, key = cdm.table(table), TABLE_KEYS[table][0]
         ids = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-               .select(F.col(key).alias("_key")).checkpoint())
+               .select(F.col(key).alias("_key"), F.lit(True).alias("_repeated")).checkpoint())
         ids = cdm.small_if_counted(ids, KEY_BYTES)
         repeated = df[key].eqNullSafe(ids["_key"])
-        judged = _repeated_rows(df.join(ids, repeated, "left_semi"), key, persons,
-                                has_id=key != "person_id").checkpoint()
-        single = df.join(ids, repeated, "left_anti")
-
-        clean, quarantine = f"{path}/clean/{table}", f"{path}/quarantine/{table}"
-        kept = judged.where(F.col("_reason").isNull()).drop("_reason")
-        (single.join(persons, "person_id", "left_semi").select(*df.columns).unionByName(kept)
-         .write.parquet(clean))
-        removed = judged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        (single.join(persons, "person_id", "left_anti").select(*df.columns, F.lit("orphan").alias("reason"))
-         .unionByName(removed).write.parquet(quarantine))
+        aside = (df.join(ids, repeated, "left").join(persons, "person_id", "left")
+                 .where("_repeated or _known is null").select(*df.columns, "_repeated", "_known").checkpoint())
+        judged = _judged(aside.where("_repeated").drop("_repeated"), df.columns, key,
+                         has_id=key != "person_id").checkpoint()
 
-        outcomes = [(df, F.lit("in")), (spark.read.parquet(clean), F.lit("clean")),
-                    (spark.read.parquet(quarantine), F.col("reason"))]
-        for rows, outcome in outcomes:
-            counts.append(rows.agg(*[F.count_if(outcome == o).alias(f"_{o}")
-                                     for o in ("in", "clean", *REASONS)])
-                          .withColumn("table_name", F.lit(table)))
+        single = df.join(ids, repeated, "left_anti").join(persons, "person_id", "left_semi")
+        kept = judged.where("_reason is null")
+        clean = write_counted(single.select(*df.columns).unionByName(kept.select(*df.columns)),
+                              f"{path}/clean/{table}", F.count(F.lit(1)).alias("clean"))
+        orphans = aside.where("_repeated is null").select(*df.columns, F.lit("orphan").alias("reason"))
+        removed = judged.where("_reason is not null").select(*df.columns, F.col("_reason").alias("reason"))
+        quarantined = write_counted(orphans.unionByName(removed), f"{path}/quarantine/{table}",
+                                    *[F.count_if(F.col("reason") == r).alias(r) for r in REASONS])
+        copies = judged.agg(F.coalesce(F.sum("_copies"), F.lit(0))).first()[0]
+        outcomes = (copies, *[quarantined[r] for r in REASONS], clean["clean"])
+        report.append((table, sum(outcomes), *outcomes))
     for table in UNCHECKED_TABLES:
         cdm.table(table).write.parquet(f"{path}/clean/{table}")
-
-    total = reduce(lambda a, b: a.unionByName(b), counts).groupBy("table_name").agg(
-        F.sum("_in").alias("n_in"), F.sum("_orphan").alias("n_orphans"),
-        F.sum("_conflict").alias("n_conflicts"), F.sum("_clean").alias("n_clean"))
-    copies = F.col("n_in") - F.col("n_orphans") - F.col("n_conflicts") - F.col("n_clean")
-    return total.select("table_name", "n_in", copies.alias("n_copies"), "n_orphans", "n_conflicts", "n_clean")
+    return spark.createDataFrame(report, REPORT_DDL)

clean_cdm: scan each table three times instead of eight

Symptom: clean_cdm read 28.5 million rows to clean tables that hold 4.2 million.
Evidence: repeated ids were looked up in three full scans, clean and quarantined rows were each written from a scan of their own, and the input and both outputs were read again to be counted.
Fix: one full scan sets aside the rows of repeated ids and of unknown persons, one aggregation judges them, quarantine is written from them, and rows are counted as they are written.
Effect: at 1 GB of input CPU 912 -> 747 s, shuffle 0.35 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 2.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 125 -> 101 MB; at 6 GB of input CPU 2700 -> 2062 s, shuffle 2.17 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 35.04 -> 14.42 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 856 -> 668 s, shuffle 0.36 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 2.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 125 -> 101 MB.

@@ -1,11 +1,11 @@
-"""Session-level helpers: where lineage and stream progress are kept."""
+"""Session-level helpers: where lineage and stream progress are kept, and counts of what is written."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,6 +39,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{lineage_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_counted(df: DataFrame, path: str, *counts: Column) -> dict[str, int]:
+    """Write ``df`` to the new Parquet folder ``path`` and return the ``counts`` of its rows, taken on the way."""
+    seen = Observation()
+    df.observe(seen, *counts).write.mode("errorifexists").parquet(path)
+    return seen.get
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -116,6 +116,44 @@ def test_cleaning_accounts_for_every_row_and_is_stable(spark, base):
     assert all(r.n_in == r.n_clean for r in again.collect())
 
 
+def test_cleaning_judges_rows_without_id_or_person(spark, base):
+    visits = [dict(visit_occurrence_id=i, person_id=p, visit_source_value=v) for i, p, v in [
+        (None, 1, "a"), (None, 1, "a"), (None, 1, "b"), (None, None, "a"), (1, None, "a"), (2, None, None),
+        (2, None, None), (3, 1, None)]]
+    persons = [dict(person_id=1), dict(person_id=1), dict(person_id=2)]
+    cdm = base.with_table("person", rows(spark, "person", *persons)).with_table(
+        "visit_occurrence", rows(spark, "visit_occurrence", *visits))
+    path = scratch_path(spark, "cleaned")
+    report = {r.table_name: tuple(r)[1:] for r in clean_cdm(cdm, path).collect()}
+    assert report["visit_occurrence"] == (8, 2, 3, 1, 2)
+
+    def written(part, *more):
+        found = spark.read.parquet(f"{path}/{part}/visit_occurrence")
+        return Counter(tuple(r) for r in found.select("visit_occurrence_id", "person_id", "visit_source_value", *more).collect())
+
+    assert written("clean") == Counter([(None, 1, "b"), (3, 1, None)])
+    assert written("quarantine", "reason") == Counter([
+        (None, 1, "a", "conflict"), (None, None, "a", "orphan"), (1, None, "a", "orphan"), (2, None, None, "orphan")])
+
+
+def test_cleaning_reads_each_row_three_times_at_most(spark, base):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    visits = rows(spark, "visit_occurrence", *[dict(visit_occurrence_id=i // 2 if i < 4 else i, person_id=i % 3)
+                                               for i in range(20)]).collect()
+    # Rows are counted whenever they are read.
+    counted = spark.createDataFrame(spark.sparkContext.parallelize(visits, 2).map(seen), ddl("visit_occurrence"))
+    cdm = base.with_table("person", rows(spark, "person", dict(person_id=0), dict(person_id=1))).with_table(
+        "visit_occurrence", counted)
+    report = {r.table_name: tuple(r)[1:] for r in clean_cdm(cdm, scratch_path(spark, "cleaned")).collect()}
+    assert report["visit_occurrence"][0] == 20
+    assert read.value <= 3 * 20
+
+
 def test_clean_copy_keeps_columns_that_the_model_does_not_know(spark, data_dir):
     delivered, out = scratch_path(spark, "delivered"), scratch_path(spark, "clean")
     for table in TABLE_COLUMNS:
