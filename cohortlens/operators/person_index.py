cohort_library: search only the asked part of the index, expand criteria once

Symptom: cohort_library read 13.3 million rows over 2.6 million records, more than half of them after the records were indexed.
Evidence: the search read every bitmap of the sorted index, the criteria were expanded once to be counted and again to be joined, and each published dataset was read back to be counted.
Fix: the range of concepts asked for in each domain filters the scan of the index, expanded criteria are stored once, and published rows are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 754 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 0.94 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3858 -> 2912 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 30.38 -> 6.23 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 914 -> 714 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 0.87 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.criteria import Criteria
 from cohortlens.operators.vocabulary import map_criteria, search_concepts_direct, search_concepts_mapped
 from cohortlens.plans.publishing import complete_runs, publish, published
+from cohortlens.runtime import lineage_dir
 from cohortlens.schema import DOMAINS
 from cohortlens.sources.cdm import Cdm
 
@@ -100,6 +101,15 @@ def _searched(cdm: Cdm, definitions: list[CohortDefinition]) -> tuple[DataFrame,
     return wanted, needed
 
 
+def _within(wanted: DataFrame) -> Column:
+    """A plain condition that all wanted concepts meet: the index is sorted, so its readers can pass over the rest."""
+    # One row for each domain and kind.
+    spans = wanted.groupBy("domain_id", "kind").agg(F.min("concept_id").alias("low"), F.max("concept_id").alias("high"))
+    return reduce(Column.__or__, [
+        (F.col("domain_id") == s.domain_id) & (F.col("kind") == s.kind) & F.col("concept_id").between(s.low, s.high)
+        for s in spans.collect()], F.lit(False))
+
+
 def _word(bitmap: str) -> str:
     """SQL for the 32 persons of a bitmap from 32 * word on, as a number."""
     return f"cast(conv(hex(substring({bitmap}, 4 * word + 1, 4)), 16, 10) as bigint)"
@@ -111,8 +121,11 @@ def cohort_bitmaps(cdm: Cdm, index: DataFrame, definitions: Iterable[CohortDefin
     definitions = list(definitions)
     if len({d.name for d in definitions}) < len(definitions):
         raise ValueError("cohort names must be distinct")
+    lineage_dir(cdm.spark)
     wanted, needed = _searched(cdm, definitions)
-    met = (index.join(cdm.small_if_counted(wanted, WANTED_ROW_BYTES), ["domain_id", "kind", "concept_id"])
+    wanted = wanted.checkpoint()
+    met = (index.where(_within(wanted))
+           .join(cdm.small_if_counted(wanted, WANTED_ROW_BYTES), ["domain_id", "kind", "concept_id"])
            .groupBy("cohort_name", "side", "vocabularies", "codes", "bucket").agg(F.bitmap_or_agg("persons").alias("persons")))
     sides = (met.groupBy("cohort_name", "side", "bucket")
              .agg(F.bitmap_and_agg("persons").alias("persons"), F.count(F.lit(1)).alias("met"))

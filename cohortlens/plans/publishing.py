@@ -7,8 +7,9 @@ only when it holds a committed manifest; what a stopped job leaves never does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.runtime import list_children, new_run_path, path_exists
+from cohortlens.runtime import list_children, new_run_path, path_exists, write_counted
 
 MANIFEST_DDL = "dataset string, n_rows bigint"
 
@@ -28,8 +29,7 @@ def publish(spark: SparkSession, base: str, datasets: dict[str, DataFrame]) -> s
     """Write all ``datasets`` to a new run folder under ``base`` and return it once it is complete."""
     run, rows = new_run_path(base), {}
     for name, df in datasets.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
-        rows[name] = spark.read.schema(df.schema).parquet(f"{run}/{name}").count()
+        rows[name] = write_counted(df, f"{run}/{name}", F.count(F.lit(1)).alias("n"))["n"]
     complete(spark, run, rows)
     return run
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,17 @@ def test_names_must_differ(cdm):
 def test_bitmaps_are_made_where_their_records_are_and_not_shuffled(cdm):
     plan = concept_bitmaps(cdm)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_search_passes_over_concepts_that_nobody_asks_for(spark, cdm, tmp_path):
+    add_to_person_index(cdm, str(tmp_path))
+    plan = cohort_bitmaps(cdm, read_person_index(cdm, str(tmp_path)), LIBRARY[:1])._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"concept_id#\d+L? >= \d+", plan) and re.search(r"concept_id#\d+L? <= \d+", plan)
+
+
+def test_library_that_finds_nothing_has_zeros(spark, cdm, tmp_path):
+    add_to_person_index(cdm, f"{tmp_path}/index")
+    run = publish_cohort_library(cdm, f"{tmp_path}/index", [CohortDefinition("none", NOTHING)], f"{tmp_path}/library")
+    assert publishing.published(spark, run, "members").count() == 0
+    assert [tuple(r) for r in publishing.published(spark, run, "outcomes").collect()] == [("none", 0, 0, 0, 0)]
+    assert {tuple(r) for r in publishing.published(spark, run, "manifest").collect()} == {("members", 0), ("outcomes", 1)}
