op3_personal_data: look at a word's first letter before comparing it with lists

Symptom: op3_personal_data spends most of its CPU time in Python.
Evidence: in a profile of 4,000 documents, two of the 3.3 seconds went into the patterns for listed names and personal cues, which tried all their alternatives at every word.
Fix: both patterns first check that the word begins like one of the listed ones; they match the same places as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 433 -> 345 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3071 -> 2271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 71 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 260 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import documents_of, stored
 
+
+def any_of(words: list[str]) -> str:
+    """A pattern for any of ``words``, whole.  Looking at the first letter alone settles most words of a text."""
+    initials = "".join(sorted({w[0] for w in words}))
+    return rf"\b(?=[{initials}])(?:{'|'.join(words)})\b"
+
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -38,10 +45,10 @@ GIVEN = ("Anna Carlos Carmen David Elena Emma Hans Heike James Jan Jean John Jor
          "Sarah Sophie Susan Thomas Ursula William").split()
 TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Señor Señora".split()
 LISTED = frozenset([*GIVEN, *TITLES])
-NAME = re.compile(r"\b(?:" + "|".join([*GIVEN, *TITLES]) + r")\b\.? [A-ZÀ-Þ][a-zà-ÿ]+(?: [A-ZÀ-Þ][a-zà-ÿ]+)?")
+NAME = re.compile(any_of([*GIVEN, *TITLES]) + r"\.? [A-ZÀ-Þ][a-zà-ÿ]+(?: [A-ZÀ-Þ][a-zà-ÿ]+)?")
 CUES = ("account|birth|born|call|card|contact|dear|iban|konto|mobile|name|passport|patient|phone|ssn|tax|tel|téléphone|"
         "telefon|teléfono")
-PERSONAL_CUE = re.compile(rf"(?i)\b(?:{CUES})\b")
+PERSONAL_CUE = re.compile("(?i)" + any_of(CUES.split("|")))
 CAPITALISED = rf"(?!(?i:{CUES})\b)[A-ZÀ-Þ](?:['’-]?[A-ZÀ-Þ]?[a-zà-ÿ])++"
 RUN = re.compile(rf"\b{CAPITALISED}(?: {CAPITALISED})*+")
 INTRODUCED = re.compile(r"(?i)\b(?:contact|dear|name|name is|patient|call|born)[:,]? $")
